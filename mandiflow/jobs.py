@@ -56,3 +56,170 @@ def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
     return ft.build_feature_table(
         src.quotes_raw(spark, root), src.soil_lookup(spark, root), src.crop_metadata(spark, root)
     )
+
+
+# ----------------------------------------------------------- scope and ledger
+
+from mandiflow.operators import dedup, ledger, legacy, pages, quality, scope, weather  # noqa: E402
+
+
+def filter_scope(spark: SparkSession, root: str) -> DataFrame:
+    """Raw quotes of active scope pairs (exact strings)."""
+    return scope.filter_scope(src.quotes_raw(spark, root), src.scope_targets(spark, root))
+
+
+def label_search_scope(spark: SparkSession, root: str) -> DataFrame:
+    """Scope rows chosen by substring search terms, as the legacy scraper did."""
+    return scope.label_search_scope(src.scope_targets(spark, root))
+
+
+def work_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Every active pair on every run date of the landed batches."""
+    return scope.work_grid(scope.run_dates(src.quotes_raw(spark, root)), src.scope_targets(spark, root))
+
+
+def grid_new_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Work grid rows not yet in the ledger."""
+    return scope.grid_new_pairs(work_grid(spark, root), src.ingest_log(spark, root))
+
+
+def new_rows_vs_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Raw quotes whose (Date, District, Commodity) is not logged, whatever the market."""
+    return scope.anti_join_ledger(src.quotes_raw(spark, root), src.ingest_log(spark, root))
+
+
+def dedup_first_per_key(spark: SparkSession, root: str) -> DataFrame:
+    """The first landed quote per (Date, District, Commodity)."""
+    return dedup.dedup_first_per_key(src.quotes_raw(spark, root))
+
+
+def batch_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch: rows, new rows, rows skipped as logged, distinct keys."""
+    return ledger.batch_summary(src.quotes_raw(spark, root), src.ingest_log(spark, root))
+
+
+def replay_runs_in_order(spark: SparkSession, root: str) -> DataFrame:
+    """All batches replayed as successive extractor runs against a growing ledger."""
+    return ledger.replay_runs_in_order(src.quotes_raw(spark, root), src.ingest_log(spark, root))
+
+
+def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger keys never landed and landed keys never logged."""
+    return ledger.ledger_reconciliation(src.quotes_raw(spark, root), src.ingest_log(spark, root))
+
+
+def repeated_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Keys quoted more than once, across markets, batches or exact repeats."""
+    return dedup.repeated_key_report(src.quotes_raw(spark, root))
+
+
+def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows landed more than once with every column equal."""
+    return dedup.exact_duplicate_rows(src.quotes_raw(spark, root))
+
+
+# ----------------------------------------------------------------- quality
+
+
+def validate_raw_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw quote with ``valid`` and the sorted names of the rules it breaks."""
+    return quality.validate_raw_quotes(src.quotes_raw(spark, root))
+
+
+def check_lookup_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Lookup keys held by more than one row."""
+    return quality.check_lookup_keys(src.soil_lookup(spark, root), src.crop_metadata(spark, root))
+
+
+def unmatched_lookup_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Quote districts and commodities with no lookup row."""
+    return quality.unmatched_lookup_keys(
+        src.quotes_raw(spark, root), src.soil_lookup(spark, root), src.crop_metadata(spark, root)
+    )
+
+
+def label_variant_report(spark: SparkSession, root: str) -> DataFrame:
+    """Quote spellings equal to a lookup label only up to case, spacing or Unicode form."""
+    return quality.label_variant_report(
+        src.quotes_raw(spark, root), src.soil_lookup(spark, root), src.crop_metadata(spark, root)
+    )
+
+
+def late_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch: how many quotes arrived after their market day, and how late."""
+    return quality.late_rows_report(src.quotes_raw(spark, root))
+
+
+# ----------------------------------------------------------------- legacy
+
+
+def harmonize_legacy_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy 9-column rows in the active layout, text numbers parsed."""
+    return legacy.harmonize_legacy_layout(src.quotes_legacy(spark, root))
+
+
+# ----------------------------------------------------------------- weather
+
+
+def decode_primary_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Readings of the stored primary-provider responses."""
+    return weather.decode_primary_weather(src.weather_responses(spark, root))
+
+
+def decode_legacy_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Readings of the stored legacy-provider responses, with field defaults."""
+    return weather.decode_legacy_weather(src.weather_responses(spark, root))
+
+
+def weather_with_status(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored response with its outcome and reading (no fallback)."""
+    return weather.weather_with_status(src.weather_responses(spark, root))
+
+
+def weather_reading_per_key(spark: SparkSession, root: str) -> DataFrame:
+    """One usable reading per (Date, District)."""
+    return weather.weather_reading_per_key(src.weather_responses(spark, root))
+
+
+def weather_request_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Location queries still to send, per pending (Date, District) and provider."""
+    return weather.weather_request_keys(grid_new_pairs(spark, root))
+
+
+def weather_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Responses per provider and outcome."""
+    return weather.weather_status_summary(weather_with_status(spark, root))
+
+
+# ----------------------------------------------------------------- pages
+
+
+def extract_table_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Body rows and cleaned cells of each stored price page's first table."""
+    return pages.extract_table_rows(src.price_pages(spark, root))
+
+
+def classify_price_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Status of each stored price page."""
+    return pages.classify_price_pages(src.price_pages(spark, root))
+
+
+def extract_market_quote(spark: SparkSession, root: str) -> DataFrame:
+    """Modal price and arrival texts of each page's first body row."""
+    return pages.extract_market_quote(src.price_pages(spark, root)).drop("fetched_at")
+
+
+def grid_placeholders(spark: SparkSession, root: str) -> DataFrame:
+    """Every pending request with its latest page's quote texts, or 'no_page'."""
+    quotes = pages.extract_market_quote(src.price_pages(spark, root))
+    return pages.grid_placeholders(grid_new_pairs(spark, root), quotes)
+
+
+def classify_shared_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Price-page status rules over the shared raw web pages."""
+    return pages.classify_shared_pages(src.shared_pages(spark, root))
+
+
+def page_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Pages per district and status."""
+    return pages.page_status_summary(classify_price_pages(spark, root))
