@@ -223,3 +223,220 @@ def classify_shared_pages(spark: SparkSession, root: str) -> DataFrame:
 def page_status_summary(spark: SparkSession, root: str) -> DataFrame:
     """Pages per district and status."""
     return pages.page_status_summary(classify_price_pages(spark, root))
+
+
+# --------------------------------------------------- publishing and stores
+
+from mandiflow.operators import approx  # noqa: E402
+from mandiflow.plans import history, ingest, publish  # noqa: E402
+from mandiflow.session import run_dir  # noqa: E402
+from mandiflow.sources import store  # noqa: E402
+
+# Stamp that names the outputs of the published-table queries below; a
+# scheduler passes the real run time instead.
+DEFAULT_RUN_TS = "20260101_000000"
+
+
+def scan_latest_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the newest landed batch; empty and typed when nothing landed."""
+    return store.latest_batch(src.quotes_raw(spark, root))
+
+
+def land_raw_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Land every batch into a batch-partitioned store (twice: re-landing replaces), read back."""
+    path = run_dir(spark, "raw_batches")
+    raw = src.quotes_raw(spark, root)
+    store.land_raw_batches(raw, path)
+    store.land_raw_batches(store.latest_batch(raw), path)
+    return store.read_batch_store(spark, path)
+
+
+def write_feature_parquet(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """The feature table written under a run-stamped Parquet path (twice: it replaces), read back."""
+    out = run_dir(spark, "features")
+    features = build_feature_table(spark, root)
+    store.write_feature_parquet(features, out, run_ts)
+    path = store.write_feature_parquet(features, out, run_ts)
+    return spark.read.schema(schemas.FEATURE_TABLE).parquet(path)
+
+
+def analyst_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table as header CSV in contract order, one worksheet per file at most, read back."""
+    path = store.write_analyst_csv(build_feature_table(spark, root), run_dir(spark, "analyst_csv"))
+    return store.read_csv_table(spark, path, schemas.FEATURE_TABLE)
+
+
+def write_lookup_files(spark: SparkSession, root: str, if_absent: bool = False) -> DataFrame:
+    """Soil and crop lookups published as header CSV; rows read back per lookup."""
+    out = run_dir(spark, "lookups")
+    frames = []
+    for name, df, schema in [
+        ("soil", src.soil_lookup(spark, root), schemas.SOIL),
+        ("crop", src.crop_metadata(spark, root), schemas.CROP),
+    ]:
+        path = f"{out}/{name}.csv"
+        store.write_lookup_csv(df, path, if_absent=if_absent)
+        back = store.read_csv_table(spark, path, schema)
+        frames.append(back.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("lookup"), "n_rows"))
+    return frames[0].unionByName(frames[1])
+
+
+def transform_latest_batch(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Feature table of the newest batch only, published as Parquet and CSV; read back."""
+    out = publish.transform_latest_batch(
+        spark,
+        src.quotes_raw(spark, root),
+        src.soil_lookup(spark, root),
+        src.crop_metadata(spark, root),
+        run_dir(spark, "transform_latest"),
+        run_ts,
+    )
+    return out if out is not None else publish.empty_features(spark)
+
+
+def ledger_append(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger rows for landed quotes not yet logged, appended to a ledger created when absent."""
+    path = f"{run_dir(spark, 'ledger')}/ledger"
+    store.create_ledger_if_absent(spark, path, src.ingest_log(spark, root))
+    return store.append_ledger(spark, path, ledger.landed_keys(src.quotes_raw(spark, root)), logged_by="append")
+
+
+def rebuild_ledger_from_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger repaired so every landed key is logged exactly once; replaces the ledger."""
+    path = f"{run_dir(spark, 'ledger')}/ledger"
+    store.create_ledger_if_absent(spark, path, src.ingest_log(spark, root))
+    current = store.read_ledger(spark, path)
+    repaired = ledger.rebuild_ledger(src.quotes_raw(spark, root), current)
+    store.replace_table(repaired, path)
+    return spark.read.schema(schemas.LEDGER).parquet(path)
+
+
+def ingest_new_quotes(spark: SparkSession, root: str, new_batch_id: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Active extractor run: new in-scope quotes, one per key, landed and logged."""
+    base = run_dir(spark, "ingest")
+    ledger_path = f"{base}/ledger"
+    store.create_ledger_if_absent(spark, ledger_path, src.ingest_log(spark, root))
+    return ingest.ingest_new_quotes(
+        spark,
+        src.quotes_raw(spark, root),
+        src.scope_targets(spark, root),
+        ledger_path,
+        f"{base}/batches",
+        new_batch_id,
+    )
+
+
+def ingest_from_payloads(spark: SparkSession, root: str, new_batch_id: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Legacy extractor run: pending pairs read from stored pages and weather responses."""
+    base = run_dir(spark, "ingest_payloads")
+    ledger_path = f"{base}/ledger"
+    initial = src.ingest_log(spark, root)
+    store.create_ledger_if_absent(spark, ledger_path, initial)
+    pending = scope.grid_new_pairs(
+        scope.work_grid(scope.run_dates(src.quotes_raw(spark, root)), src.scope_targets(spark, root)), initial
+    )
+    return ingest.ingest_from_payloads(
+        spark,
+        pending,
+        src.price_pages(spark, root),
+        src.weather_responses(spark, root),
+        ledger_path,
+        f"{base}/batches",
+        new_batch_id,
+    )
+
+
+def weekly_run(spark: SparkSession, root: str, run_batch: str | None = None) -> DataFrame:
+    """One scheduled run: ingest a batch's new quotes, land and log them, publish their features."""
+    base = run_dir(spark, "weekly")
+    ledger_path = f"{base}/ledger"
+    store.create_ledger_if_absent(spark, ledger_path, src.ingest_log(spark, root))
+    return publish.weekly_run(
+        spark,
+        src.quotes_raw(spark, root),
+        src.scope_targets(spark, root),
+        src.soil_lookup(spark, root),
+        src.crop_metadata(spark, root),
+        ledger_path,
+        f"{base}/batches",
+        f"{base}/published",
+        run_batch,
+    )
+
+
+def backfill_all_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Every batch transformed on its own, written one folder per batch, read back."""
+    path = f"{run_dir(spark, 'backfill')}/features"
+    feats = history.backfill_all_batches(
+        src.quotes_raw(spark, root), src.soil_lookup(spark, root), src.crop_metadata(spark, root)
+    )
+    history.write_per_batch(feats, path)
+    schema = feats.schema
+    return spark.read.schema(schema).parquet(path).select(*history.HISTORY_COLUMNS)
+
+
+def upsert_feature_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per-batch feature rows merged into a history; the newest batch is merged again (a no-op)."""
+    path = f"{run_dir(spark, 'history')}/history"
+    raw = src.quotes_raw(spark, root)
+    soil, crop = src.soil_lookup(spark, root), src.crop_metadata(spark, root)
+    feats = history.backfill_all_batches(raw, soil, crop)
+    history.merge_into_history(spark, path, feats)
+    history.merge_into_history(spark, path, history.backfill_all_batches(store.latest_batch(raw), soil, crop))
+    return history.read_history(spark, path, feats.schema)
+
+
+def category_index_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Labels whose code changes between consecutive batches' own fits."""
+    return history.category_index_drift(
+        src.quotes_raw(spark, root), src.soil_lookup(spark, root), src.crop_metadata(spark, root)
+    )
+
+
+def apply_saved_category_index(spark: SparkSession, root: str, fit_until: str = history.DEFAULT_FIT_UNTIL) -> DataFrame:
+    """All quotes coded with a dictionary fitted on quotes up to ``fit_until`` and saved."""
+    enriched = _enriched(spark, root)
+    path = f"{run_dir(spark, 'category_index')}/index"
+    history.save_index(history.fit_saved_index(enriched, fit_until), path)
+    coded = encoding.apply_category_index(enriched, history.load_index(spark, path))
+    return coded.select(*_ID, *[f"{c}_Encoded" for c in schemas.CATEGORICAL_COLUMNS])
+
+
+def feature_table_all_layouts(spark: SparkSession, root: str) -> DataFrame:
+    """One feature table over active and legacy quotes, tagged by source."""
+    raw = src.quotes_raw(spark, root)
+    active = raw.select(
+        *[F.col(c).cast("double").alias(c) if c in schemas.QUANTITY_COLUMNS else F.col(c) for c in raw.columns]
+    ).withColumn("source", F.lit("active"))
+    old = legacy.harmonize_legacy_layout(src.quotes_legacy(spark, root)).withColumn("source", F.lit("legacy"))
+    both = active.drop("landed_at").unionByName(old)
+    return ft.build_feature_table(
+        both,
+        src.soil_lookup(spark, root),
+        src.crop_metadata(spark, root),
+        schema=schemas.FEATURE_TABLE_WIDE,
+        keep=["source"],
+    )
+
+
+# ----------------------------------------------------------------- summaries
+
+
+def profitability_by_district_commodity(spark: SparkSession, root: str) -> DataFrame:
+    """Price-to-cost ratio summarized per district and commodity."""
+    return approx.profitability_summary(ft.add_features(_enriched(spark, root)))
+
+
+def approx_distinct_keys_per_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct (Date, District, Commodity) per batch."""
+    return approx.approx_distinct_keys_per_batch(src.quotes_raw(spark, root))
+
+
+def approx_modal_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median and 90th-percentile modal price per commodity."""
+    return approx.approx_modal_price_quantiles(src.quotes_raw(spark, root))
+
+
+def approx_busy_districts(spark: SparkSession, root: str) -> DataFrame:
+    """Districts holding at least 5% of the raw quotes."""
+    return approx.busy_districts(src.quotes_raw(spark, root))
