@@ -51,3 +51,29 @@ def repeated_key_report(df: DataFrame, keys: list[str] | None = None) -> DataFra
         )
         .where(F.col("n_rows") >= 2)
     )
+
+
+# Reference SQL (DuckDB dialect), for the tests.  Ties beyond the ordering
+# keys are broken by the remaining columns, nulls first, as above.
+_REST_ORDER = (
+    "Arrival_Quantity_Qtl NULLS FIRST, Min_Price_Rs_Qtl NULLS FIRST, Max_Price_Rs_Qtl NULLS FIRST, "
+    "Modal_Price_Rs_Qtl NULLS FIRST, temperature NULLS FIRST, humidity NULLS FIRST, rainfall NULLS FIRST"
+)
+
+FIRST_QUOTE_PER_KEY_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY Date, District, Commodity
+                               ORDER BY landed_at, APMC_Name, batch_id, {_REST_ORDER}) AS rn
+  FROM quotes_raw) t
+WHERE rn = 1
+"""
+
+EXACT_DUPLICATE_ROWS_SQL = """
+SELECT *, count(*) AS n_copies FROM quotes_raw GROUP BY ALL HAVING count(*) >= 2
+"""
+
+REPEATED_KEY_REPORT_SQL = """
+SELECT Date, District, Commodity, count(*) AS n_rows, count(DISTINCT APMC_Name) AS n_markets,
+       count(DISTINCT batch_id) AS n_batches, count(DISTINCT Modal_Price_Rs_Qtl) AS n_modal
+FROM quotes_raw GROUP BY Date, District, Commodity HAVING count(*) >= 2
+"""

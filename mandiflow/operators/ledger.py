@@ -80,3 +80,45 @@ def replay_runs_in_order(df: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     pending = df.join(ledger_keys3(ledger), KEY3, "left_anti")
     return first_per_key(pending, KEY3, ["batch_id", "landed_at", "APMC_Name"])
+
+
+# Reference SQL (DuckDB dialect), for the tests.
+_LANDED_KEYS = "SELECT DISTINCT Date AS date_scraped, District AS district, APMC_Name AS apmc, Commodity AS commodity FROM quotes_raw"
+
+NEW_LEDGER_ROWS_SQL = f"""
+SELECT * FROM ({_LANDED_KEYS}) k
+WHERE NOT EXISTS (SELECT 1 FROM ingest_log l WHERE l.date_scraped = k.date_scraped AND l.district = k.district
+                  AND l.apmc = k.apmc AND l.commodity = k.commodity)
+"""
+
+LEDGER_RECONCILIATION_SQL = f"""
+SELECT *, 'logged_only' AS side FROM (SELECT * FROM ingest_log EXCEPT SELECT * FROM ({_LANDED_KEYS}) k) a
+UNION ALL
+SELECT *, 'landed_only' AS side FROM (SELECT * FROM ({_LANDED_KEYS}) k EXCEPT SELECT * FROM ingest_log) b
+"""
+
+REBUILT_LEDGER_SQL = f"""
+SELECT date_scraped, district, apmc, commodity FROM ingest_log UNION SELECT * FROM ({_LANDED_KEYS}) k
+"""
+
+BATCH_SUMMARY_SQL = """
+SELECT q.batch_id, count(*) AS rows,
+       count(*) - count(l.date_scraped) AS new_rows, count(l.date_scraped) AS skipped,
+       count(DISTINCT (q.Date, q.District, q.Commodity)) AS distinct_keys
+FROM quotes_raw q
+LEFT JOIN (SELECT DISTINCT date_scraped, district, commodity FROM ingest_log) l
+  ON l.date_scraped = q.Date AND l.district = q.District AND l.commodity = q.Commodity
+GROUP BY q.batch_id
+"""
+
+REPLAYED_RUNS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT q.*, row_number() OVER (PARTITION BY Date, District, Commodity
+     ORDER BY batch_id, landed_at, APMC_Name, Arrival_Quantity_Qtl NULLS FIRST, Min_Price_Rs_Qtl NULLS FIRST,
+              Max_Price_Rs_Qtl NULLS FIRST, Modal_Price_Rs_Qtl NULLS FIRST, temperature NULLS FIRST,
+              humidity NULLS FIRST, rainfall NULLS FIRST) AS rn
+  FROM quotes_raw q
+  WHERE NOT EXISTS (SELECT 1 FROM ingest_log l
+                    WHERE l.date_scraped = q.Date AND l.district = q.District AND l.commodity = q.Commodity)) t
+WHERE rn = 1
+"""

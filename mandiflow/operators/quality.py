@@ -126,3 +126,45 @@ def late_rows_report(df: DataFrame) -> DataFrame:
             F.count(F.when(F.col("__lag") < 0, 1)).alias("future_rows"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect), for the tests.
+VALIDATED_QUOTES_SQL = """
+SELECT q.*, len(r) = 0 AS valid, r AS reasons FROM (
+  SELECT *, list_filter([
+      CASE WHEN try_strptime(Date, '%Y-%m-%d') IS NULL
+             OR strftime(try_strptime(Date, '%Y-%m-%d'), '%Y-%m-%d') <> Date THEN 'bad_date' END,
+      CASE WHEN Min_Price_Rs_Qtl > Max_Price_Rs_Qtl THEN 'min_above_max' END,
+      CASE WHEN Arrival_Quantity_Qtl IS NULL OR Min_Price_Rs_Qtl IS NULL OR Max_Price_Rs_Qtl IS NULL
+             OR Modal_Price_Rs_Qtl IS NULL THEN 'missing_quantity' END,
+      CASE WHEN Modal_Price_Rs_Qtl < Min_Price_Rs_Qtl OR Modal_Price_Rs_Qtl > Max_Price_Rs_Qtl
+           THEN 'modal_outside_range' END,
+      CASE WHEN Arrival_Quantity_Qtl = 0 THEN 'zero_arrival' END], lambda x: x IS NOT NULL) AS r
+  FROM quotes_raw) q
+"""
+
+REPEATED_LOOKUP_KEYS_SQL = """
+SELECT 'soil' AS lookup, District AS key, sum(copies) AS n_rows, count(*) AS n_variants
+FROM (SELECT *, count(*) AS copies FROM soil_lookup GROUP BY ALL) GROUP BY District HAVING sum(copies) >= 2
+UNION ALL
+SELECT 'crop', Commodity, sum(copies), count(*)
+FROM (SELECT *, count(*) AS copies FROM crop_metadata GROUP BY ALL) GROUP BY Commodity HAVING sum(copies) >= 2
+"""
+
+UNMATCHED_LOOKUP_KEYS_SQL = """
+SELECT 'soil' AS lookup, District AS value, count(*) AS n_rows FROM quotes_raw q
+WHERE NOT EXISTS (SELECT 1 FROM soil_lookup s WHERE s.District = q.District) GROUP BY District
+UNION ALL
+SELECT 'crop', Commodity, count(*) FROM quotes_raw q
+WHERE NOT EXISTS (SELECT 1 FROM crop_metadata c WHERE c.Commodity = q.Commodity) GROUP BY Commodity
+"""
+
+LATE_ROWS_SQL = """
+SELECT batch_id, count(*) AS rows, count(*) FILTER (WHERE lag > 0) AS late_rows,
+       coalesce(max(lag) FILTER (WHERE lag > 0), 0)::INTEGER AS max_lag_days,
+       count(*) FILTER (WHERE lag < 0) AS future_rows
+FROM (SELECT batch_id,
+             date_diff('day', try_strptime(Date, '%Y-%m-%d')::DATE, strptime(substr(batch_id, 1, 8), '%Y%m%d')::DATE) AS lag
+      FROM quotes_raw) t
+GROUP BY batch_id
+"""

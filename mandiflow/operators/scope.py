@@ -78,3 +78,38 @@ def anti_join_ledger(df: DataFrame, ledger: DataFrame, keys: list[str] | None =
 def grid_new_pairs(grid: DataFrame, ledger: DataFrame) -> DataFrame:
     """Grid rows the ledger does not yet hold."""
     return anti_join_ledger(grid, ledger)
+
+
+# Reference SQL (DuckDB dialect) of the scope queries, for the tests.
+ACTIVE_SCOPE_QUOTES_SQL = """
+SELECT q.* FROM quotes_raw q
+WHERE EXISTS (SELECT 1 FROM scope_targets s
+              WHERE s.active AND s.District = q.District AND s.Commodity = q.Commodity)
+"""
+
+LABEL_SEARCH_SCOPE_SQL = """
+SELECT s.* FROM scope_targets s
+WHERE s.State = (SELECT min(State) FROM scope_targets WHERE contains(State, 'desh'))
+  AND s.District = (SELECT min(District) FROM scope_targets WHERE contains(District, 'pur'))
+  AND s.Commodity = (SELECT min(Commodity) FROM scope_targets WHERE contains(Commodity, 'Onion'))
+"""
+
+WORK_GRID_SQL = """
+SELECT d.Date, s.State, s.District, s.Commodity
+FROM (SELECT DISTINCT substr(batch_id, 1, 4) || '-' || substr(batch_id, 5, 2) || '-' || substr(batch_id, 7, 2) AS Date
+      FROM quotes_raw) d,
+     scope_targets s
+WHERE s.active
+"""
+
+GRID_NEW_PAIRS_SQL = f"""
+SELECT g.* FROM ({WORK_GRID_SQL}) g
+WHERE NOT EXISTS (SELECT 1 FROM ingest_log l
+                  WHERE l.date_scraped = g.Date AND l.district = g.District AND l.commodity = g.Commodity)
+"""
+
+UNLOGGED_QUOTES_SQL = """
+SELECT q.* FROM quotes_raw q
+WHERE NOT EXISTS (SELECT 1 FROM ingest_log l
+                  WHERE l.date_scraped = q.Date AND l.district = q.District AND l.commodity = q.Commodity)
+"""

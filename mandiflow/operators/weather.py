@@ -115,3 +115,94 @@ __all__ = [
     "weather_request_keys",
     "weather_status_summary",
 ]
+
+
+# Reference SQL (DuckDB dialect) of the decoders, for the tests.  Bodies that
+# are not valid JSON are nulled before any JSON function sees them.
+_NUM = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT', 'UHUGEINT')"
+
+_PRIMARY_PARTS = f"""
+SELECT response_id, Date, District, status, provider, fetched_at,
+       json_type(j) = 'OBJECT' AS is_obj,
+       json_type(j, '$.main.temp') AS tt, json_type(j, '$.main.humidity') AS ht,
+       json_type(j, '$.rain."1h"') AS rt,
+       TRY_CAST(json_extract_string(j, '$.main.temp') AS DOUBLE) AS tv,
+       TRY_CAST(json_extract_string(j, '$.main.humidity') AS DOUBLE) AS hv,
+       TRY_CAST(json_extract_string(j, '$.rain."1h"') AS DOUBLE) AS rv
+FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM weather_responses WHERE provider = 'primary') w
+"""
+
+_PRIMARY_OK = f"""
+coalesce(status = 200 AND is_obj AND tt IS NOT NULL AND (tt IN {_NUM} OR tt = 'NULL')
+         AND ht IS NOT NULL AND (ht IN {_NUM} OR ht = 'NULL')
+         AND (rt IS NULL OR rt IN {_NUM} OR rt = 'NULL'), false)
+"""
+
+PRIMARY_READINGS_SQL = f"""
+SELECT response_id, Date, District,
+       CASE WHEN ok THEN tv END AS temperature, CASE WHEN ok THEN hv END AS humidity,
+       CASE WHEN ok THEN (CASE WHEN rt IS NULL THEN 0.0 ELSE rv END) END AS rainfall, ok AS decoded,
+       status, provider, fetched_at
+FROM (SELECT *, {_PRIMARY_OK} AS ok FROM ({_PRIMARY_PARTS}) p) q
+"""
+
+
+def _legacy_field(name: str, default: float) -> tuple[str, str]:
+    t = f"json_type(j, '$.current.{name}')"
+    s = f"json_extract_string(j, '$.current.{name}')"
+    num_text = f"({t} = 'VARCHAR' AND regexp_full_match({s}, '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\s*'))"
+    ok = f"({t} IS NULL OR {t} IN {_NUM} OR {num_text})"
+    value = (
+        f"CASE WHEN {t} IS NULL THEN {default}::DOUBLE WHEN {t} IN {_NUM} THEN TRY_CAST({s} AS DOUBLE) "
+        f"WHEN {num_text} THEN TRY_CAST(trim({s}) AS DOUBLE) END"
+    )
+    return ok, value
+
+
+_LT, _LTV = _legacy_field("temp_c", 25.0)
+_LH, _LHV = _legacy_field("humidity", 50.0)
+_LR, _LRV = _legacy_field("precip_mm", 0.0)
+
+LEGACY_READINGS_SQL = f"""
+SELECT response_id, Date, District,
+       CASE WHEN ok THEN tv END AS temperature, CASE WHEN ok THEN hv END AS humidity,
+       CASE WHEN ok THEN rv END AS rainfall, ok AS decoded, status, provider, fetched_at
+FROM (SELECT *, coalesce(status = 200 AND json_type(j) = 'OBJECT' AND {_LT} AND {_LH} AND {_LR}, false) AS ok,
+             {_LTV} AS tv, {_LHV} AS hv, {_LRV} AS rv
+      FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS j
+            FROM weather_responses WHERE provider = 'legacy') w) q
+"""
+
+_BOTH = f"SELECT * FROM ({PRIMARY_READINGS_SQL}) a UNION ALL SELECT * FROM ({LEGACY_READINGS_SQL}) b"
+
+WEATHER_WITH_STATUS_SQL = f"""
+SELECT response_id, Date, District, provider, weather_status,
+       CASE WHEN weather_status = 'ok' THEN temperature END AS temperature,
+       CASE WHEN weather_status = 'ok' THEN humidity END AS humidity,
+       CASE WHEN weather_status = 'ok' THEN rainfall END AS rainfall
+FROM (SELECT *, CASE WHEN status IS NULL THEN 'no_response' WHEN status = 429 THEN 'rate_limited'
+                     WHEN status <> 200 THEN 'http_error' WHEN NOT decoded THEN 'unparseable'
+                     ELSE 'ok' END AS weather_status
+      FROM ({_BOTH}) u) s
+"""
+
+PRIMARY_WEATHER_SQL = (
+    f"SELECT response_id, Date, District, temperature, humidity, rainfall, decoded FROM ({PRIMARY_READINGS_SQL}) p"
+)
+LEGACY_WEATHER_SQL = (
+    f"SELECT response_id, Date, District, temperature, humidity, rainfall, decoded FROM ({LEGACY_READINGS_SQL}) p"
+)
+
+WEATHER_READING_PER_KEY_SQL = f"""
+SELECT Date, District, provider, response_id, temperature, humidity, rainfall FROM (
+  SELECT w.*, r.fetched_at,
+         row_number() OVER (PARTITION BY w.Date, w.District ORDER BY r.fetched_at DESC, w.response_id DESC) AS rn
+  FROM ({WEATHER_WITH_STATUS_SQL}) w JOIN weather_responses r USING (response_id)
+  WHERE weather_status = 'ok') t
+WHERE rn = 1
+"""
+
+WEATHER_STATUS_SUMMARY_SQL = f"""
+SELECT provider, weather_status, count(*) AS n_responses, count(DISTINCT (Date, District)) AS n_keys
+FROM ({WEATHER_WITH_STATUS_SQL}) w GROUP BY provider, weather_status
+"""

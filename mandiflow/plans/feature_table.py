@@ -138,3 +138,39 @@ _CONTRACT_SELECT = ", ".join(
 FEATURE_TABLE_SQL = encoded_sql(
     FEATURES_SQL, category_index_sql(FEATURES_SQL), _CONTRACT_SELECT
 )
+
+_ID_SELECT = "batch_id, Date, District, APMC_Name, Commodity"
+
+AGRONOMIC_FEATURES_SQL = f"""
+SELECT {_ID_SELECT}, NPK_Ratio, Temp_Humidity_Index, Rainfall_pH_Interaction FROM ({FEATURES_SQL}) f
+"""
+
+PROFITABILITY_FEATURES_SQL = f"""
+SELECT {_ID_SELECT}, Revenue_Per_Ha, Price_to_Cost_Ratio FROM ({FEATURES_SQL}) f
+"""
+
+CATEGORY_INDEX_SQL = category_index_sql(ENRICHED_QUOTES_SQL)
+
+SAVED_INDEX_CODES_SQL = encoded_sql(
+    ENRICHED_QUOTES_SQL,
+    category_index_sql(f"SELECT * FROM ({ENRICHED_QUOTES_SQL}) e WHERE Date <= '2023-12-31'"),
+    "f.batch_id, f.Date, f.District, f.APMC_Name, f.Commodity",
+)
+
+# The feature table over the newest batch alone (codes ranked within it).
+LATEST_BATCH_FEATURES_SQL = FEATURE_TABLE_SQL.replace(
+    "FROM quotes_raw q", "FROM (SELECT * FROM quotes_raw WHERE batch_id = (SELECT max(batch_id) FROM quotes_raw)) q"
+)
+
+# Streamed feature rows: the full feature table, coded with the saved dictionary.
+FEATURES_WITH_SAVED_INDEX_SQL = encoded_sql(
+    FEATURES_SQL,
+    category_index_sql(f"SELECT * FROM ({ENRICHED_QUOTES_SQL}) e WHERE Date <= '2023-12-31'"),
+    _CONTRACT_SELECT,
+)
+
+PROFITABILITY_SUMMARY_SQL = f"""
+SELECT District, Commodity, count(*) AS n_rows, count(Price_to_Cost_Ratio) AS n_ratio,
+       avg(Price_to_Cost_Ratio) AS mean_price_to_cost, max(Price_to_Cost_Ratio) AS max_price_to_cost
+FROM ({FEATURES_SQL}) f GROUP BY District, Commodity
+"""

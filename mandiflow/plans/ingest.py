@@ -137,3 +137,18 @@ def ingest_from_payloads(
     )
     store.append_ledger(spark, ledger_path, ledger_ops.landed_keys(rows), logged_by=new_batch_id)
     return rows
+
+
+# Reference SQL (DuckDB dialect) of the rows a run lands, for the tests.
+NEW_IN_SCOPE_QUOTES_SQL = """
+SELECT * EXCLUDE (rn, landed_at) FROM (
+  SELECT q.*, row_number() OVER (PARTITION BY Date, District, Commodity
+     ORDER BY landed_at, APMC_Name, batch_id, Arrival_Quantity_Qtl NULLS FIRST, Min_Price_Rs_Qtl NULLS FIRST,
+              Max_Price_Rs_Qtl NULLS FIRST, Modal_Price_Rs_Qtl NULLS FIRST, temperature NULLS FIRST,
+              humidity NULLS FIRST, rainfall NULLS FIRST) AS rn
+  FROM quotes_raw q
+  WHERE EXISTS (SELECT 1 FROM scope_targets s WHERE s.active AND s.District = q.District AND s.Commodity = q.Commodity)
+    AND NOT EXISTS (SELECT 1 FROM ingest_log l
+                    WHERE l.date_scraped = q.Date AND l.district = q.District AND l.commodity = q.Commodity)) t
+WHERE rn = 1
+"""

@@ -166,13 +166,16 @@ def write_analyst_csv(
     """Header CSV in contract order, each file small enough for one worksheet.
 
     Nulls are empty fields; doubles are written in their shortest exact form,
-    so they read back equal.  ``maxRecordsPerFile`` splits large partitions
+    so they read back equal; leading and trailing spaces of labels are kept.
+    ``maxRecordsPerFile`` splits large partitions
     across files instead of funnelling everything through one writer.
     """
     (
         select_contract(df, schema)
         .write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("maxRecordsPerFile", max_rows_per_file)
         .csv(path)
     )
@@ -185,4 +188,19 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 def write_lookup_csv(df: DataFrame, path: str, if_absent: bool = False) -> None:
     """A lookup as header CSV in its own column order; replaced, or written only when missing."""
-    df.write.mode("ignore" if if_absent else "overwrite").option("header", True).csv(path)
+    (
+        df.write.mode("ignore" if if_absent else "overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
+# Reference SQL (DuckDB dialect), for the tests.
+LATEST_BATCH_SQL = "SELECT * FROM quotes_raw WHERE batch_id = (SELECT max(batch_id) FROM quotes_raw)"
+LANDED_QUOTES_SQL = "SELECT * FROM quotes_raw"
+LOOKUP_ROW_COUNTS_SQL = """
+SELECT 'soil' AS lookup, count(*) AS n_rows FROM soil_lookup
+UNION ALL SELECT 'crop', count(*) FROM crop_metadata
+"""

@@ -238,3 +238,10 @@ def stream_late_row_quarantine(
         .trigger(availableNow=True)
         .start()
     )
+
+
+# Reference SQL (DuckDB dialect) of the per-batch counts, for the tests.
+BATCH_COUNTS_SQL = """
+SELECT batch_id, count(*) AS rows, count(DISTINCT (Date, District, Commodity)) AS distinct_keys
+FROM quotes_raw GROUP BY batch_id
+"""
