@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from mandiflow import schemas
 from mandiflow.operators.joins import BROADCAST_MAX_ROWS
+from mandiflow.session import shared_dir
 
 
 def fit_category_index(df: DataFrame, cols: list[str] | None = None, by: list[str] | None = None) -> DataFrame:
@@ -117,8 +118,13 @@ def encode_categories(
     cols: list[str] | None = None,
     by: list[str] | None = None,
 ) -> DataFrame:
-    """Fit on ``df`` itself (per ``by`` group) unless a saved dictionary is given, then apply."""
+    """Fit on ``df`` itself (per ``by`` group) unless a saved dictionary is given, then apply.
+
+    A freshly fitted dictionary is checkpointed to the shared folder once, so
+    the fit runs a single time although each column's lookup reads it.
+    """
     cols = list(cols or schemas.CATEGORICAL_COLUMNS)
     if index is None:
-        index = fit_category_index(df, cols, by)
+        shared_dir(df.sparkSession)
+        index = fit_category_index(df, cols, by).checkpoint(eager=True)
     return apply_category_index(df, index, cols, by)

@@ -26,9 +26,14 @@ def backfill_all_batches(raw: DataFrame, soil: DataFrame, crop: DataFrame) -> Da
 
 
 def write_per_batch(features: DataFrame, path: str) -> None:
-    """One output folder per batch (``batch_id=<stamp>``), replacing rewritten batches."""
+    """One output folder per batch (``batch_id=<stamp>``), replacing rewritten batches.
+
+    A rebalance on ``batch_id`` keeps files per batch few and right-sized
+    (adaptive execution splits an oversized batch across tasks).
+    """
     (
-        features.write.mode("overwrite")
+        features.hint("rebalance", "batch_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(path)
@@ -60,7 +65,8 @@ def merge_into_history(spark: SparkSession, history_path: str, rows: DataFrame)
     old = old.join(touched, "Date", "left_semi")
     merged = _latest_per_key(old.unionByName(rows)).checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", "Date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("Date")
         .parquet(history_path)

@@ -49,11 +49,13 @@ def land_raw_batches(df: DataFrame, store: str) -> None:
     Dynamic partition overwrite replaces exactly the batches present in
     ``df``, so landing a batch again replaces it instead of adding to it, and
     a batch without rows writes no file.  Rows are clustered by batch before
-    the write by Spark's partitioned writer, within each task (no shuffle, so a batch holding a
-    large share of the rows is still written by many tasks in parallel).
+    the write with a rebalance on ``batch_id``: adaptive execution groups each
+    batch's rows into few right-sized files and splits a batch that holds a
+    large share of the rows across several tasks instead of one.
     """
     (
         df.select(*schemas.RAW_COLUMNS)
+        .hint("rebalance", "batch_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
