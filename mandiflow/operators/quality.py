@@ -137,8 +137,9 @@ SELECT q.*, len(r) = 0 AS valid, r AS reasons FROM (
       CASE WHEN Min_Price_Rs_Qtl > Max_Price_Rs_Qtl THEN 'min_above_max' END,
       CASE WHEN Arrival_Quantity_Qtl IS NULL OR Min_Price_Rs_Qtl IS NULL OR Max_Price_Rs_Qtl IS NULL
              OR Modal_Price_Rs_Qtl IS NULL THEN 'missing_quantity' END,
-      CASE WHEN Modal_Price_Rs_Qtl < Min_Price_Rs_Qtl OR Modal_Price_Rs_Qtl > Max_Price_Rs_Qtl
-           THEN 'modal_outside_range' END,
+      CASE WHEN (Modal_Price_Rs_Qtl < Min_Price_Rs_Qtl OR Modal_Price_Rs_Qtl > Max_Price_Rs_Qtl)
+                AND Modal_Price_Rs_Qtl IS NOT NULL AND Min_Price_Rs_Qtl IS NOT NULL
+                AND Max_Price_Rs_Qtl IS NOT NULL THEN 'modal_outside_range' END,
       CASE WHEN Arrival_Quantity_Qtl = 0 THEN 'zero_arrival' END], lambda x: x IS NOT NULL) AS r
   FROM quotes_raw) q
 """

@@ -71,20 +71,39 @@ def rows_of(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
 
 
 def assert_same_rows(spark_df, sql: str, root: str, cols: list[str] | None = None):
-    """The Spark result and the SQL result hold the same multiset of rows."""
+    """The Spark result and the SQL result hold the same multiset of rows.
+
+    The Spark rows are written to Parquet and compared inside DuckDB with
+    EXCEPT ALL both ways; doubles are compared to 9 significant digits.
+    """
+    import tempfile
+
     cols = cols or spark_df.columns
-    got = spark_df.select(*cols).toPandas()
-    exp = duck(root).execute(sql).df()
-    assert list(got.columns) == cols
-    missing = [c for c in cols if c not in exp.columns]
+    out = tempfile.mkdtemp(prefix="cmp-")
+    spark_df.select(*cols).write.mode("overwrite").parquet(out)
+    con = duck(root)
+    con.execute(f"CREATE VIEW got AS SELECT * FROM read_parquet('{out}/*.parquet')")
+    con.execute(f"CREATE VIEW expected AS {sql}")
+    exp_cols = [r[0] for r in con.execute("DESCRIBE expected").fetchall()]
+    missing = [c for c in cols if c not in exp_cols]
     assert not missing, missing
-    a, b = rows_of(got, cols), rows_of(exp, cols)
-    assert len(a) == len(b), (len(a), len(b))
-    from collections import Counter
-
-    ca, cb = Counter(a), Counter(b)
-    extra, lacking = list((ca - cb).elements()), list((cb - ca).elements())
-    assert not extra and not lacking, (extra[:2], lacking[:2])
+    types = {r[0]: r[1] for r in con.execute("DESCRIBE got").fetchall()}
+
+    def norm(c: str) -> str:
+        q = f'"{c}"'
+        if types.get(c) in ("DOUBLE", "FLOAT"):
+            return f"CASE WHEN {q} IS NULL OR isnan({q}) OR {q} = 0 THEN {q} ELSE round({q} / pow(10, floor(log10(abs({q}))) - 8)) END AS {q}"
+        if types.get(c, "").startswith("TIMESTAMP"):
+            return f"{q}::TIMESTAMPTZ AS {q}"
+        return q
+
+    sel = ", ".join(norm(c) for c in cols)
+    n_got = con.execute("SELECT count(*) FROM got").fetchall()[0][0]
+    n_exp = con.execute("SELECT count(*) FROM expected").fetchall()[0][0]
+    assert n_got == n_exp, (n_got, n_exp)
+    extra = con.execute(f"SELECT {sel} FROM got EXCEPT ALL SELECT {sel} FROM expected LIMIT 3").fetchall()
+    lacking = con.execute(f"SELECT {sel} FROM expected EXCEPT ALL SELECT {sel} FROM got LIMIT 3").fetchall()
+    assert not extra and not lacking, (extra, lacking)
 
 
 def types_of(schema) -> list[tuple[str, str]]:
