@@ -23,82 +23,88 @@ def parsed_body(body: Column | str = "body") -> Column:
     return F.call_function("try_parse_json", b)
 
 
-def _field(v: Column, path: str) -> Column:
-    return F.call_function("variant_get", v, F.lit(path), F.lit("variant"))
+# JSON paths each provider's reading comes from: temperature, humidity, rainfall.
+PRIMARY_PATHS = ["$.main.temp", "$.main.humidity", "$['rain']['1h']"]
+LEGACY_PATHS = ["$.current.temp_c", "$.current.humidity", "$.current.precip_mm"]
 
 
-def _type(v: Column, path: str) -> Column:
-    """JSON type of a path: a number type, 'STRING', 'VOID' (JSON null), ... or null when absent."""
-    return F.call_function("schema_of_variant", _field(v, path))
+def reading_fields(provider: Column, v: Column) -> Column:
+    """The three reading fields of a parsed body, each read once, as a struct.
 
-
-def _double(v: Column, path: str) -> Column:
-    return F.call_function("try_variant_get", v, F.lit(path), F.lit("double"))
-
-
-def _is_object(v: Column) -> Column:
-    return F.coalesce(F.call_function("schema_of_variant", v).startswith("OBJECT"), F.lit(False))
-
-
-def decode_primary(status: Column, v: Column) -> Column:
-    """``v`` is the body parsed by ``parsed_body``.  Struct (temperature, humidity, rainfall, decoded) of a primary-provider response.
-
-    Decoded when status is 200, the body is a JSON object and ``main.temp``
-    and ``main.humidity`` are present as numbers or JSON null.  Rainfall is
-    ``rain.1h``: 0.0 when absent, null when JSON null; any other present
-    non-number rejects the reading.  A rejected reading has three nulls.
+    For field i: ``t<i>`` its JSON type name (null when absent, 'VOID' for
+    JSON null), ``d<i>`` its value as a double, ``s<i>`` its value as text;
+    plus ``obj``, whether the body is a JSON object.  Paths follow the
+    provider.  Callers materialize this struct once per row and decode from
+    it, so no field is parsed twice.
     """
-    t_type, h_type, r_type = _type(v, "$.main.temp"), _type(v, "$.main.humidity"), _type(v, "$['rain']['1h']")
-
-    def num_or_null(tp: Column) -> Column:
-        return tp.isNotNull() & (tp.rlike(NUMBER_TYPES) | (tp == F.lit("VOID")))
-
+    fields = [F.coalesce(F.call_function("schema_of_variant", v).startswith("OBJECT"), F.lit(False)).alias("obj")]
+    for i, (pp, lp) in enumerate(zip(PRIMARY_PATHS, LEGACY_PATHS)):
+        path = F.when(provider == F.lit("primary"), F.lit(pp)).otherwise(F.lit(lp))
+        sub = F.call_function("variant_get", v, path, F.lit("variant"))
+        fields += [
+            F.call_function("schema_of_variant", sub).alias(f"t{i}"),
+            F.call_function("try_variant_get", sub, F.lit("$"), F.lit("double")).alias(f"d{i}"),
+            F.call_function("try_variant_get", sub, F.lit("$"), F.lit("string")).alias(f"s{i}"),
+        ]
+    return F.struct(*fields)
+
+
+def _num_or_null(tp: Column) -> Column:
+    return tp.isNotNull() & (tp.rlike(NUMBER_TYPES) | (tp == F.lit("VOID")))
+
+
+def decode_primary(status: Column, f: Column) -> Column:
+    """Struct (temperature, humidity, rainfall, decoded) of a primary-provider response.
+
+    ``f`` holds the materialized ``reading_fields``.  Decoded when status is
+    200, the body is a JSON object and ``main.temp`` and ``main.humidity`` are
+    present as numbers or JSON null.  Rainfall is ``rain.1h``: 0.0 when
+    absent, null when JSON null; any other present non-number rejects the
+    reading.  A rejected reading has three nulls.
+    """
+    t0, t1, t2 = f["t0"], f["t1"], f["t2"]
     ok = (
         (status == F.lit(200))
-        & _is_object(v)
-        & num_or_null(t_type)
-        & num_or_null(h_type)
-        & (r_type.isNull() | num_or_null(r_type))
+        & f["obj"]
+        & _num_or_null(t0)
+        & _num_or_null(t1)
+        & (t2.isNull() | _num_or_null(t2))
     )
     ok = F.coalesce(ok, F.lit(False))
-    rain = F.when(r_type.isNull(), F.lit(0.0)).otherwise(_double(v, "$['rain']['1h']"))
+    rain = F.when(t2.isNull(), F.lit(0.0)).otherwise(f["d2"])
     return F.struct(
-        F.when(ok, _double(v, "$.main.temp")).alias("temperature"),
-        F.when(ok, _double(v, "$.main.humidity")).alias("humidity"),
+        F.when(ok, f["d0"]).alias("temperature"),
+        F.when(ok, f["d1"]).alias("humidity"),
         F.when(ok, rain).alias("rainfall"),
         ok.alias("decoded"),
     )
 
 
-def decode_legacy(status: Column, v: Column) -> Column:
-    """``v`` is the body parsed by ``parsed_body``.  Struct (temperature, humidity, rainfall, decoded) of a legacy-provider response.
+def decode_legacy(status: Column, f: Column) -> Column:
+    """Struct (temperature, humidity, rainfall, decoded) of a legacy-provider response.
 
-    Each of ``current.temp_c``, ``current.humidity`` and ``current.precip_mm``
-    is a JSON number, a string holding a decimal number (spaces allowed), or
+    ``f`` holds the materialized ``reading_fields``.  Each of
+    ``current.temp_c``, ``current.humidity`` and ``current.precip_mm`` is a
+    JSON number, a string holding a decimal number (spaces allowed), or
     absent (the provider's default 25, 50, 0).  Any other value (other text,
     JSON null, object, array, boolean) rejects the whole reading.
     """
-    values, oks = {}, []
-    for name, default in LEGACY_DEFAULTS.items():
-        path = f"$.current.{name}"
-        tp = _type(v, path)
-        text = F.call_function("try_variant_get", v, F.lit(path), F.lit("string"))
+    values, ok = [], (status == F.lit(200)) & f["obj"]
+    for i, default in enumerate(LEGACY_DEFAULTS.values()):
+        tp, text = f[f"t{i}"], f[f"s{i}"]
         is_num = tp.rlike(NUMBER_TYPES)
         is_text_num = (tp == F.lit("STRING")) & text.rlike(DECIMAL_TEXT)
-        oks.append(tp.isNull() | is_num | is_text_num)
-        values[name] = (
+        ok = ok & (tp.isNull() | is_num | is_text_num)
+        values.append(
             F.when(tp.isNull(), F.lit(default))
-            .when(is_num, _double(v, path))
+            .when(is_num, f[f"d{i}"])
             .when(is_text_num, F.trim(text).try_cast("double"))
         )
-    ok = (status == F.lit(200)) & _is_object(v)
-    for o in oks:
-        ok = ok & o
     ok = F.coalesce(ok, F.lit(False))
     return F.struct(
-        F.when(ok, values["temp_c"]).alias("temperature"),
-        F.when(ok, values["humidity"]).alias("humidity"),
-        F.when(ok, values["precip_mm"]).alias("rainfall"),
+        F.when(ok, values[0]).alias("temperature"),
+        F.when(ok, values[1]).alias("humidity"),
+        F.when(ok, values[2]).alias("rainfall"),
         ok.alias("decoded"),
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mandiflow.functions import html as hx
+from mandiflow.operators.parallel import spread_rows
 
 # Cells a data row must have for its quote to be read.
 MIN_ROW_CELLS = 7
@@ -16,7 +17,7 @@ ARRIVAL_CELL = 6
 
 def _with_rows(pages: DataFrame) -> DataFrame:
     """Pages with ``__rows``: the first table's body rows (null without a table)."""
-    return pages.withColumn("__table", hx.first_table("html")).withColumn(
+    return spread_rows(pages).withColumn("__table", hx.first_table("html")).withColumn(
         "__rows", F.when(F.col("__table").isNotNull(), hx.body_rows(F.col("__table")))
     )
 

@@ -8,19 +8,26 @@ from pyspark.sql import functions as F
 from mandiflow.functions import weather as wx
 from mandiflow.functions.text import LOCATION_SUFFIX, location_query
 from mandiflow.operators.joins import bounded_broadcast
+from mandiflow.operators.parallel import spread_rows
 
 _READING = ["temperature", "humidity", "rainfall"]
 
 
 def _decoded(responses: DataFrame) -> DataFrame:
     """Responses with their body parsed once and decoded by their provider's rules."""
-    v = F.col("__v")
+    f = F.col("__f")
     status = F.col("status")
     reading = (
-        F.when(F.col("provider") == F.lit("primary"), wx.decode_primary(status, v))
-        .when(F.col("provider") == F.lit("legacy"), wx.decode_legacy(status, v))
+        F.when(F.col("provider") == F.lit("primary"), wx.decode_primary(status, f))
+        .when(F.col("provider") == F.lit("legacy"), wx.decode_legacy(status, f))
+    )
+    return (
+        spread_rows(responses)
+        .withColumn("__v", wx.parsed_body("body"))
+        .withColumn("__f", wx.reading_fields(F.col("provider"), F.col("__v")))
+        .withColumn("__w", reading)
+        .drop("__v", "__f")
     )
-    return responses.withColumn("__v", wx.parsed_body("body")).withColumn("__w", reading).drop("__v")
 
 
 def _decode_provider(responses: DataFrame, provider: str) -> DataFrame:
@@ -66,16 +73,18 @@ def weather_with_status(
 
 
 def weather_reading_per_key(responses: DataFrame) -> DataFrame:
-    """One ok reading per (Date, District): latest fetched_at, then greater response_id."""
+    """One ok reading per (Date, District): latest fetched_at, then greater response_id.
+
+    The ok condition sits inside the aggregate (``max`` skips nulls) rather
+    than in a filter: a filter on the outcome would be pushed below the
+    decoding projection and re-parse each body once per JSON field it reads.
+    """
     labelled = weather_with_status(responses, keep=["fetched_at"])
-    ok = labelled.where(F.col("weather_status") == F.lit("ok")).select(
-        "Date", "District", "fetched_at", "response_id", "provider", *_READING
-    )
-    # Latest by (fetched_at, response_id): a max of a struct, combined map-side.
-    best = ok.groupBy("Date", "District").agg(
-        F.max(F.struct("fetched_at", "response_id", "provider", *_READING)).alias("__r")
+    ok = F.col("weather_status") == F.lit("ok")
+    best = labelled.groupBy("Date", "District").agg(
+        F.max(F.when(ok, F.struct("fetched_at", "response_id", "provider", *_READING))).alias("__r")
     )
-    return best.select(
+    return best.where(F.col("__r").isNotNull()).select(
         "Date", "District", "__r.provider", "__r.response_id", *[f"__r.{c}" for c in _READING]
     )
 
