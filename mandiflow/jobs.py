@@ -252,11 +252,9 @@ def land_raw_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_feature_parquet(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """The feature table written under a run-stamped Parquet path (twice: it replaces), read back."""
+    """The feature table written under a run-stamped Parquet path (replacing it), read back."""
     out = run_dir(spark, "features")
-    features = build_feature_table(spark, root)
-    store.write_feature_parquet(features, out, run_ts)
-    path = store.write_feature_parquet(features, out, run_ts)
+    path = store.write_feature_parquet(build_feature_table(spark, root), out, run_ts)
     return spark.read.schema(schemas.FEATURE_TABLE).parquet(path)
 
 

@@ -45,3 +45,16 @@ SELECT batch_id, Date, District, APMC_Name, Commodity,
        Temperature_C AS temperature, Humidity_Pct AS humidity, Rainfall_Mm AS rainfall
 FROM quotes_legacy
 """
+
+
+def union_batches(*dfs: DataFrame) -> DataFrame:
+    """Concatenate per-district or per-run results by column name, keeping duplicates.
+
+    Columns missing from some inputs come out null.
+    """
+    if not dfs:
+        raise ValueError("union_batches needs at least one DataFrame")
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

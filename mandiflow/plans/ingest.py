@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandiflow import schemas
-from mandiflow.functions.text import market_name, parse_number_text
+from mandiflow.functions.text import market_name, parse_number_text, row_date
 from mandiflow.operators import ledger as ledger_ops
 from mandiflow.operators import pages as page_ops
 from mandiflow.operators import scope as scope_ops
@@ -42,17 +42,21 @@ def ingest_new_quotes(
     ledger_path: str,
     batch_store: str,
     new_batch_id: str,
+    require_rows: bool = False,
 ) -> DataFrame:
     """Select the new quotes, land them as batch ``new_batch_id``, then log their keys.
 
     The selection is checkpointed to the shared folder once, so landing,
     logging and the returned rows all see the same rows even though the
-    ledger changes in between.  No new rows: nothing is landed or logged.
+    ledger changes in between.  No new rows: nothing is landed or logged,
+    and with ``require_rows`` the run fails with ``EmptyRunError``.
     """
     shared_dir(spark)
     rows = select_new_quotes(raw, scope, _ledger_for_run(spark, ledger_path, new_batch_id))
     rows = rows.checkpoint(eager=True)
     if rows.isEmpty():
+        if require_rows:
+            raise EmptyRunError(f"run {new_batch_id} found no new quotes")
         return rows.select(*schemas.RAW_COLUMNS[:12])
     store.land_raw_batch(rows, batch_store, new_batch_id)
     landed = store.read_batch_store(spark, batch_store).where(F.col("batch_id") == F.lit(new_batch_id))
@@ -79,6 +83,39 @@ PAYLOAD_COLUMNS = [
 ]
 
 
+class EmptyRunError(RuntimeError):
+    """Raised when a run that must land rows finds none."""
+
+
+def assemble_market_records(quotes: DataFrame, run_ts) -> DataFrame:
+    """Shape scraped quotes into raw records of the active layout for a run.
+
+    ``quotes`` carries District, Commodity and the quantity columns it has
+    (missing ones come out null); the record date is the run day and the
+    market is the district's main yard.
+    """
+    run = F.lit(run_ts).cast("timestamp")
+    cols = {c: (F.col(c) if c in quotes.columns else F.lit(None)).cast("double") for c in schemas.QUANTITY_COLUMNS}
+    return quotes.select(
+        row_date(run).alias("Date"),
+        "District",
+        market_name("District").alias("APMC_Name"),
+        "Commodity",
+        *[cols[c].alias(c) for c in schemas.QUANTITY_COLUMNS],
+    )
+
+
+def join_weather(df: DataFrame, readings: DataFrame) -> DataFrame:
+    """Attach temperature, humidity and rainfall of the row's (Date, District).
+
+    ``readings`` must hold one row per key (``weather_reading_per_key``), so
+    the left join never multiplies rows; rows without a reading keep nulls.
+    """
+    reading = readings.select("Date", "District", "temperature", "humidity", "rainfall")
+    base = df.drop(*[c for c in ("temperature", "humidity", "rainfall") if c in df.columns])
+    return base.join(reading, ["Date", "District"], "left")
+
+
 def quotes_from_payloads(pending: DataFrame, price_pages: DataFrame, responses: DataFrame) -> DataFrame:
     """One active-layout row per pending (Date, District, Commodity) from stored payloads.
 

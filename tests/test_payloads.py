@@ -121,3 +121,17 @@ def test_legacy_numbers(spark):
     df = harmonize_legacy_layout(spark.createDataFrame(rows, schemas.QUOTES_LEGACY))
     got = [r.Modal_Price_Rs_Qtl for r in df.collect()]
     assert got == [2350.5, 102500.0, None, None, None, 3430.0, None, -5.0]
+
+
+def test_assemble_records_join_weather_and_union(spark):
+    from mandiflow.operators.legacy import union_batches
+    from mandiflow.plans.ingest import assemble_market_records, join_weather
+
+    quotes = spark.createDataFrame([("Pune", "Onion", 2350.5, 120.0)], "District string, Commodity string, Modal_Price_Rs_Qtl double, Arrival_Quantity_Qtl double")
+    rec = assemble_market_records(quotes, "2024-01-05 06:30:00").collect()[0]
+    assert (rec.Date, rec.APMC_Name, rec.Modal_Price_Rs_Qtl, rec.Min_Price_Rs_Qtl) == ("2024-01-05", "Pune-Market-Yard", 2350.5, None)
+    readings = spark.createDataFrame([("2024-01-05", "Pune", 30.0, 60.0, 1.0)], "Date string, District string, temperature double, humidity double, rainfall double")
+    both = union_batches(assemble_market_records(quotes, "2024-01-05 06:30:00"), assemble_market_records(quotes, "2024-01-06 06:30:00"))
+    joined = {r.Date: r for r in join_weather(both, readings).collect()}
+    assert joined["2024-01-05"].temperature == 30.0 and joined["2024-01-06"].temperature is None
+    assert both.count() == 2
