@@ -541,3 +541,20 @@ def stream_page_quotes(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/out").select(
         "page_id", "Date", "District", "Commodity", "page_status", "modal_text", "arrival_text"
     )
+
+
+# ------------------------------------------------------ added domain reports
+
+from mandiflow.operators import prices  # noqa: E402
+
+
+def modal_price_change(spark: SparkSession, root: str) -> DataFrame:
+    """Day-over-day modal price change per market and commodity, with a jump flag."""
+    return prices.modal_price_change(src.quotes_raw(spark, root))
+
+
+def weather_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of quotes per district and month whose day has an ok weather reading."""
+    return weather.weather_coverage(
+        src.quotes_raw(spark, root), weather.weather_reading_per_key(src.weather_responses(spark, root))
+    )

@@ -215,3 +215,32 @@ WEATHER_STATUS_SUMMARY_SQL = f"""
 SELECT provider, weather_status, count(*) AS n_responses, count(DISTINCT (Date, District)) AS n_keys
 FROM ({WEATHER_WITH_STATUS_SQL}) w GROUP BY provider, weather_status
 """
+
+
+def weather_coverage(quotes: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per district and month: quotes, quotes whose day has an ok reading, and the share.
+
+    Readings are reduced to their (Date, District) keys; quotes are first
+    counted per (Date, District), so the join works on keys, not on rows.
+    """
+    per_day = quotes.groupBy("Date", "District").agg(F.count(F.lit(1)).alias("__n"))
+    have = readings.select("Date", "District").distinct().withColumn("__ok", F.lit(True))
+    joined = per_day.join(have, ["Date", "District"], "left")
+    return (
+        joined.groupBy("District", F.substring("Date", 1, 7).alias("month"))
+        .agg(
+            F.sum("__n").cast("long").alias("n_quotes"),
+            F.sum(F.when(F.col("__ok"), F.col("__n")).otherwise(0)).cast("long").alias("n_with_weather"),
+        )
+        .withColumn("share", F.col("n_with_weather") / F.col("n_quotes"))
+    )
+
+
+WEATHER_COVERAGE_SQL = f"""
+SELECT q.District, substr(q.Date, 1, 7) AS month, count(*) AS n_quotes,
+       count(k.Date) AS n_with_weather, count(k.Date) / count(*) AS share
+FROM quotes_raw q
+LEFT JOIN (SELECT DISTINCT Date, District FROM ({WEATHER_READING_PER_KEY_SQL}) r) k
+  ON k.Date = q.Date AND k.District = q.District
+GROUP BY q.District, substr(q.Date, 1, 7)
+"""

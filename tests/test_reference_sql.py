@@ -5,7 +5,7 @@ import os
 import pytest
 
 from mandiflow import jobs
-from mandiflow.operators import dedup, ledger, legacy, quality, scope, weather
+from mandiflow.operators import dedup, ledger, legacy, prices, quality, scope, weather
 from mandiflow.plans import feature_table, ingest
 from mandiflow.sources import store
 from mandiflow.streaming import quotes as stream_quotes
@@ -53,6 +53,8 @@ CASES = [
     ("weather_reading_per_key", weather.WEATHER_READING_PER_KEY_SQL),
     ("weather_status_summary", weather.WEATHER_STATUS_SUMMARY_SQL),
     ("stream_batch_summary", stream_quotes.BATCH_COUNTS_SQL),
+    ("modal_price_change", prices.MODAL_PRICE_CHANGE_SQL),
+    ("weather_coverage", weather.WEATHER_COVERAGE_SQL),
 ]
 
 
