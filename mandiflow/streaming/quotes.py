@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -160,7 +162,8 @@ def stream_batch_summary(
             "epoch", F.lit(epoch_id)
         )
         (
-            counts.write.mode("overwrite")
+            counts.hint("rebalance", "batch_id")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id", "epoch")
             .parquet(partials_path)
@@ -174,7 +177,8 @@ def stream_batch_summary(
             .agg(F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("distinct_keys"))
         )
         (
-            summary.write.mode("overwrite")
+            summary.hint("rebalance", "batch_id")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(summary_path)
@@ -200,37 +204,48 @@ def stream_late_row_quarantine(
     """Deduplicate the quote stream with a lateness allowance, diverting late rows.
 
     The watermark is the greatest market day emitted so far minus
-    ``lateness_days`` (read from the output table, so it survives restarts).
-    In each micro-batch, rows dated before it go to ``quarantine_path``; the
-    rest are deduplicated against the output by (Date, District, Commodity)
-    and appended.  Writes are partitioned by epoch and rewritten on replay.
+    ``lateness_days``.  Each micro-batch records its greatest day in a
+    one-row-per-epoch progress table (``<out_path>_watermark``), so the
+    watermark is read from a tiny table and survives restarts.  Rows dated
+    before the watermark go to ``quarantine_path``; the rest are deduplicated
+    against the output's keys inside the lateness window and appended.
+    Writes are partitioned by epoch and rewritten when an epoch is replayed.
     """
     stream = read_quote_stream(spark, batch_store, max_files_per_trigger)
     out_schema = T.StructType([*schemas.QUOTES_RAW.fields, T.StructField("epoch", T.LongType(), True)])
+    progress_schema = T.StructType(
+        [T.StructField("max_day", T.DateType(), True), T.StructField("epoch", T.LongType(), True)]
+    )
+    progress_path = f"{out_path.rstrip('/')}_watermark"
     rest = [c for c in schemas.RAW_COLUMNS if c not in (*KEY3, *FIRST)]
+    day = F.try_to_date(F.col("Date"), "yyyy-MM-dd")
+
+    def write_epoch(df: DataFrame, path: str) -> None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
-        emitted = store.read_or_empty(s, out_path, out_schema).where(F.col("epoch") != F.lit(epoch_id))
-        # The watermark is one scalar: the greatest emitted day minus the allowance.
-        wm = emitted.agg(F.date_sub(F.max(F.try_to_date(F.col("Date"), "yyyy-MM-dd")), lateness_days)).first()[0]
-        day = F.try_to_date(F.col("Date"), "yyyy-MM-dd")
+        before = F.col("epoch") != F.lit(epoch_id)
+        progress = store.read_or_empty(s, progress_path, progress_schema).where(before)
+        top = progress.agg(F.max("max_day")).first()[0]
+        wm = top - datetime.timedelta(days=lateness_days) if top is not None else None
         late_flag = F.coalesce(day < F.lit(wm), F.lit(False)) if wm is not None else F.lit(False)
         marked = batch.withColumn("__late", late_flag).checkpoint(eager=True)
         late = marked.where("__late").drop("__late").withColumn("epoch", F.lit(epoch_id))
         fresh = marked.where(~F.col("__late")).drop("__late")
         # Only emitted keys inside the lateness window can collide with fresh rows.
-        recent = emitted.select(*KEY3)
+        recent = store.read_or_empty(s, out_path, out_schema).where(before).select(*KEY3)
         if wm is not None:
-            recent = recent.where(F.try_to_date(F.col("Date"), "yyyy-MM-dd") >= F.lit(wm))
+            recent = recent.where(day >= F.lit(wm))
         first = (
             fresh.join(recent, KEY3, "left_anti")
             .groupBy(*KEY3)
             .agg(F.min(F.struct(*FIRST, *rest)).alias("r"))
         )
         rows = first.select(*[F.col(c) if c in KEY3 else F.col(f"r.{c}").alias(c) for c in schemas.RAW_COLUMNS])
-        for df, path in [(rows.withColumn("epoch", F.lit(epoch_id)), out_path), (late, quarantine_path)]:
-            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path)
+        write_epoch(rows.withColumn("epoch", F.lit(epoch_id)), out_path)
+        write_epoch(late, quarantine_path)
+        write_epoch(fresh.agg(F.max(day).alias("max_day")).withColumn("epoch", F.lit(epoch_id)), progress_path)
 
     return (
         stream.writeStream.foreachBatch(process)
