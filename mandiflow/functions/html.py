@@ -47,10 +47,16 @@ def body_rows(table: Column) -> Column:
 
 
 def clean_text(s: Column) -> Column:
-    """Tags removed, entities decoded, white space runs as one space, trimmed."""
-    out = F.regexp_replace(s, r"<[^>]*>", "")
+    """Tags removed, entities decoded, white space runs as one space, trimmed.
+
+    Most cells hold plain text, so the tag and entity passes run only on
+    cells that contain '<' or '&'.
+    """
+    out = F.when(s.contains("<"), F.regexp_replace(s, r"<[^>]*>", "")).otherwise(s)
+    decoded = out
     for entity, char in ENTITIES:
-        out = F.regexp_replace(out, entity, char)
+        decoded = F.regexp_replace(decoded, entity, char)
+    out = F.when(out.contains("&"), decoded).otherwise(out)
     out = F.regexp_replace(out, r"[\s\u00a0\u2007\u202f]+", " ")
     return F.trim(out)
 
