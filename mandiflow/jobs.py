@@ -13,9 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandiflow import schemas
-from mandiflow.operators import encoding, enrich
+from mandiflow.operators import approx, dedup, encoding, enrich, ledger, legacy, pages, prices, quality, scope, weather
 from mandiflow.plans import feature_table as ft
+from mandiflow.plans import history, ingest, publish
+from mandiflow.session import run_dir
+from mandiflow.sources import store
 from mandiflow.sources import tables as src
+from mandiflow.streaming import payloads as stream_payloads
+from mandiflow.streaming import quotes as stream_quotes
 
 _ID = ["batch_id", "Date", "District", "APMC_Name", "Commodity"]
 
@@ -60,8 +65,6 @@ def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------- scope and ledger
 
-from mandiflow.operators import dedup, ledger, legacy, pages, quality, scope, weather  # noqa: E402
-
 
 def filter_scope(spark: SparkSession, root: str) -> DataFrame:
     """Raw quotes of active scope pairs (exact strings)."""
@@ -227,10 +230,6 @@ def page_status_summary(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------- publishing and stores
 
-from mandiflow.operators import approx  # noqa: E402
-from mandiflow.plans import history, ingest, publish  # noqa: E402
-from mandiflow.session import run_dir  # noqa: E402
-from mandiflow.sources import store  # noqa: E402
 
 # Stamp that names the outputs of the published-table queries below; a
 # scheduler passes the real run time instead.
@@ -442,9 +441,6 @@ def approx_busy_districts(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------- streams
 
-from mandiflow.streaming import payloads as stream_payloads  # noqa: E402
-from mandiflow.streaming import quotes as stream_quotes  # noqa: E402
-
 
 def _landed_quotes(spark: SparkSession, root: str, base: str) -> str:
     """Land the raw quotes into a batch store under ``base`` for the streams to follow."""
@@ -545,8 +541,6 @@ def stream_page_quotes(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------ added domain reports
 
-from mandiflow.operators import prices  # noqa: E402
-
 
 def modal_price_change(spark: SparkSession, root: str) -> DataFrame:
     """Day-over-day modal price change per market and commodity, with a jump flag."""

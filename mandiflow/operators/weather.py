@@ -115,17 +115,6 @@ def weather_status_summary(labelled: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
-    "decode_primary_weather",
-    "decode_legacy_weather",
-    "weather_with_status",
-    "weather_reading_per_key",
-    "latest_status_per_key",
-    "weather_request_keys",
-    "weather_status_summary",
-]
-
-
 # Reference SQL (DuckDB dialect) of the decoders, for the tests.  Bodies that
 # are not valid JSON are nulled before any JSON function sees them.
 _NUM = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT', 'UHUGEINT')"

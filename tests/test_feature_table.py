@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from mandiflow import jobs, schemas
 from mandiflow.plans import feature_table as ft
