@@ -174,3 +174,95 @@ SELECT District, Commodity, count(*) AS n_rows, count(Price_to_Cost_Ratio) AS n_
        avg(Price_to_Cost_Ratio) AS mean_price_to_cost, max(Price_to_Cost_Ratio) AS max_price_to_cost
 FROM ({FEATURES_SQL}) f GROUP BY District, Commodity
 """
+
+
+def enriched_sql(source_sql: str, extra: list[str] | None = None) -> str:
+    """Reference SQL of the enriched rows of any quote relation, passing ``extra`` columns through."""
+    passthrough = "".join(f"q.{c}, " for c in (extra or []))
+    return ENRICHED_QUOTES_SQL.replace("SELECT q.batch_id,", f"SELECT {passthrough}q.batch_id,").replace(
+        "FROM quotes_raw q", f"FROM ({source_sql}) q"
+    )
+
+
+def features_sql(rows_sql: str) -> str:
+    return FEATURES_SQL.replace(f"FROM ({ENRICHED_QUOTES_SQL}) e", f"FROM ({rows_sql}) e")
+
+
+def grouped_index_sql(rows_sql: str, by: str) -> str:
+    """Reference SQL of one category dictionary per value of column ``by``."""
+    parts = " UNION ALL ".join(
+        f"SELECT {by}, '{c}' AS col, {c} AS label FROM ({rows_sql}) r{i} WHERE {c} IS NOT NULL"
+        for i, c in enumerate(schemas.CATEGORICAL_COLUMNS)
+    )
+    return f"""
+SELECT {by}, col AS "column", label,
+       (row_number() OVER (PARTITION BY {by}, col ORDER BY n DESC, label ASC) - 1)::DOUBLE AS code,
+       count(*) OVER (PARTITION BY {by}, col)::BIGINT AS n_labels
+FROM (SELECT {by}, col, label, count(*)::BIGINT AS n FROM ({parts}) u GROUP BY {by}, col, label) g
+"""
+
+
+def grouped_encoded_sql(rows_sql: str, index_sql: str, select: str, by: str) -> str:
+    """Reference SQL coding each row with the dictionary of its ``by`` group."""
+    joins = "\n".join(
+        f"LEFT JOIN (SELECT {by}, label, code FROM idx WHERE \"column\" = '{c}') d{i} "
+        f"ON f.{c} = d{i}.label AND f.{by} = d{i}.{by}"
+        for i, c in enumerate(schemas.CATEGORICAL_COLUMNS)
+    )
+    codes = ",\n  ".join(
+        f"coalesce(d{i}.code, (SELECT count(*) FROM idx x WHERE x.\"column\" = '{c}' AND x.{by} = f.{by})::DOUBLE)"
+        f" AS {c}_Encoded"
+        for i, c in enumerate(schemas.CATEGORICAL_COLUMNS)
+    )
+    return f"""
+WITH f AS ({rows_sql}), idx AS ({index_sql})
+SELECT {select},
+  {codes}
+FROM f
+{joins}
+"""
+
+
+# Every batch transformed on its own: codes ranked within the batch.
+PER_BATCH_FEATURES_SQL = grouped_encoded_sql(
+    FEATURES_SQL, grouped_index_sql(FEATURES_SQL, "batch_id"), "f.batch_id, " + _CONTRACT_SELECT, "batch_id"
+)
+
+# Labels whose code differs between a batch's own fit and its predecessor's.
+CATEGORY_DRIFT_SQL = f"""
+WITH idx AS ({grouped_index_sql(ENRICHED_QUOTES_SQL, "batch_id")}),
+pairs AS (SELECT batch_id, lag(batch_id) OVER (ORDER BY batch_id) AS prev_batch_id
+          FROM (SELECT DISTINCT batch_id FROM quotes_raw) b),
+cur AS (SELECT p.batch_id, p.prev_batch_id, i."column", i.label, i.code
+        FROM pairs p JOIN idx i ON i.batch_id = p.batch_id WHERE p.prev_batch_id IS NOT NULL),
+prv AS (SELECT p.batch_id, p.prev_batch_id, i."column", i.label, i.code AS prev_code
+        FROM pairs p JOIN idx i ON i.batch_id = p.prev_batch_id WHERE p.prev_batch_id IS NOT NULL)
+SELECT coalesce(cur.batch_id, prv.batch_id) AS batch_id,
+       coalesce(cur.prev_batch_id, prv.prev_batch_id) AS prev_batch_id,
+       coalesce(cur."column", prv."column") AS "column", coalesce(cur.label, prv.label) AS label,
+       cur.code, prv.prev_code
+FROM cur FULL OUTER JOIN prv
+  ON cur.batch_id = prv.batch_id AND cur."column" = prv."column" AND cur.label = prv.label
+WHERE cur.code IS DISTINCT FROM prv.prev_code
+"""
+
+
+def _all_layouts_source() -> str:
+    from mandiflow.operators.legacy import HARMONIZED_LEGACY_SQL
+
+    cols = "batch_id, Date, District, APMC_Name, Commodity, " + ", ".join(
+        f"{c}::DOUBLE AS {c}" for c in schemas.QUANTITY_COLUMNS
+    ) + ", temperature, humidity, rainfall"
+    return (
+        f"SELECT 'active' AS source, {cols}, NULL::TIMESTAMPTZ AS landed_at FROM quotes_raw "
+        f"UNION ALL SELECT 'legacy' AS source, {cols}, NULL::TIMESTAMPTZ AS landed_at "
+        f"FROM ({HARMONIZED_LEGACY_SQL}) h"
+    )
+
+
+_ALL_LAYOUT_FEATURES = features_sql(enriched_sql(_all_layouts_source(), ["source"]))
+
+# Active and legacy quotes in one feature table, codes ranked over the union.
+ALL_LAYOUTS_FEATURES_SQL = encoded_sql(
+    _ALL_LAYOUT_FEATURES, category_index_sql(_ALL_LAYOUT_FEATURES), "f.source, " + _CONTRACT_SELECT
+)

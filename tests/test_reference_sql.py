@@ -53,6 +53,9 @@ CASES = [
     ("weather_reading_per_key", weather.WEATHER_READING_PER_KEY_SQL),
     ("weather_status_summary", weather.WEATHER_STATUS_SUMMARY_SQL),
     ("stream_batch_summary", stream_quotes.BATCH_COUNTS_SQL),
+    ("backfill_all_batches", feature_table.PER_BATCH_FEATURES_SQL),
+    ("category_index_drift", feature_table.CATEGORY_DRIFT_SQL),
+    ("feature_table_all_layouts", feature_table.ALL_LAYOUTS_FEATURES_SQL),
     ("modal_price_change", prices.MODAL_PRICE_CHANGE_SQL),
     ("weather_coverage", weather.WEATHER_COVERAGE_SQL),
 ]
