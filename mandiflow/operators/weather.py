@@ -9,6 +9,7 @@ from mandiflow.functions import weather as wx
 from mandiflow.functions.text import LOCATION_SUFFIX, location_query
 from mandiflow.operators.joins import bounded_broadcast
 from mandiflow.operators.parallel import spread_rows
+from mandiflow.operators.scope import GRID_NEW_PAIRS_SQL
 
 _READING = ["temperature", "humidity", "rainfall"]
 
@@ -233,3 +234,12 @@ LEFT JOIN (SELECT DISTINCT Date, District FROM ({WEATHER_READING_PER_KEY_SQL}) r
   ON k.Date = q.Date AND k.District = q.District
 GROUP BY q.District, substr(q.Date, 1, 7)
 """
+
+
+# Reference SQL of the location queries for the pending grid rows.
+WEATHER_REQUEST_KEYS_SQL = f"""
+SELECT k.Date, k.District, p.provider,
+       k.District || CASE p.provider WHEN 'primary' THEN ',IN' ELSE ', India' END AS query
+FROM (SELECT DISTINCT Date, District FROM ({GRID_NEW_PAIRS_SQL}) g) k,
+     (VALUES ('primary'), ('legacy')) p(provider)
+"""

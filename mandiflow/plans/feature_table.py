@@ -131,12 +131,12 @@ FROM f
 """
 
 
-_CONTRACT_SELECT = ", ".join(
+CONTRACT_SELECT = ", ".join(
     f"f.{c}" for c in schemas.FEATURE_COLUMNS if not c.endswith("_Encoded")
 )
 
 FEATURE_TABLE_SQL = encoded_sql(
-    FEATURES_SQL, category_index_sql(FEATURES_SQL), _CONTRACT_SELECT
+    FEATURES_SQL, category_index_sql(FEATURES_SQL), CONTRACT_SELECT
 )
 
 _ID_SELECT = "batch_id, Date, District, APMC_Name, Commodity"
@@ -166,7 +166,7 @@ LATEST_BATCH_FEATURES_SQL = FEATURE_TABLE_SQL.replace(
 FEATURES_WITH_SAVED_INDEX_SQL = encoded_sql(
     FEATURES_SQL,
     category_index_sql(f"SELECT * FROM ({ENRICHED_QUOTES_SQL}) e WHERE Date <= '2023-12-31'"),
-    _CONTRACT_SELECT,
+    CONTRACT_SELECT,
 )
 
 PROFITABILITY_SUMMARY_SQL = f"""
@@ -225,7 +225,7 @@ FROM f
 
 # Every batch transformed on its own: codes ranked within the batch.
 PER_BATCH_FEATURES_SQL = grouped_encoded_sql(
-    FEATURES_SQL, grouped_index_sql(FEATURES_SQL, "batch_id"), "f.batch_id, " + _CONTRACT_SELECT, "batch_id"
+    FEATURES_SQL, grouped_index_sql(FEATURES_SQL, "batch_id"), "f.batch_id, " + CONTRACT_SELECT, "batch_id"
 )
 
 # Labels whose code differs between a batch's own fit and its predecessor's.
@@ -264,5 +264,5 @@ _ALL_LAYOUT_FEATURES = features_sql(enriched_sql(_all_layouts_source(), ["source
 
 # Active and legacy quotes in one feature table, codes ranked over the union.
 ALL_LAYOUTS_FEATURES_SQL = encoded_sql(
-    _ALL_LAYOUT_FEATURES, category_index_sql(_ALL_LAYOUT_FEATURES), "f.source, " + _CONTRACT_SELECT
+    _ALL_LAYOUT_FEATURES, category_index_sql(_ALL_LAYOUT_FEATURES), "f.source, " + CONTRACT_SELECT
 )

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mandiflow import schemas
-from mandiflow.plans.feature_table import build_feature_table
+from mandiflow.plans.feature_table import (
+    CONTRACT_SELECT,
+    build_feature_table,
+    category_index_sql,
+    encoded_sql,
+    enriched_sql,
+    features_sql,
+)
+from mandiflow.plans.ingest import NEW_IN_SCOPE_QUOTES_SQL, ingest_new_quotes
 from mandiflow.sources import store
 
 
@@ -77,8 +85,6 @@ def weekly_run(
     an interrupted attempt may have left: the batch partition is replaced,
     the ledger append skips present keys, the outputs are overwritten.
     """
-    from mandiflow.plans.ingest import ingest_new_quotes
-
     if run_batch is None:
         run_batch = raw.agg(F.max("batch_id")).first()[0]
         if run_batch is None:
@@ -89,3 +95,15 @@ def weekly_run(
         return empty_features(spark)
     landed = store.read_batch_store(spark, batch_store).where(F.col("batch_id") == F.lit(run_batch))
     return publish_feature_table(spark, build_feature_table(landed, soil, crop), out_root, run_batch)
+
+
+_NEWEST = "(SELECT * FROM quotes_raw WHERE batch_id = (SELECT max(batch_id) FROM quotes_raw))"
+_LANDED_SQL = (
+    "SELECT *, NULL::TIMESTAMPTZ AS landed_at FROM ("
+    + NEW_IN_SCOPE_QUOTES_SQL.replace("FROM quotes_raw q", f"FROM {_NEWEST} q")
+    + ") n"
+)
+_WEEKLY_FEATURES = features_sql(enriched_sql(_LANDED_SQL))
+
+# Reference SQL (DuckDB dialect) of a weekly run's published rows for the newest batch.
+WEEKLY_RUN_SQL = encoded_sql(_WEEKLY_FEATURES, category_index_sql(_WEEKLY_FEATURES), CONTRACT_SELECT)

@@ -6,7 +6,7 @@ import pytest
 
 from mandiflow import jobs
 from mandiflow.operators import dedup, ledger, legacy, prices, quality, scope, weather
-from mandiflow.plans import feature_table, ingest
+from mandiflow.plans import feature_table, ingest, publish
 from mandiflow.sources import store
 from mandiflow.streaming import quotes as stream_quotes
 from tests.helpers import assert_same_rows
@@ -53,6 +53,8 @@ CASES = [
     ("weather_reading_per_key", weather.WEATHER_READING_PER_KEY_SQL),
     ("weather_status_summary", weather.WEATHER_STATUS_SUMMARY_SQL),
     ("stream_batch_summary", stream_quotes.BATCH_COUNTS_SQL),
+    ("weather_request_keys", weather.WEATHER_REQUEST_KEYS_SQL),
+    ("weekly_run", publish.WEEKLY_RUN_SQL),
     ("backfill_all_batches", feature_table.PER_BATCH_FEATURES_SQL),
     ("category_index_drift", feature_table.CATEGORY_DRIFT_SQL),
     ("feature_table_all_layouts", feature_table.ALL_LAYOUTS_FEATURES_SQL),
