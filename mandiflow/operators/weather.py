@@ -99,6 +99,29 @@ def latest_status_per_key(responses: DataFrame) -> DataFrame:
     return best.select("Date", "District", F.col("__r.weather_status").alias("weather_status"))
 
 
+def weather_per_key(responses: DataFrame) -> DataFrame:
+    """Per (Date, District), in one pass: the latest ok reading and the latest outcome.
+
+    Returns Date, District, ``ok`` (whether an ok reading exists), its
+    temperature, humidity and rainfall (null without one), and
+    ``latest_status``, the outcome of the key's latest response (fetched_at,
+    then response_id).  Bodies are decoded once for both answers.
+    """
+    labelled = weather_with_status(responses, keep=["fetched_at"])
+    ok = F.col("weather_status") == F.lit("ok")
+    best = labelled.groupBy("Date", "District").agg(
+        F.max(F.when(ok, F.struct("fetched_at", "response_id", *_READING))).alias("__r"),
+        F.max(F.struct("fetched_at", "response_id", "weather_status")).alias("__l"),
+    )
+    return best.select(
+        "Date",
+        "District",
+        F.col("__r").isNotNull().alias("ok"),
+        *[F.col(f"__r.{c}").alias(c) for c in _READING],
+        F.col("__l.weather_status").alias("latest_status"),
+    )
+
+
 def weather_request_keys(pending: DataFrame) -> DataFrame:
     """Location queries per pending (Date, District) and provider; no credential involved."""
     providers = F.explode(F.array(*[F.lit(p) for p in LOCATION_SUFFIX])).alias("provider")

@@ -124,12 +124,9 @@ def quotes_from_payloads(pending: DataFrame, price_pages: DataFrame, responses:
     response ('missing' without any).  Failed scrapes are still rows.
     """
     placeholders = page_ops.grid_placeholders(pending, page_ops.extract_market_quote(price_pages))
-    reading = weather_ops.weather_reading_per_key(responses).select(
-        "Date", "District", "temperature", "humidity", "rainfall", F.lit(True).alias("__ok")
-    )
-    latest = weather_ops.latest_status_per_key(responses).withColumnRenamed("weather_status", "__latest")
-    df = placeholders.join(reading, ["Date", "District"], "left").join(latest, ["Date", "District"], "left")
-    status = F.when(F.col("__ok"), F.lit("ok")).otherwise(F.coalesce(F.col("__latest"), F.lit("missing")))
+    per_key = weather_ops.weather_per_key(responses)
+    df = placeholders.join(per_key, ["Date", "District"], "left")
+    status = F.when(F.col("ok"), F.lit("ok")).otherwise(F.coalesce(F.col("latest_status"), F.lit("missing")))
     return df.select(
         "Date",
         "District",

@@ -135,3 +135,43 @@ def test_assemble_records_join_weather_and_union(spark):
     joined = {r.Date: r for r in join_weather(both, readings).collect()}
     assert joined["2024-01-05"].temperature == 30.0 and joined["2024-01-06"].temperature is None
     assert both.count() == 2
+
+
+def test_quotes_from_payloads_picks_latest_page_and_reading(spark):
+    from mandiflow.plans.ingest import quotes_from_payloads
+
+    t0, t1 = TS, TS + datetime.timedelta(hours=1)
+    pending = spark.createDataFrame(
+        [("2024-01-01", "Pune", "Onion"), ("2024-01-01", "Pune", "Rice"), ("2024-01-02", "Satara", "Onion")],
+        "Date string, District string, Commodity string",
+    )
+    page = "<table>" + HEAD + "<tbody>" + ROW.format(1, "{}", "{}") + "</tbody></table>"
+    pages_df = spark.createDataFrame(
+        [
+            (1, "2024-01-01", "Pune", "Onion", t0, page.format("1,000", "10")),
+            (2, "2024-01-01", "Pune", "Onion", t1, page.format("2,350.50", "1,02,500")),
+            (3, "2024-01-01", "Pune", "Rice", t0, "<h3>No Data Available</h3>"),
+            (4, "2024-01-01", "Pune", "Wheat", t0, page.format("9", "9")),
+        ],
+        schemas.PRICE_PAGES,
+    )
+    responses = spark.createDataFrame(
+        [
+            (10, "2024-01-01", "Pune", "primary", 200, t0, '{"main":{"temp":30.0,"humidity":60}}'),
+            (11, "2024-01-01", "Pune", "primary", 429, t1, None),
+            (12, "2024-01-02", "Satara", "legacy", 500, t0, None),
+        ],
+        schemas.WEATHER_RESPONSES,
+    )
+    got = {
+        (r.Date, r.District, r.Commodity): r
+        for r in quotes_from_payloads(pending, pages_df, responses).collect()
+    }
+    assert len(got) == 3
+    onion = got[("2024-01-01", "Pune", "Onion")]
+    assert (onion.Modal_Price_Rs_Qtl, onion.Arrival_Quantity_Qtl, onion.page_status) == (2350.5, 102500.0, "ok")
+    assert (onion.temperature, onion.weather_status, onion.APMC_Name) == (30.0, "ok", "Pune-Market-Yard")
+    rice = got[("2024-01-01", "Pune", "Rice")]
+    assert (rice.page_status, rice.Modal_Price_Rs_Qtl, rice.weather_status) == ("no_data", None, "ok")
+    satara = got[("2024-01-02", "Satara", "Onion")]
+    assert (satara.page_status, satara.weather_status, satara.temperature) == ("no_page", "http_error", None)
