@@ -125,13 +125,26 @@ def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_raw_quotes(spark: SparkSession, root: str) -> DataFrame:
-    """Every raw quote with ``valid`` and the sorted names of the rules it breaks."""
-    return quality.validate_raw_quotes(src.quotes_raw(spark, root))
+    """Every raw quote with ``valid`` and the sorted names of the rules it breaks.
+
+    Valid rows are written to a clean table and the rest, with reasons, to a
+    quarantine table; the result is both tables read back.
+    """
+    base = run_dir(spark, "validated")
+    clean, quarantine = f"{base}/clean", f"{base}/quarantine"
+    quality.write_validated(quality.validate_raw_quotes(src.quotes_raw(spark, root)), clean, quarantine)
+    kept = spark.read.schema(schemas.QUOTES_RAW).parquet(clean).select(
+        *schemas.RAW_COLUMNS, F.lit(True).alias("valid"), F.array().cast("array<string>").alias("reasons")
+    )
+    held = spark.read.parquet(quarantine).select(*schemas.RAW_COLUMNS, "valid", "reasons")
+    return kept.unionByName(held)
 
 
 def check_lookup_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Lookup keys held by more than one row."""
-    return quality.check_lookup_keys(src.soil_lookup(spark, root), src.crop_metadata(spark, root))
+    """Lookup keys held by more than one row; each is also logged as a warning."""
+    report = quality.check_lookup_keys(src.soil_lookup(spark, root), src.crop_metadata(spark, root))
+    quality.warn_on_repeated_keys(report)
+    return report
 
 
 def unmatched_lookup_keys(spark: SparkSession, root: str) -> DataFrame:

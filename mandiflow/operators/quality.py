@@ -169,3 +169,17 @@ FROM (SELECT batch_id,
       FROM quotes_raw) t
 GROUP BY batch_id
 """
+
+
+def write_validated(validated: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Valid rows (raw columns only) to the clean table, the rest with their reasons to quarantine.
+
+    The validated rows are checkpointed once so the split reads the input once.
+    """
+    from mandiflow.session import shared_dir
+
+    shared_dir(validated.sparkSession)
+    rows = validated.checkpoint(eager=True)
+    raw_cols = [c for c in rows.columns if c not in ("valid", "reasons")]
+    rows.where(F.col("valid")).select(*raw_cols).write.mode("overwrite").parquet(clean_path)
+    rows.where(~F.col("valid")).write.mode("overwrite").parquet(quarantine_path)

@@ -163,3 +163,41 @@ def test_late_rows_are_quarantined(spark, tmp_root):
     quarantined = spark.read.parquet(f"{base}/q").select("District").collect()
     assert sorted(r[0] for r in out) == ["A", "C"]
     assert [r[0] for r in quarantined] == ["B"]
+
+
+def test_lookup_csv_round_trip_is_exact(spark, small, tmp_root):
+    base = _fresh(tmp_root, "lookups")
+    for df, schema in [(src.soil_lookup(spark, small), schemas.SOIL), (src.crop_metadata(spark, small), schemas.CROP)]:
+        path = f"{base}/{uuid.uuid4().hex}.csv"
+        store.write_lookup_csv(df, path)
+        back = store.read_csv_table(spark, path, schema)
+        assert _rows(back) == _rows(df)
+        # If-absent mode leaves an existing file alone.
+        store.write_lookup_csv(df.limit(1), path, if_absent=True)
+        assert store.read_csv_table(spark, path, schema).count() == df.count()
+
+
+def test_feature_parquet_rewrite_replaces(spark, small, tmp_root):
+    from mandiflow.plans.feature_table import build_feature_table
+
+    base = _fresh(tmp_root, "features")
+    feats = build_feature_table(src.quotes_raw(spark, small), src.soil_lookup(spark, small), src.crop_metadata(spark, small))
+    store.write_feature_parquet(feats, base, "20240101_000000")
+    path = store.write_feature_parquet(feats, base, "20240101_000000")
+    back = spark.read.parquet(path)
+    assert back.count() == feats.count()
+    assert [f.dataType.simpleString() for f in back.schema.fields] == [
+        f.dataType.simpleString() for f in schemas.FEATURE_TABLE.fields
+    ]
+
+
+def test_validation_split_into_clean_and_quarantine(spark, small, tmp_root):
+    from mandiflow.operators import quality
+
+    base = _fresh(tmp_root, "validated")
+    validated = quality.validate_raw_quotes(src.quotes_raw(spark, small))
+    quality.write_validated(validated, f"{base}/clean", f"{base}/q")
+    clean, held = spark.read.parquet(f"{base}/clean"), spark.read.parquet(f"{base}/q")
+    assert clean.count() == validated.where("valid").count()
+    assert held.where(F.size("reasons") == 0).count() == 0
+    assert clean.count() + held.count() == src.quotes_raw(spark, small).count()
