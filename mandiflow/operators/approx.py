@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mandiflow.operators.joins import bounded_broadcast
+from mandiflow.session import shared_dir
 
 # Relative standard deviation of the distinct-key sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -40,7 +41,13 @@ def approx_distinct_keys_per_batch(df: DataFrame, keys: list[str] | None = None)
     """
     keys = keys or ["Date", "District", "Commodity"]
     hashed = df.select("batch_id", F.xxhash64(*keys).alias("__h"))
-    est = hashed.groupBy("batch_id").agg(F.approx_count_distinct("__h", DISTINCT_RSD).alias("__est"))
+    shared_dir(df.sparkSession)
+    # One row per batch, kept so the sketch pass runs once.
+    est = (
+        hashed.groupBy("batch_id")
+        .agg(F.approx_count_distinct("__h", DISTINCT_RSD).alias("__est"))
+        .checkpoint(eager=True)
+    )
     small = est.where(F.col("__est") < EXACT_BELOW).select("batch_id")
     exact = (
         hashed.join(bounded_broadcast(small), "batch_id", "left_semi")
