@@ -16,26 +16,34 @@ from mandiflow.operators.contract import select_contract
 from mandiflow.session import shared_dir
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked through the cluster's file system client."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def _has_data(spark: SparkSession, path: str) -> bool:
-    if not _exists(spark, path):
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system client for ``path`` (None where the JVM is not reachable)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    except Exception:
+        return None
+
+
+def _has_data(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """Whether ``path`` holds data files (not only markers such as ``_SUCCESS``)."""
+    fs = _file_system(spark, path)
+    if fs is not None:
+        hpath, client = fs
+        if not client.exists(hpath):
+            return False
+        return any(not st.getPath().getName().startswith(("_", ".")) for st in client.listStatus(hpath))
+    try:
+        spark.read.format(fmt).load(path).columns
+        return True
+    except Exception:
         return False
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hpath))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a written table with its schema, or an empty typed frame when absent."""
-    if not _has_data(spark, path):
+    if not _has_data(spark, path, fmt):
         return spark.createDataFrame([], schema)
     return select_contract(spark.read.schema(schema).format(fmt).load(path), schema)
 
