@@ -23,6 +23,16 @@ FIRST = ["landed_at", "APMC_Name", "batch_id"]
 DEFAULT_LATENESS = "60 days"
 
 
+# Default trigger: process everything landed so far, then stop (a scheduled
+# catch-up run).  Pass e.g. {"processingTime": "5 minutes"} to keep running.
+CATCH_UP = {"availableNow": True}
+
+
+def start(writer, trigger: dict | None = None) -> StreamingQuery:
+    """Start a stream writer with ``trigger`` (default: catch up and stop)."""
+    return writer.trigger(**(trigger or CATCH_UP)).start()
+
+
 def read_quote_stream(spark: SparkSession, batch_store: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw batch store as a stream (``batch_id`` comes from the partition folders)."""
     reader = spark.readStream.schema(schemas.QUOTES_RAW)
@@ -61,6 +71,7 @@ def stream_ingest_once(
     checkpoint: str,
     lateness: str = DEFAULT_LATENESS,
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Run the ingest-once stream over the files landed so far, appending to ``out_path``."""
     stream = read_quote_stream(spark, batch_store, max_files_per_trigger)
@@ -71,7 +82,7 @@ def stream_ingest_once(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return writer.trigger(availableNow=True).start()
+    return start(writer, trigger)
 
 
 def load_index_once(spark: SparkSession, index: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -100,6 +111,7 @@ def stream_feature_table(
     out_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append feature rows to ``out_path`` as batches land; codes come from a saved dictionary."""
     stream = read_quote_stream(spark, batch_store, max_files_per_trigger)
@@ -111,7 +123,7 @@ def stream_feature_table(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return writer.trigger(availableNow=True).start()
+    return start(writer, trigger)
 
 
 def stream_ledger_upsert(
@@ -120,6 +132,7 @@ def stream_ledger_upsert(
     ledger_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Insert each landed (date, district, market, commodity) into the ledger once.
 
@@ -131,11 +144,10 @@ def stream_ledger_upsert(
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         store.append_ledger(batch.sparkSession, ledger_path, landed_keys(batch), logged_by=f"stream-{epoch_id}")
 
-    return (
+    return start(
         stream.writeStream.foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+        .option("checkpointLocation", checkpoint),
+        trigger,
     )
 
 
@@ -146,6 +158,7 @@ def stream_batch_summary(
     summary_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep per-batch row and distinct-key counts current as rows stream in.
 
@@ -184,11 +197,10 @@ def stream_batch_summary(
             .parquet(summary_path)
         )
 
-    return (
+    return start(
         stream.writeStream.foreachBatch(update)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+        .option("checkpointLocation", checkpoint),
+        trigger,
     )
 
 
@@ -200,6 +212,7 @@ def stream_late_row_quarantine(
     checkpoint: str,
     lateness_days: int = 60,
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Deduplicate the quote stream with a lateness allowance, diverting late rows.
 
@@ -247,11 +260,10 @@ def stream_late_row_quarantine(
         write_epoch(late, quarantine_path)
         write_epoch(fresh.agg(F.max(day).alias("max_day")).withColumn("epoch", F.lit(epoch_id)), progress_path)
 
-    return (
+    return start(
         stream.writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+        .option("checkpointLocation", checkpoint),
+        trigger,
     )
 
 
