@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from mandiflow import schemas
 from mandiflow.operators.contract import select_contract
+from mandiflow.operators.joins import bounded_broadcast
 from mandiflow.session import shared_dir
 
 
@@ -102,6 +103,10 @@ def land_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 # ------------------------------------------------------------------ ledger
 
+# Most distinct days an append is expected to touch before its day list is
+# joined with a shuffle instead of a broadcast.
+DAY_LIST_MAX_ROWS = 100_000
+
 # The ledger store also records which run logged each key, so a retried run
 # can ignore its own earlier writes.
 LEDGER_STORE = T.StructType([*schemas.LEDGER.fields, T.StructField("logged_by", T.StringType(), True)])
@@ -132,8 +137,17 @@ def append_ledger(spark: SparkSession, path: str, keys: DataFrame, logged_by: st
     """
     shared_dir(spark)
     create_ledger_if_absent(spark, path)
-    current = read_ledger(spark, path).select(*schemas.LEDGER_COLUMNS)
-    new = keys.select(*schemas.LEDGER_COLUMNS).distinct().join(current, schemas.LEDGER_COLUMNS, "left_anti")
+    keys = keys.select(*schemas.LEDGER_COLUMNS).distinct().checkpoint(eager=True)
+    # Only ledger rows of the days being appended can match: a run touches a
+    # few dozen days, so the (size-checked, broadcast) day list cuts the
+    # ledger side of the anti-join before it is shuffled.
+    days = keys.select("date_scraped").distinct()
+    current = (
+        read_ledger(spark, path)
+        .select(*schemas.LEDGER_COLUMNS)
+        .join(bounded_broadcast(days, DAY_LIST_MAX_ROWS), "date_scraped", "left_semi")
+    )
+    new = keys.join(current, schemas.LEDGER_COLUMNS, "left_anti")
     new = new.withColumn("logged_by", F.lit(logged_by).cast("string")).checkpoint(eager=True)
     new.write.mode("append").parquet(path)
     return new.select(*schemas.LEDGER_COLUMNS)
