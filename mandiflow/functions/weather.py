@@ -39,8 +39,10 @@ def reading_fields(provider: Column, v: Column) -> Column:
     """
     fields = [F.coalesce(F.call_function("schema_of_variant", v).startswith("OBJECT"), F.lit(False)).alias("obj")]
     for i, (pp, lp) in enumerate(zip(PRIMARY_PATHS, LEGACY_PATHS)):
-        path = F.when(provider == F.lit("primary"), F.lit(pp)).otherwise(F.lit(lp))
-        sub = F.call_function("variant_get", v, path, F.lit("variant"))
+        # Literal paths (compiled once), chosen per row by provider.
+        sub = F.when(
+            provider == F.lit("primary"), F.call_function("variant_get", v, F.lit(pp), F.lit("variant"))
+        ).otherwise(F.call_function("variant_get", v, F.lit(lp), F.lit("variant")))
         fields += [
             F.call_function("schema_of_variant", sub).alias(f"t{i}"),
             F.call_function("try_variant_get", sub, F.lit("$"), F.lit("double")).alias(f"d{i}"),
