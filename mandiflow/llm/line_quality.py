@@ -24,7 +24,9 @@ MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 MAX_LOST = 0.4
 
-NAVIGATION = r"(?:[^|·»›•>]{1,40}[|·»›•>]){2}"
+# Marks that set menu entries apart, and the mean length up to which entries look like a menu.
+ENTRY_MARK = "[|·»›•>]"
+ENTRY_CHARS = 40
 # Notices that sites and licences repeat, matched in short lines only.
 BOILERPLATE = (
     r"(?i)\b(all rights reserved|licensed under|released under|is licensed under|copyright \(c\)|©"
@@ -47,8 +49,9 @@ def words_of(text: Column) -> Column:
 def line_fails(line: Column) -> Column:
     n_words = F.size(F.split(F.trim(line), " "))
     marked = F.regexp_count(line, F.lit(MARKED_WORD))
+    entry_marks = F.regexp_count(line, F.lit(ENTRY_MARK))
     return (
-        line.rlike(NAVIGATION)
+        ((entry_marks >= 2) & (F.length(line) <= ENTRY_CHARS * (entry_marks + 1)))
         | ((n_words <= NOTICE_WORDS) & line.rlike(BOILERPLATE))
         | (marked > MAX_MARKED_WORDS * n_words)
         | ((n_words >= UNPUNCTUATED_WORDS) & ~line.rlike(r"\p{P}"))
