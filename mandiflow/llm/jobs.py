@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mandiflow.llm import byte_bpe, exact_dedup, language_id, line_quality, packing
+from mandiflow.llm import byte_bpe, exact_dedup, language_id, line_quality, near_dedup, packing
 from mandiflow.llm.tables import documents
 from mandiflow.session import run_dir
 
@@ -57,3 +57,8 @@ def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose three-word shingles are at least 85 % the same."""
+    return near_dedup.find_groups(documents(spark, root), words=3, percent=85)
