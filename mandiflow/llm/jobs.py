@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mandiflow.llm import byte_bpe, exact_dedup, language_id, line_quality, near_dedup, packing
+from mandiflow.llm import byte_bpe, exact_dedup, language_id, line_quality, near_dedup, packing, repeated_spans
 from mandiflow.llm.tables import documents
 from mandiflow.session import run_dir
 
@@ -62,3 +62,9 @@ def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose three-word shingles are at least 85 % the same."""
     return near_dedup.find_groups(documents(spark, root), words=3, percent=85)
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur again."""
+    cut = repeated_spans.remove_repeats(documents(spark, root))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
