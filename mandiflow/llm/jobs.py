@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mandiflow.llm import byte_bpe, exact_dedup, language_id, line_quality, near_dedup, packing, repeated_spans
+from mandiflow.llm import byte_bpe, chat_format, exact_dedup, html_text, language_id, line_quality, near_dedup, packing, repeated_spans
 from mandiflow.llm.tables import documents
 from mandiflow.session import run_dir
 
@@ -67,4 +67,14 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur again."""
     cut = repeated_spans.remove_repeats(documents(spark, root))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def render_chats(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation that no longer one begins with, rendered for training."""
+    return chat_format.render(spark.read.parquet(f"{root}/conversations.parquet"))
+
+
+def extract_page_text(spark: SparkSession, root: str) -> DataFrame:
+    """The visible text of every stored web page, laid out as a reader sees it."""
+    return html_text.extract(spark.read.parquet(f"{root}/pages.parquet"))

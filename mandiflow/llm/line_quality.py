@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mandiflow.llm.tables import replace_text
+
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 20
@@ -72,13 +74,29 @@ def _covered_words(starts: Column) -> Column:
 
 
 def judge(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs``: its counts, ``base_failed``, ``lost`` (share of
-    characters in removed lines), ``kept`` and ``clean_text`` (the lines that stay)."""
+    """One row per row of ``docs``: ``doc_id``, its counts, ``base_failed``, ``lost``
+    (share of characters in removed lines), ``kept`` and ``clean_text`` (the lines
+    that stay)."""
+    return _judge(docs.select(F.col("doc_id").alias("row"), "text")).withColumnRenamed("row", "doc_id")
+
+
+def keep_clean(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass, without their failing lines."""
+    judged = _judge(docs.select(F.struct("*").alias("row"), "text"))
+    # As the output of a generator, the verdict is computed once and filtered afterwards;
+    # otherwise Spark moves the filter down and works out each step anew for every word.
+    once = judged.select(F.inline(F.array(F.struct("row", "clean_text", "kept")))).where("kept")
+    text = F.struct(F.col("clean_text").alias("text")).alias("_clean")
+    return replace_text(once.select("row.*", text), F.col("_clean.text")).select(docs.columns)
+
+
+def _judge(docs: DataFrame) -> DataFrame:
+    """The verdicts on ``text``, beside a column ``row`` that is passed through."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.split(F.col("body"), "\n")
-    split = docs.select("doc_id", text.alias("body")).select("doc_id", "body", words_of(F.col("body")).alias("words"))
+    split = docs.select("row", text.alias("body")).select("row", "body", words_of(F.col("body")).alias("words"))
     hashed = split.select(
-        "doc_id",
+        "row",
         "body",
         F.size("words").cast("long").alias("n_words"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
@@ -103,7 +121,7 @@ def judge(docs: DataFrame) -> DataFrame:
     started = ordered.withColumn("starts", F.array_sort(marked)).drop("ordered")
     kept_lines = F.filter(F.split("body", "\n"), lambda line: ~line_fails(line))
     counted = started.select(
-        "doc_id",
+        "row",
         "body",
         "n_words",
         F.length(F.translate("body", " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mandiflow.llm.rolling import SpanHashes, mix
-from mandiflow.llm.tables import written
+from mandiflow.llm.tables import replace_text, written
 
 LENGTH = 400
 _GRAM = 16
@@ -124,35 +124,48 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> tuple[DataFrame, Da
     return spans.unionByName(edges), texts
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs)
-    and ``kept_text`` (the remaining bytes)."""
-    spans, texts = repeated_spans(docs, length)
+def _cut(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """``texts`` without ``spans``, as bytes and as text without broken characters."""
     per_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, spans in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+            for doc_id, text, spans in zip(*(batch.column(i) for i in range(3))):
                 raw = text.as_py().encode()
                 change = np.zeros(len(raw) + 1, np.int64)
-                for span in spans or []:
+                for span in spans.as_py() or []:
                     change[span["begin"]] += 1
                     change[span["end"]] -= 1
                 gone = np.cumsum(change)[:-1] > 0
                 runs = int(np.count_nonzero(np.diff(np.r_[False, gone].astype(np.int8)) == 1))
-                rows.append((doc_id, len(raw), int(gone.sum()), runs, np.frombuffer(raw, np.uint8)[~gone].tobytes()))
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            columns = list(zip(*rows)) or [()] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_text"]
-            )
+                kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
+                rows.append((doc_id.as_py(), len(raw), int(gone.sum()), runs, kept, kept.decode(errors="ignore")))
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string())
+            columns = list(zip(*rows)) or [()] * 6
+            names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes", "kept_text"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
     searched = texts.dropDuplicates(["doc_id"]).join(per_doc, "doc_id", "left").select("doc_id", "text", "spans")
-    changed = searched.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_text binary")
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_bytes binary, kept_text string"
+    return searched.mapInArrow(cut, schema)
+
+
+def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs)
+    and ``kept_bytes`` (what remains)."""
+    spans, texts = repeated_spans(docs, length)
     text = F.coalesce("text", F.lit(""))
     none = F.lit(0).cast("long")
     others = docs.join(texts.select("doc_id"), "doc_id", "left_anti").select(
-        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"), text.cast("binary").alias("kept_text")
+        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"), text.cast("binary").alias("kept_bytes")
     )
-    return changed.unionByName(others)
+    return _cut(texts, spans).drop("kept_text").unionByName(others)
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The rows of ``docs`` with repeated strings cut out of their ``text``."""
+    spans, texts = repeated_spans(docs, length)
+    changed = written(_cut(texts, spans).where("n_removed > 0").select("doc_id", F.struct("kept_text").alias("_cut")), "cut_texts")
+    joined = docs.join(changed, "doc_id", "left")
+    return replace_text(joined, F.coalesce("_cut.kept_text", "text")).select(docs.columns)

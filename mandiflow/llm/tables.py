@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandiflow.session import run_dir
@@ -39,3 +39,9 @@ def look_up(rows: DataFrame, groups: DataFrame, key: str, size: str, how: str =
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
+
+
+def replace_text(docs: DataFrame, text: Column) -> DataFrame:
+    """``docs`` with another ``text``, and ``n_chars`` to match where there is one."""
+    changed = docs.withColumn("text", text)
+    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else changed
