@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Each merge looks at the whole word.  In longer ones (unbroken runs of letters
 # or marks, rare in text) that would be slow, and the library's heap does the merges.
 FOLD_BYTES = 100
-# Distinct words whose ids a task remembers; past this it starts afresh.
+# Distinct words whose ids a worker remembers from task to task; past this it starts afresh.
 CACHED_WORDS = 300_000
 
 
@@ -40,6 +40,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
+@lru_cache(maxsize=1)
+def _known_words(path: str, pattern: str) -> dict[str, bytes]:
+    """The words that this worker has encoded so far."""
+    return {}
+
+
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of one word: join the lowest-ranked adjacent pair until none has a rank."""
     if word in ranks:
@@ -68,7 +74,7 @@ def encode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) -> Da
         ranks = read_ranks(ranks_file)
         split = regex.compile(pattern).findall
         long_words = tiktoken.Encoding("long words", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        known: dict[str, bytes] = {}
+        known = _known_words(ranks_file, pattern)
         for batch in batches:
             coded = []
             for text in batch.column(1):

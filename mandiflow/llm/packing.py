@@ -22,6 +22,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -31,12 +32,13 @@ from mandiflow.llm.tables import written
 
 WINDOW = 4096
 END_ID = 1
-# Distinct words whose ids a task remembers; past this it starts afresh.
-CACHED_WORDS = 200_000
+# Distinct words whose ids a worker remembers from task to task; past this it starts afresh.
+CACHED_WORDS = 600_000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+@lru_cache(maxsize=1)
 def word_encoder(tokenizer_file: str):
     """A function from text to its ids as little-endian 32-bit integers.
 
@@ -51,7 +53,7 @@ def word_encoder(tokenizer_file: str):
 
     def encode(text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        unseen = list(set(words) - known.keys())
+        unseen = list(set(words).difference(known))
         if unseen:
             if len(known) + len(unseen) > CACHED_WORDS:
                 known.clear()
