@@ -129,8 +129,11 @@ def test_quality_counts(docs, texts):
 
 
 def test_quality_removes_page_furniture(spark):
-    prose = "This is a plain sentence of prose, and it goes on for a while. " * 3
-    text = f"Home | News | About | Contact\n{' '.join(prose.split()[:25])}.\nAll rights reserved."
+    prose = (
+        "Early in the morning the farmers drive to market, where buyers from four towns already wait;"
+        " by noon most onions are sold and everybody goes home before rain sets in."
+    )
+    text = f"Home | News | About | Contact\n{prose}\nAll rights reserved."
     menu = "Home | News | About | Contact\n" * 2 + "a b c d e f g h i j k l m n o p"
     kept = line_quality.keep_clean(spark.createDataFrame([(1, text, 5), (2, menu, 5), (3, None, 5)], "doc_id long, text string, n_chars long"))
     (row,) = kept.collect()
