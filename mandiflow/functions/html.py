@@ -19,8 +19,9 @@ HEAD_FOOT = r"(?is)<(thead|tfoot)\b[^>]*>.*?(?:</\1\s*>|$)"
 # A row or cell runs to its end tag, the next row or cell, or the end of the text.
 ROW = r"(?is)<tr\b[^>]*>(.*?)(?:</tr\s*>|(?=<tr\b)|$)"
 CELL = r"(?is)<td\b[^>]*>(.*?)(?:</td\s*>|(?=<td\b)|$)"
-# An <h3> heading saying the report holds no data.
-NO_DATA_HEADING = r"(?s)<[hH]3\b[^>]*>(?:(?!</[hH]3).)*No Data Available"
+# A heading, and what it says when the report holds no data.
+HEADING = r"(?is)<h3\b[^>]*>(.*?)(?:</h3\s*>|$)"
+NO_DATA = "No Data Available"
 # Character entities decoded in cell text, in the order they are replaced
 # (&amp; last so '&amp;lt;' decodes once, to '&lt;').
 ENTITIES = [("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")]
@@ -67,4 +68,7 @@ def row_cells(row: Column) -> Column:
 
 
 def no_data_heading(html: Column | str) -> Column:
-    return F.coalesce(_c(html).rlike(NO_DATA_HEADING), F.lit(False))
+    """Whether the text of some <h3>, markup inside it aside, says that there is no data."""
+    headings = F.regexp_extract_all(_c(html), F.lit(HEADING), 1)
+    said = F.exists(headings, lambda h: F.regexp_replace(h, r"<[^>]*>", "").contains(NO_DATA))
+    return F.coalesce(said, F.lit(False))

@@ -19,8 +19,15 @@ DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
 
 def parsed_body(body: Column | str = "body") -> Column:
+    """The single JSON value that ``body`` holds, else null.
+
+    The parser stops after the first value.  Inside brackets the whole body has
+    to be one list element, so text after the value rejects it.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.call_function("try_parse_json", b)
+    listed = F.call_function("try_parse_json", F.concat(F.lit("["), b, F.lit("]")))
+    first, second = (F.call_function("variant_get", listed, F.lit(f"$[{i}]"), F.lit("variant")) for i in (0, 1))
+    return F.when(second.isNull(), first)
 
 
 # JSON paths each provider's reading comes from: temperature, humidity, rainfall.
@@ -33,11 +40,17 @@ def reading_fields(provider: Column, v: Column) -> Column:
 
     For field i: ``t<i>`` its JSON type name (null when absent, 'VOID' for
     JSON null), ``d<i>`` its value as a double, ``s<i>`` its value as text;
-    plus ``obj``, whether the body is a JSON object.  Paths follow the
+    plus ``obj``, whether the body is a JSON object, and for the legacy provider
+    whether ``current`` is an object or absent.  Paths follow the
     provider.  Callers materialize this struct once per row and decode from
     it, so no field is parsed twice.
     """
-    fields = [F.coalesce(F.call_function("schema_of_variant", v).startswith("OBJECT"), F.lit(False)).alias("obj")]
+    def kind(x: Column) -> Column:
+        return F.call_function("schema_of_variant", x)
+
+    current = kind(F.call_function("variant_get", v, F.lit("$.current"), F.lit("variant")))
+    readable = (provider == F.lit("primary")) | current.isNull() | current.startswith("OBJECT")
+    fields = [F.coalesce(kind(v).startswith("OBJECT") & readable, F.lit(False)).alias("obj")]
     for i, (pp, lp) in enumerate(zip(PRIMARY_PATHS, LEGACY_PATHS)):
         # Literal paths (compiled once), chosen per row by provider.
         sub = F.when(

@@ -312,12 +312,11 @@ def ledger_append(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rebuild_ledger_from_batches(spark: SparkSession, root: str) -> DataFrame:
-    """The ledger repaired so every landed key is logged exactly once; replaces the ledger."""
+    """The ledger repaired so every landed key is logged exactly once."""
     path = f"{run_dir(spark, 'ledger')}/ledger"
     store.create_ledger_if_absent(spark, path, src.ingest_log(spark, root))
-    current = store.read_ledger(spark, path)
-    repaired = ledger.rebuild_ledger(src.quotes_raw(spark, root), current)
-    store.replace_table(repaired, path)
+    missing = ledger.unlogged_landings(src.quotes_raw(spark, root), store.read_ledger(spark, path))
+    store.repair_ledger(spark, path, missing)
     return spark.read.schema(schemas.LEDGER).parquet(path)
 
 
@@ -470,8 +469,8 @@ def stream_ingest_once(spark: SparkSession, root: str) -> DataFrame:
     """Landed quotes read as a stream, each (Date, District, Commodity) emitted once."""
     base = run_dir(spark, "stream_ingest")
     batches = _landed_quotes(spark, root, base)
-    _finish(stream_quotes.stream_ingest_once(spark, batches, f"{base}/out", f"{base}/checkpoint"))
-    return spark.read.schema(stream_quotes.ingest_once_stream_schema()).parquet(f"{base}/out")
+    _finish(stream_quotes.stream_ingest_once(spark, batches, f"{base}/out", f"{base}/checkpoint", max_files_per_trigger=500))
+    return stream_quotes.read_ingested(spark, f"{base}/out")
 
 
 def stream_feature_table(spark: SparkSession, root: str) -> DataFrame:

@@ -45,9 +45,21 @@ def ledger_reconciliation(df: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def unlogged_landings(df: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Landed keys that the ledger lacks, logged by the first batch that landed them."""
+    keys = [F.col(q).alias(k) for k, q in LEDGER_FROM_QUOTES.items()]
+    landed = df.groupBy(*keys).agg(F.min("batch_id").alias("logged_by"))
+    return landed.join(ledger.select(*schemas.LEDGER_COLUMNS), schemas.LEDGER_COLUMNS, "left_anti")
+
+
 def rebuild_ledger(df: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Union without repeats of the ledger and the landed keys; idempotent."""
-    return ledger.select(*schemas.LEDGER_COLUMNS).unionByName(landed_keys(df)).distinct()
+    """The ledger and the landed keys it lacks, without repeats; idempotent.
+
+    A ledger store keeps its run column: a run that is restarted after the repair
+    still recognizes the keys it landed itself.
+    """
+    missing = unlogged_landings(df, ledger).select(ledger.columns)
+    return ledger.unionByName(missing).dropDuplicates(schemas.LEDGER_COLUMNS)
 
 
 def batch_summary(df: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -153,6 +153,16 @@ def append_ledger(spark: SparkSession, path: str, keys: DataFrame, logged_by: st
     return new.select(*schemas.LEDGER_COLUMNS)
 
 
+def repair_ledger(spark: SparkSession, path: str, missing: DataFrame) -> None:
+    """Append ``missing`` ledger rows (with their run column).
+
+    The rows are staged first, so the append does not read the files it writes,
+    and nothing already logged is rewritten: a stop leaves the ledger whole.
+    """
+    shared_dir(spark)
+    missing.checkpoint(eager=True).write.mode("append").parquet(path)
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace a table with ``df``, even when ``df`` is computed from it.
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mandiflow import schemas
 from mandiflow.operators import encoding
 from mandiflow.operators.joins import BROADCAST_MAX_ROWS, row_count_at_most
+from mandiflow.operators.dedup import first_per_key
 from mandiflow.operators.enrich import enrich_with_lookups
 from mandiflow.operators.ledger import landed_keys
 from mandiflow.plans.feature_table import add_features
@@ -19,8 +20,7 @@ from mandiflow.sources import store
 
 KEY3 = ["Date", "District", "Commodity"]
 FIRST = ["landed_at", "APMC_Name", "batch_id"]
-# Lateness allowed on the market day before a quote may be dropped.
-DEFAULT_LATENESS = "60 days"
+_EPOCH = T.StructField("epoch", T.LongType())
 
 
 # Default trigger: process everything landed so far, then stop (a scheduled
@@ -41,27 +41,31 @@ def read_quote_stream(spark: SparkSession, batch_store: str, max_files_per_trigg
     return reader.parquet(batch_store).select(*schemas.RAW_COLUMNS)
 
 
-def market_day_time(df: DataFrame) -> DataFrame:
-    """Event time of a quote: its market day (the landing time when the day is unreadable)."""
-    day = F.try_to_timestamp(F.col("Date"), F.lit("yyyy-MM-dd"))
-    return df.withColumn("__event", F.coalesce(day, F.col("landed_at")))
+def ingest_once_stream_schema() -> T.StructType:
+    """Schema of the ingest-once output: the run stamp and the 11 active-layout columns."""
+    return T.StructType(schemas.QUOTES_RAW.fields[:12])
 
 
-def ingest_once_stream(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Each (Date, District, Commodity) once across all micro-batches and restarts.
+def read_ingested(spark: SparkSession, out_path: str) -> DataFrame:
+    """The rows that the ingest-once stream has emitted so far."""
+    schema = ingest_once_stream_schema()
+    return store.read_or_empty(spark, out_path, T.StructType([*schema.fields, _EPOCH])).select(schema.names)
 
-    The market day is the event time; the key's state is kept until the
-    watermark (greatest day seen minus ``lateness``) passes it, after which a
-    repeat of the key is behind the watermark and dropped, so state stays
-    bounded and no key is emitted twice.
-    """
-    df = market_day_time(stream).withWatermark("__event", lateness)
-    return df.dropDuplicates([*KEY3, "__event"]).select(*schemas.RAW_COLUMNS[:12])
 
+def emit_new_keys(batch: DataFrame, epoch: int, out_path: str) -> None:
+    """Write the quotes of a micro-batch whose (Date, District, Commodity) is new.
 
-def ingest_once_stream_schema() -> T.StructType:
-    """Schema of the ingest-once output: the run stamp and the 11 active-layout columns."""
-    return T.StructType(schemas.QUOTES_RAW.fields[:12])
+    Earlier output is read for the days of the batch only.  Each epoch has its own
+    partition, which a repeated epoch replaces, so a restart emits nothing twice.
+    Rows may arrive in any order and none is dropped for being late.
+    """
+    spark = batch.sparkSession
+    first = first_per_key(batch, KEY3, FIRST).select(*schemas.RAW_COLUMNS[:12])
+    days = batch.agg(F.min("Date"), F.max("Date")).first()
+    written = store.read_or_empty(spark, out_path, T.StructType([*ingest_once_stream_schema().fields, _EPOCH]))
+    earlier = written.where((F.col("epoch") < epoch) & F.col("Date").between(*map(F.lit, days)))
+    new = first.join(earlier.select(*KEY3), KEY3, "left_anti").withColumn("epoch", F.lit(epoch).cast("long"))
+    new.write.partitionBy("epoch").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(out_path)
 
 
 def stream_ingest_once(
@@ -69,18 +73,13 @@ def stream_ingest_once(
     batch_store: str,
     out_path: str,
     checkpoint: str,
-    lateness: str = DEFAULT_LATENESS,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Run the ingest-once stream over the files landed so far, appending to ``out_path``."""
     stream = read_quote_stream(spark, batch_store, max_files_per_trigger)
-    writer = (
-        ingest_once_stream(stream, lateness)
-        .writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+    writer = stream.writeStream.foreachBatch(lambda batch, epoch: emit_new_keys(batch, epoch, out_path)).option(
+        "checkpointLocation", checkpoint
     )
     return start(writer, trigger)
 

@@ -175,3 +175,31 @@ def test_quotes_from_payloads_picks_latest_page_and_reading(spark):
     assert (rice.page_status, rice.Modal_Price_Rs_Qtl, rice.weather_status) == ("no_data", None, "ok")
     satara = got[("2024-01-02", "Satara", "Onion")]
     assert (satara.page_status, satara.weather_status, satara.temperature) == ("no_page", "http_error", None)
+
+
+def test_weather_body_must_be_one_object(spark):
+    """Bodies with text behind the JSON value, or a ``current`` that is no object (made up)."""
+    from mandiflow.operators.weather import weather_with_status
+
+    reading = '{"main":{"temp":1,"humidity":2}}'
+    bodies = [
+        ("primary", reading, "ok"),
+        ("primary", reading + " <html>", "unparseable"),
+        ("primary", "{},{}", "unparseable"),
+        ("legacy", '{}{"current":', "unparseable"),
+        ("legacy", '{"current":null}', "unparseable"),
+        ("legacy", '{"current":"down"}', "unparseable"),
+        ("legacy", "{}", "ok"),
+    ]
+    rows = [(i, "2024-01-01", "D", p, 200, None, b) for i, (p, b, _) in enumerate(bodies)]
+    schema = "response_id long, Date string, District string, provider string, status int, fetched_at timestamp, body string"
+    found = {r["response_id"]: r["weather_status"] for r in weather_with_status(spark.createDataFrame(rows, schema)).collect()}
+    assert found == {i: status for i, (_, _, status) in enumerate(bodies)}
+
+
+def test_no_data_heading_with_markup(spark):
+    from mandiflow.functions.html import no_data_heading
+
+    pages = [("<h3>No <b>Data</b> Available</h3>", True), ("<h3>Prices</h3>No Data Available", False), (None, False)]
+    df = spark.createDataFrame(pages, "html string, expected boolean")
+    assert all(r.found == r.expected for r in df.select(no_data_heading("html").alias("found"), "expected").collect())

@@ -55,7 +55,7 @@ def test_stop_between_landing_and_logging_is_repaired(spark, small, tmp_root):
     repaired = ledger_ops.rebuild_ledger(landed, store.read_ledger(spark, led))
     store.replace_table(repaired, led)
     again = ledger_ops.rebuild_ledger(landed, store.read_ledger(spark, led))
-    assert _rows(again) == _rows(store.read_ledger(spark, led).select(*schemas.LEDGER_COLUMNS))
+    assert _rows(again) == _rows(store.read_ledger(spark, led))
     assert ledger_ops.new_ledger_rows(landed, store.read_ledger(spark, led)).count() == 0
 
 
@@ -118,7 +118,7 @@ def test_stream_ingest_once_survives_restart(spark, small, tmp_root):
     sq.stream_ingest_once(*args, max_files_per_trigger=50).awaitTermination()
     land_rest()
     sq.stream_ingest_once(*args, max_files_per_trigger=50).awaitTermination()
-    out = spark.read.schema(sq.ingest_once_stream_schema()).parquet(f"{base}/out")
+    out = sq.read_ingested(spark, f"{base}/out")
     keys = out.select("Date", "District", "Commodity")
     assert keys.count() == keys.distinct().count() == raw.select("Date", "District", "Commodity").distinct().count()
 
@@ -201,3 +201,24 @@ def test_validation_split_into_clean_and_quarantine(spark, small, tmp_root):
     assert clean.count() == validated.where("valid").count()
     assert held.where(F.size("reasons") == 0).count() == 0
     assert clean.count() + held.count() == src.quotes_raw(spark, small).count()
+
+
+def test_stream_emits_every_key_with_small_micro_batches(spark, small, tmp_root):
+    """Files landed out of run order by several tasks, read ten at a time."""
+    base = _fresh(tmp_root, "bounded")
+    raw = spark.read.parquet(f"{small}/quotes_raw.parquet")
+    stamps = sorted(r[0] for r in raw.select("batch_id").distinct().collect())[::25]
+    some = raw.where(F.col("batch_id").isin(stamps))
+    for part in (some.where("hash(batch_id) % 2 = 0"), some.where("hash(batch_id) % 2 != 0")):
+        store.land_raw_batches(part, f"{base}/batches")
+        sq.stream_ingest_once(spark, f"{base}/batches", f"{base}/out", f"{base}/ck", max_files_per_trigger=10).awaitTermination()
+    keys = sq.read_ingested(spark, f"{base}/out").select("Date", "District", "Commodity")
+    assert keys.count() == keys.distinct().count() == some.select("Date", "District", "Commodity").distinct().count()
+
+
+def test_repair_keeps_the_run_that_landed_a_key(spark, small):
+    raw = spark.read.parquet(f"{small}/quotes_raw.parquet").limit(50)
+    empty = spark.createDataFrame([], store.LEDGER_STORE)
+    repaired = ledger_ops.rebuild_ledger(raw, empty)
+    assert repaired.count() == ledger_ops.landed_keys(raw).count()
+    assert repaired.where("logged_by IS NULL").count() == 0
