@@ -53,16 +53,16 @@ def merge_into_history(spark: SparkSession, history_path: str, rows: DataFrame)
     Later batches replace earlier ones.  The history is partitioned by
     ``Date``; only the days the new rows touch are read, merged and
     rewritten (dynamic partition overwrite), so a merge costs the size of the
-    batch's days, not of the whole history.  Merging the same rows again
-    rewrites identical partitions: a no-op.  Several batches merged at once
-    give the same history as merging them one by one in ascending order.
+    batch's days, not of the whole history.  The list of days (one value per
+    calendar day) is fetched and filtered for as literals, which prunes the
+    other days' files.  Merging the same rows again rewrites identical
+    partitions: a no-op.  Several batches merged at once give the same history
+    as merging them one by one in ascending order.
     """
     shared_dir(spark)
-    rows = rows.select(*HISTORY_COLUMNS)
-    schema = rows.schema
-    old = store.read_or_empty(spark, history_path, schema)
-    touched = rows.select("Date").distinct()
-    old = old.join(touched, "Date", "left_semi")
+    rows = rows.select(*HISTORY_COLUMNS).checkpoint(eager=True)
+    days = [r[0] for r in rows.select("Date").distinct().collect()]
+    old = store.read_or_empty(spark, history_path, rows.schema).where(F.col("Date").isin(days))
     merged = _latest_per_key(old.unionByName(rows)).checkpoint(eager=True)
     (
         merged.hint("rebalance", "Date")

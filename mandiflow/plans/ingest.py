@@ -20,7 +20,7 @@ from mandiflow.operators import scope as scope_ops
 from mandiflow.operators import weather as weather_ops
 from mandiflow.operators.dedup import dedup_first_per_key
 from mandiflow.session import shared_dir
-from mandiflow.sources import store
+from mandiflow.sources import layouts, store
 
 
 def _ledger_for_run(spark: SparkSession, ledger_path: str, run_batch: str) -> DataFrame:
@@ -155,6 +155,7 @@ def ingest_from_payloads(
 ) -> DataFrame:
     """Legacy extractor run: rows from payloads, landed as one batch, every key logged.
 
+    ``batch_store`` holds batches of several layouts (``sources.layouts``).
     Failed scrapes are logged as done too, so they are not retried for that
     day; their ``page_status`` lets callers find them.
     """
@@ -162,13 +163,7 @@ def ingest_from_payloads(
     rows = quotes_from_payloads(pending, price_pages, responses).checkpoint(eager=True)
     if rows.isEmpty():
         return rows
-    (
-        rows.withColumn("batch_id", F.lit(new_batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(batch_store)
-    )
+    layouts.land_batches(rows.withColumn("batch_id", F.lit(new_batch_id)), batch_store, "scraped")
     store.append_ledger(spark, ledger_path, ledger_ops.landed_keys(rows), logged_by=new_batch_id)
     return rows
 

@@ -60,6 +60,25 @@ QUOTES_LEGACY = _struct(
     ("Rainfall_Mm", _D),
 )
 
+# Quotes read from stored pages and weather responses: quantities may carry
+# fractions, and both outcomes are kept.
+QUOTES_SCRAPED = _struct(
+    ("batch_id", _S),
+    ("Date", _S),
+    ("District", _S),
+    ("APMC_Name", _S),
+    ("Commodity", _S),
+    ("Arrival_Quantity_Qtl", _D),
+    ("Min_Price_Rs_Qtl", _D),
+    ("Max_Price_Rs_Qtl", _D),
+    ("Modal_Price_Rs_Qtl", _D),
+    ("temperature", _D),
+    ("humidity", _D),
+    ("rainfall", _D),
+    ("page_status", _S),
+    ("weather_status", _S),
+)
+
 LEDGER = _struct(("date_scraped", _S), ("district", _S), ("apmc", _S), ("commodity", _S))
 LEDGER_COLUMNS = LEDGER.fieldNames()
 

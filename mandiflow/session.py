@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -37,8 +36,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
     Written tables and streaming checkpoints go below it so that every executor
-    sees them.  Only when the session names no such folder (a local test
-    session) is a private folder made and registered as the checkpoint dir.
+    sees them.  A local session that names no such folder gets a private one,
+    registered as its checkpoint dir; on a cluster that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -46,14 +45,14 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="mandiflow-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return local
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the shared folder for one run of a job."""
-    path = f"{shared_dir(spark)}/mandiflow/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new path below the shared folder for one run of a job; writers create it."""
+    return f"{shared_dir(spark)}/mandiflow/{name}/{uuid.uuid4().hex}"

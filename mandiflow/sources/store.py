@@ -17,34 +17,21 @@ from mandiflow.operators.joins import bounded_broadcast
 from mandiflow.session import shared_dir
 
 
-def _file_system(spark: SparkSession, path: str):
-    """The Hadoop file system client for ``path`` (None where the JVM is not reachable)."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    except Exception:
-        return None
-
-
-def _has_data(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """Whether ``path`` holds data files (not only markers such as ``_SUCCESS``)."""
-    fs = _file_system(spark, path)
-    if fs is not None:
-        hpath, client = fs
-        if not client.exists(hpath):
-            return False
-        return any(not st.getPath().getName().startswith(("_", ".")) for st in client.listStatus(hpath))
-    try:
-        spark.read.format(fmt).load(path).columns
-        return True
-    except Exception:
+def _has_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds data files (not only markers such as ``_SUCCESS``).
+
+    Errors of the file system are raised: a store that cannot be read is not an empty one.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    client = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not client.exists(folder):
         return False
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in client.listStatus(folder))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a written table with its schema, or an empty typed frame when absent."""
-    if not _has_data(spark, path, fmt):
+    if not _has_data(spark, path):
         return spark.createDataFrame([], schema)
     return select_contract(spark.read.schema(schema).format(fmt).load(path), schema)
 
@@ -85,12 +72,11 @@ def read_batch_store(spark: SparkSession, store: str) -> DataFrame:
 def latest_batch(raw: DataFrame) -> DataFrame:
     """Rows of the greatest ``batch_id`` (stamps sort in time order).
 
-    The greatest stamp is one aggregated row joined back on ``batch_id``; on
-    a store partitioned by ``batch_id`` that join lets dynamic partition
-    pruning skip every other batch's files.
+    The greatest stamp is fetched first and filtered for as a literal, so a
+    store partitioned by ``batch_id`` reads that batch's files only.
     """
-    newest = raw.agg(F.max("batch_id").alias("batch_id")).where(F.col("batch_id").isNotNull())
-    return raw.join(F.broadcast(newest), "batch_id", "left_semi")
+    newest = raw.agg(F.max("batch_id")).first()[0]
+    return raw.where(F.col("batch_id") == F.lit(newest))
 
 
 def land_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -177,11 +163,17 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def feature_parquet_path(root: str, stamp: str) -> str:
-    return f"{root.rstrip('/')}/ml_ready_{stamp}.parquet"
+    return f"{root.rstrip('/')}/features_{stamp}.parquet"
 
 
 def analyst_csv_path(root: str, stamp: str) -> str:
-    return f"{root.rstrip('/')}/ml_ready_{stamp}.csv"
+    return f"{root.rstrip('/')}/features_{stamp}.csv"
+
+
+# Spreadsheets and most CSV readers expect a quote inside a field to be doubled.
+_CSV = {"header": True, "escape": '"'}
+# A field that no label equals: unquoted empty fields then read as null, quoted ones as empty text.
+_NO_LABEL = "\u0001"
 
 
 def write_feature_parquet(df: DataFrame, root: str, stamp: str, schema: T.StructType = schemas.FEATURE_TABLE) -> str:
@@ -207,7 +199,7 @@ def write_analyst_csv(
     (
         select_contract(df, schema)
         .write.mode("overwrite")
-        .option("header", True)
+        .options(**_CSV)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("maxRecordsPerFile", max_rows_per_file)
@@ -217,14 +209,14 @@ def write_analyst_csv(
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
+    return spark.read.schema(schema).options(**_CSV, enforceSchema=False, nullValue=_NO_LABEL).csv(path)
 
 
 def write_lookup_csv(df: DataFrame, path: str, if_absent: bool = False) -> None:
     """A lookup as header CSV in its own column order; replaced, or written only when missing."""
     (
         df.write.mode("ignore" if if_absent else "overwrite")
-        .option("header", True)
+        .options(**_CSV)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
