@@ -17,7 +17,7 @@ from mandiflow.operators import approx, dedup, encoding, enrich, ledger, legacy,
 from mandiflow.plans import feature_table as ft
 from mandiflow.plans import history, ingest, publish
 from mandiflow.session import run_dir
-from mandiflow.sources import store
+from mandiflow.sources import layouts, store
 from mandiflow.sources import tables as src
 from mandiflow.streaming import payloads as stream_payloads
 from mandiflow.streaming import quotes as stream_quotes
@@ -276,9 +276,12 @@ def analyst_csv_export(spark: SparkSession, root: str) -> DataFrame:
     return store.read_csv_table(spark, path, schemas.FEATURE_TABLE)
 
 
-def write_lookup_files(spark: SparkSession, root: str, if_absent: bool = False) -> DataFrame:
-    """Soil and crop lookups published as header CSV; rows read back per lookup."""
-    out = run_dir(spark, "lookups")
+def write_lookup_files(spark: SparkSession, root: str, if_absent: bool = False, out: str | None = None) -> DataFrame:
+    """Soil and crop lookups published as header CSV below ``out``; rows read back per lookup.
+
+    With ``if_absent`` a lookup that is already there is left as it is.
+    """
+    out = out or run_dir(spark, "lookups")
     frames = []
     for name, df, schema in [
         ("soil", src.soil_lookup(spark, root), schemas.SOIL),
@@ -559,6 +562,30 @@ def modal_price_change(spark: SparkSession, root: str) -> DataFrame:
     return prices.modal_price_change(src.quotes_raw(spark, root))
 
 
+def price_outlier_quarantine(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Every quote with its market's recent median price, outliers set apart from clean quotes.
+
+    One write splits the quotes into a clean and a quarantine table (the folders
+    ``outlier=false`` and ``outlier=true``); features are built from clean rows only.
+    """
+    base = run_dir(spark, "price_outliers")
+    checked = prices.price_outliers(src.quotes_raw(spark, root))
+    checked.write.partitionBy("outlier").parquet(f"{base}/quotes")
+    quotes = spark.read.schema(checked.schema).parquet(f"{base}/quotes")
+    clean = quotes.where(~F.col("outlier")).select(*schemas.RAW_COLUMNS)
+    features = ft.build_feature_table(clean, src.soil_lookup(spark, root), src.crop_metadata(spark, root))
+    store.write_feature_parquet(features, f"{base}/features", run_ts)
+    return quotes
+
+
+def mixed_layout_store(spark: SparkSession, root: str) -> DataFrame:
+    """Active and legacy batches landed as they are in one store, read back as one table."""
+    batches = run_dir(spark, "mixed_layouts")
+    layouts.land_batches(src.quotes_raw(spark, root), batches, "active")
+    layouts.land_batches(src.quotes_legacy(spark, root), batches, "legacy")
+    return layouts.read_batches(spark, batches)
+
+
 def weather_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of quotes per district and month whose day has an ok weather reading."""
     return weather.weather_coverage(

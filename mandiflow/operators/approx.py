@@ -5,13 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mandiflow.operators.joins import bounded_broadcast
-from mandiflow.session import shared_dir
-
-# Relative standard deviation of the distinct-key sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
-# Below this many estimated keys a batch is counted exactly (see approx_distinct_keys_per_batch).
-EXACT_BELOW = 5_000
+# The distinct-key sketch has 2 to this power registers.
+SKETCH_BITS = 14
 # Accuracy of the quantile sketch: rank error at most 1/accuracy of the count.
 QUANTILE_ACCURACY = 10_000
 # Share of all quotes from which a district counts as busy.
@@ -30,34 +25,15 @@ def profitability_summary(features: DataFrame) -> DataFrame:
 
 
 def approx_distinct_keys_per_batch(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Distinct keys per batch: a HyperLogLog++ estimate, made exact where it is small.
+    """Distinct keys per batch, estimated by one sketch per batch in one pass.
 
-    The sketch (1% relative standard deviation) keeps a few kilobytes per
-    batch and merges map-side, so large batches never shuffle their keys.
-    For a handful of keys, though, one register collision is already a
-    several-percent error, so batches estimated below ``EXACT_BELOW`` keys are
-    counted exactly over 64-bit key hashes; their shuffle is bounded by that
-    threshold per batch.
+    The sketch keeps a few kilobytes per batch and merges map-side, so large
+    batches never shuffle their keys.  It lists few keys one by one, so small
+    batches come out exact; large ones are within about 1 %.
     """
     keys = keys or ["Date", "District", "Commodity"]
-    hashed = df.select("batch_id", F.xxhash64(*keys).alias("__h"))
-    shared_dir(df.sparkSession)
-    # One row per batch, kept so the sketch pass runs once.
-    est = (
-        hashed.groupBy("batch_id")
-        .agg(F.approx_count_distinct("__h", DISTINCT_RSD).alias("__est"))
-        .checkpoint(eager=True)
-    )
-    small = est.where(F.col("__est") < EXACT_BELOW).select("batch_id")
-    exact = (
-        hashed.join(bounded_broadcast(small), "batch_id", "left_semi")
-        .distinct()
-        .groupBy("batch_id")
-        .agg(F.count(F.lit(1)).alias("__exact"))
-    )
-    return est.join(exact, "batch_id", "left").select(
-        "batch_id", F.coalesce(F.col("__exact"), F.col("__est")).cast("double").alias("approx_keys")
-    )
+    sketch = F.hll_sketch_agg(F.xxhash64(*keys), F.lit(SKETCH_BITS))
+    return df.groupBy("batch_id").agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_keys"))
 
 
 def approx_modal_price_quantiles(df: DataFrame) -> DataFrame:

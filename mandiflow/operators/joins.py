@@ -14,9 +14,9 @@ BROADCAST_MAX_ROWS = 1_000_000
 def row_count_at_most(df: DataFrame, max_rows: int) -> int | None:
     """Count ``df`` if it holds at most ``max_rows`` rows, else None.
 
-    The count stops early: it reads at most ``max_rows + 1`` rows.
+    Each partition is counted where it lies; only the counts are moved.
     """
-    n = df.limit(max_rows + 1).count()
+    n = df.count()
     return n if n <= max_rows else None
 
 

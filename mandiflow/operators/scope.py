@@ -52,13 +52,11 @@ def work_grid(dates: DataFrame, scope: DataFrame) -> DataFrame:
     """Every active scope pair on every run date: (Date, State, District, Commodity).
 
     The grid is by definition the product of the run dates and the active
-    targets; the date side (at most one row per calendar day) is size-checked
-    and broadcast, so the product is formed map-side without a shuffle.
+    targets.  The configured targets are size-checked and broadcast, so the
+    dates are worked out once and the product is formed without a shuffle.
     """
     targets = scope.where(F.col("active")).select("State", "District", "Commodity")
-    return targets.crossJoin(bounded_broadcast(dates.select("Date"))).select(
-        "Date", "State", "District", "Commodity"
-    )
+    return dates.select("Date").crossJoin(bounded_broadcast(targets))
 
 
 def ledger_keys3(ledger: DataFrame) -> DataFrame:
