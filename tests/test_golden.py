@@ -8,33 +8,27 @@ from mandiflow import schemas
 from mandiflow.operators import encoding
 from mandiflow.plans.feature_table import build_feature_table
 
-# Six-district soil and crop lookups in the shape the pipeline ships with.
+# Lookups made up for this test.
 SOIL_ROWS = [
-    ("Pune", "Black Cotton", 250, 40, 300, 7.2, "Balanced"),
-    ("Nashik", "Red Laterite", 180, 35, 280, 6.5, "Deficient"),
-    ("Nagpur", "Deep Black", 280, 45, 350, 7.5, "Surplus"),
-    ("Satara", "Medium Black", 220, 38, 310, 7.0, "Balanced"),
-    ("Aurangabad", "Clay Loam", 200, 42, 320, 7.8, "Surplus"),
-    ("Solapur", "Sandy Loam", 190, 30, 290, 7.1, "Deficient"),
+    ("Amberley", "Chalk", 120, 30, 170, 6.0, "Balanced"),
+    ("Birchford", "Peat", 90, 20, 80, 5.0, "Deficient"),
+    ("Claymoor", "Silt", 300, 50, 250, 8.0, "Surplus"),
 ]
 CROP_ROWS = [
-    ("Onion", "Rabi", "Medium", 45000, 15.0, "High"),
-    ("Wheat", "Rabi", "Medium", 30000, 3.5, "Medium"),
-    ("Rice", "Kharif", "High", 40000, 4.0, "High"),
-    ("Soybean", "Kharif", "Low", 25000, 2.5, "High"),
-    ("Cotton", "Kharif", "Low", 35000, 2.0, "High"),
-    ("Tomato", "Kharif", "High", 60000, 20.0, "Medium"),
+    ("Barley", "Spring", "Low", 20000, 4.0, "Medium"),
+    ("Flax", "Autumn", "High", 50000, 2.5, "High"),
+    ("Lentil", "Winter", "Medium", 16000, 1.0, "Low"),
 ]
 
 # (District, Commodity, temperature, humidity, rainfall, modal) and the expected
 # (NPK_Ratio, THI, rain x pH, price/cost, six codes).
 CASES = [
-    ("Pune", "Onion", 30.0, 60.0, 2.5, 2500, 0.735272, 79.84, 18.0, 8.333333, [0, 0, 0, 0, 0, 0]),
-    ("Nashik", "Wheat", 25.0, 40.0, None, 2100, 0.571410, 70.73, 0.0, 2.45, [2, 0, 0, 1, 3, 3]),
-    ("Pune", "Rice", 35.0, 80.0, 10.0, 3000, 0.735272, 90.93, 72.0, 3.0, [0, 1, 1, 0, 0, 2]),
-    ("Kolhapur", "Onion", 28.0, 50.0, 1.0, 2400, None, 75.69, None, 8.0, [3, 0, 0, 0, 1, 0]),
-    ("Nagpur", "Bajra", 28.0, 50.0, 0.0, 2200, 0.708843, 75.69, 0.0, 0.0, [1, 2, 2, 2, 2, 1]),
-    ("Pune", "Onion", None, 60.0, 2.5, None, 0.735272, None, 18.0, None, [0, 0, 0, 0, 0, 0]),
+    ("Amberley", "Barley", 20.0, 50.0, 3.0, 1500, 0.599970, 65.25, 18.0, 3.0, [0, 0, 0, 0, 0, 0]),
+    ("Birchford", "Flax", 25.0, 40.0, None, 2000, 0.899910, 70.73, 0.0, 1.0, [1, 1, 1, 1, 1, 1]),
+    ("Amberley", "Flax", 30.0, 100.0, 10.0, 4000, 0.599970, 86.0, 60.0, 2.0, [0, 1, 1, 1, 0, 1]),
+    ("Dunmere", "Barley", 20.0, 50.0, 1.0, 1000, None, 65.25, None, 2.0, [3, 0, 0, 0, 3, 0]),
+    ("Claymoor", "Quinoa", 20.0, 50.0, 0.0, 2200, 0.999967, 65.25, 0.0, 0.0, [2, 2, 2, 2, 2, 2]),
+    ("Amberley", "Barley", None, 50.0, 3.0, None, 0.599970, None, 18.0, None, [0, 0, 0, 0, 0, 0]),
 ]
 
 

@@ -7,7 +7,7 @@ import pytest
 from mandiflow import jobs
 from mandiflow.operators import dedup, ledger, legacy, prices, quality, scope, weather
 from mandiflow.plans import feature_table, ingest, publish
-from mandiflow.sources import store
+from mandiflow.sources import layouts, store
 from mandiflow.streaming import quotes as stream_quotes
 from tests.helpers import assert_same_rows
 
@@ -59,6 +59,8 @@ CASES = [
     ("category_index_drift", feature_table.CATEGORY_DRIFT_SQL),
     ("feature_table_all_layouts", feature_table.ALL_LAYOUTS_FEATURES_SQL),
     ("modal_price_change", prices.MODAL_PRICE_CHANGE_SQL),
+    ("price_outlier_quarantine", prices.PRICE_OUTLIERS_SQL),
+    ("mixed_layout_store", layouts.ALL_LAYOUTS_SQL),
     ("weather_coverage", weather.WEATHER_COVERAGE_SQL),
 ]
 
