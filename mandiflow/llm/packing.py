@@ -6,7 +6,8 @@ and gives each piece the nearest gap that holds it.  Pieces that want the same
 gap queue up: read in size order, a piece opens a bracket and a gap closes one,
 so a piece's rank in the queue is its bracket depth and its gap is the next one
 at that depth.  The gaps then shrink and the next round starts; when no gap fits
-any piece, the largest pieces start new sequences.
+any piece, the largest pieces start new sequences.  A gap that would hold several
+of the largest open pieces takes part as several slots.
 
 Sizes are whole numbers up to ``window``, which bounds what a round gathers: the
 driver sees one count per size and partition, and a depth holds at most one
@@ -102,6 +103,35 @@ def _sorted_by_size(items: DataFrame) -> DataFrame:
     return written(placed, "packing_round")
 
 
+def _largest_left(runs: list[tuple]) -> int:
+    """Size of the largest piece that finds no gap in this round, 0 if all do."""
+    waiting: list[list[int]] = []
+    for size, is_gap, _, n, _ in runs:
+        if not is_gap:
+            waiting.append([size, n])
+        while is_gap and n and waiting:
+            met = min(n, waiting[-1][1])
+            n -= met
+            waiting[-1][1] -= met
+            if not waiting[-1][1]:
+                waiting.pop()
+    return waiting[-1][0] if waiting else 0
+
+
+def _slots(gaps: DataFrame, largest: int) -> DataFrame:
+    """The free space of each sequence, cut into as many slots as hold any piece up to ``largest``.
+
+    Without slots, a gap would take one piece a round, and many short pieces
+    would need as many rounds.
+    """
+    free = gaps.groupBy("sequence_id").agg(F.sum("size").cast("int").alias("free")).where("free > 0")
+    cut = free.withColumn("slots", F.greatest(F.floor(F.col("free") / largest), F.lit(1)).cast("int"))
+    rest = F.when(F.col("slot") == 1, F.col("free") % F.col("slots")).otherwise(0)
+    return cut.withColumn("slot", F.explode(F.sequence(F.lit(1), "slots"))).select(
+        (F.floor(F.col("free") / F.col("slots")) + rest).cast("int").alias("size"), F.lit(True).alias("is_gap"), "sequence_id"
+    )
+
+
 def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     """Give every piece a ``sequence_id`` and an ``offset`` in it.
 
@@ -109,10 +139,7 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     other columns are kept.
     """
     spark = pieces.sparkSession
-    done = []
-    started = 0
     extra = [c for c in pieces.columns if c not in ("length", "sequence_id", "offset", "size", "is_gap", "place")]
-    out = [*extra, "length", "sequence_id", "offset"]
     items = pieces.select(
         *extra,
         F.col("length").cast("int").alias("size"),
@@ -120,7 +147,8 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
         F.lit(None).cast("long").alias("sequence_id"),
     )
     columns = items.columns
-    empty = [F.lit(None).cast(items.schema[c].dataType).alias(c) for c in extra]
+    placed = [items.where(F.lit(False))]
+    started = 0
     while True:
         items = _sorted_by_size(items)
         part = F.shiftright("place", 33).alias("part")
@@ -147,41 +175,38 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
         largest_gap = max((size for size, is_gap, *_ in runs if is_gap), default=0)
         if smallest > largest_gap:
             # No gap holds any piece that is left: the largest pieces start new sequences.
-            total = sum(size * n for size, is_gap, _, n, _ in runs if not is_gap)
-            new = -(-total // window)
+            new = -(-sum(size * n for size, is_gap, _, n, _ in runs if not is_gap) // window)
             rank = F.col("before") + F.col("nth") - (pieces_left - new)
             open_pieces = ranked.where(~F.col("is_gap")).withColumn("rank", rank)
             opened = open_pieces.where("rank >= 0").withColumn("sequence_id", F.col("rank") + started)
-            done.append(opened.select(*extra, F.col("size").cast("long").alias("length"), "sequence_id", F.lit(0).cast("long").alias("offset")))
-            gaps = opened.select(*empty, (window - F.col("size")).alias("size"), F.lit(True).alias("is_gap"), "sequence_id")
-            items = open_pieces.where("rank < 0").select(columns).unionByName(gaps.where("size > 0"))
+            placed.append(opened.select(columns))
             started += new
-            continue
-        queue = Window.partitionBy("queue").orderBy("place")
-        met = (
-            ranked.withColumn("queue", F.when(F.col("is_gap"), F.col("depth") - F.col("nth")).otherwise(F.col("depth") + F.col("nth") + 1))
-            .withColumn("after", F.lead(F.struct("is_gap", "size", "sequence_id")).over(queue))
-            .withColumn("ahead", F.lag(F.struct("is_gap", "size")).over(queue))
-        )
-        fits = ~F.col("is_gap") & F.coalesce(F.col("after.is_gap"), F.lit(False))
-        filled = F.col("is_gap") & ~F.coalesce(F.col("ahead.is_gap"), F.lit(True))
-        done.append(
-            met.where(fits).select(
-                *extra,
-                F.col("size").cast("long").alias("length"),
-                F.col("after.sequence_id").alias("sequence_id"),
-                (window - F.col("after.size")).cast("long").alias("offset"),
+            left = open_pieces.where("rank < 0")
+            gaps = opened.withColumn("size", window - F.col("size"))
+            largest = max((size for size, is_gap, *_, first in table if not is_gap and first < pieces_left - new), default=0)
+        else:
+            queue = Window.partitionBy("queue").orderBy("place")
+            depths = F.when(F.col("is_gap"), F.col("depth") - F.col("nth")).otherwise(F.col("depth") + F.col("nth") + 1)
+            met = written(
+                ranked.withColumn("queue", depths)
+                .withColumn("after", F.lead(F.struct("is_gap", "sequence_id")).over(queue))
+                .withColumn("ahead", F.lag(F.struct("is_gap", "size")).over(queue))
+                .select(*columns, "after", "ahead"),
+                "packing_matches",
             )
-        )
-        items = (
-            met.where(~fits)
-            .withColumn("size", F.when(filled, F.col("size") - F.col("ahead.size")).otherwise(F.col("size")))
-            .where("size > 0")
-            .select(columns)
-        )
-    if not done:
-        return pieces.select(*extra, "length", F.lit(None).cast("long").alias("sequence_id"), F.lit(None).cast("long").alias("offset"))
-    packed = done[0]
-    for more in done[1:]:
+            fits = ~F.col("is_gap") & F.coalesce(F.col("after.is_gap"), F.lit(False))
+            filled = F.col("is_gap") & ~F.coalesce(F.col("ahead.is_gap"), F.lit(True))
+            placed.append(met.where(fits).withColumn("sequence_id", F.col("after.sequence_id")).select(columns))
+            left = met.where(~F.col("is_gap") & ~fits)
+            gaps = met.where("is_gap").withColumn("size", F.col("size") - F.when(filled, F.col("ahead.size")).otherwise(0))
+            largest = _largest_left(runs)
+        if not largest:
+            break
+        items = left.select(columns).unionByName(_slots(gaps, largest), allowMissingColumns=True).select(columns)
+    packed = placed[0]
+    for more in placed[1:]:
         packed = packed.unionByName(more)
-    return packed.select(out)
+    # A sequence holds at most ``window`` pieces.
+    ahead = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "doc_id", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("size").over(ahead), F.lit(0)).cast("long").alias("offset")
+    return packed.select(*extra, F.col("size").cast("long").alias("length"), "sequence_id", offset)

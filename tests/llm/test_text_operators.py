@@ -249,3 +249,15 @@ def test_empty_tables(spark, docs, tmp_root):
 def test_digest_is_sha256(docs):
     row = exact_dedup.digests(docs.where("doc_id = 3")).first()
     assert bytes(row.digest) == hashlib.sha256(b"one").digest()
+
+
+def test_many_short_pieces_fill_a_gap_together(spark):
+    # Made-up lengths: one long piece, and short ones that exactly fill what it leaves.
+    rows = [(0, 0, 96)] + [(i, 0, 1) for i in range(1, 3001)] + [(i, 0, 10) for i in range(3001, 3101)]
+    placed = packing.pack(spark.createDataFrame(rows, "doc_id long, piece int, length long")).collect()
+    assert len(placed) == len(rows) and len({r["sequence_id"] for r in placed}) == 1
+    ends = 0
+    for row in sorted(placed, key=lambda r: r["offset"]):
+        assert row["offset"] == ends
+        ends += row["length"]
+    assert ends == 4096
