@@ -139,6 +139,8 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     other columns are kept.
     """
     spark = pieces.sparkSession
+    # A sort by range reads its input twice; written, the texts are tokenized once.
+    pieces = written(pieces, "pieces")
     extra = [c for c in pieces.columns if c not in ("length", "sequence_id", "offset", "size", "is_gap", "place")]
     items = pieces.select(
         *extra,
