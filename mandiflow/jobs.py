@@ -457,13 +457,6 @@ def approx_busy_districts(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------- streams
 
 
-def _landed_quotes(spark: SparkSession, root: str, base: str) -> str:
-    """Land the raw quotes into a batch store under ``base`` for the streams to follow."""
-    path = f"{base}/batches"
-    store.land_raw_batches(src.quotes_raw(spark, root), path)
-    return path
-
-
 def _finish(query) -> None:
     query.awaitTermination()
 
@@ -471,7 +464,8 @@ def _finish(query) -> None:
 def stream_ingest_once(spark: SparkSession, root: str) -> DataFrame:
     """Landed quotes read as a stream, each (Date, District, Commodity) emitted once."""
     base = run_dir(spark, "stream_ingest")
-    batches = _landed_quotes(spark, root, base)
+    batches = f"{base}/batches"
+    store.land_raw_batches(src.quotes_raw(spark, root), batches)
     _finish(stream_quotes.stream_ingest_once(spark, batches, f"{base}/out", f"{base}/checkpoint", max_files_per_trigger=500))
     return stream_quotes.read_ingested(spark, f"{base}/out")
 
@@ -479,7 +473,7 @@ def stream_ingest_once(spark: SparkSession, root: str) -> DataFrame:
 def stream_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Feature rows built from the landed-quote stream with a fixed saved dictionary."""
     base = run_dir(spark, "stream_features")
-    batches = _landed_quotes(spark, root, base)
+    batches = src.stream_path(root, "quotes_raw")
     soil, crop = src.soil_lookup(spark, root), src.crop_metadata(spark, root)
     history.save_index(history.fit_saved_index(_enriched(spark, root)), f"{base}/index")
     index = history.load_index(spark, f"{base}/index")
@@ -494,7 +488,7 @@ def stream_feature_table(spark: SparkSession, root: str) -> DataFrame:
 def stream_ledger_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The ledger kept current from the landed-quote stream, each key once."""
     base = run_dir(spark, "stream_ledger")
-    batches = _landed_quotes(spark, root, base)
+    batches = src.stream_path(root, "quotes_raw")
     ledger_path = f"{base}/ledger"
     store.create_ledger_if_absent(spark, ledger_path, src.ingest_log(spark, root))
     _finish(stream_quotes.stream_ledger_upsert(spark, batches, ledger_path, f"{base}/checkpoint"))
@@ -504,7 +498,7 @@ def stream_ledger_upsert(spark: SparkSession, root: str) -> DataFrame:
 def stream_batch_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per-batch row and distinct-key counts maintained from the landed-quote stream."""
     base = run_dir(spark, "stream_summary")
-    batches = _landed_quotes(spark, root, base)
+    batches = src.stream_path(root, "quotes_raw")
     _finish(
         stream_quotes.stream_batch_summary(
             spark, batches, f"{base}/partials", f"{base}/summary", f"{base}/checkpoint"
@@ -516,7 +510,7 @@ def stream_batch_summary(spark: SparkSession, root: str) -> DataFrame:
 def stream_late_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated quote stream with late rows diverted; emitted and quarantined rows, labelled."""
     base = run_dir(spark, "stream_quarantine")
-    batches = _landed_quotes(spark, root, base)
+    batches = src.stream_path(root, "quotes_raw")
     _finish(
         stream_quotes.stream_late_row_quarantine(
             spark, batches, f"{base}/out", f"{base}/quarantine", f"{base}/checkpoint"
@@ -528,16 +522,10 @@ def stream_late_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return emitted.unionByName(late)
 
 
-def _landed_table(spark: SparkSession, df: DataFrame, base: str) -> str:
-    path = f"{base}/landing"
-    store.land_table(df, path)
-    return path
-
-
 def stream_weather_decode(spark: SparkSession, root: str) -> DataFrame:
     """Stored weather responses decoded and labelled as a stream."""
     base = run_dir(spark, "stream_weather")
-    landing = _landed_table(spark, src.weather_responses(spark, root), base)
+    landing = src.stream_path(root, "weather_responses")
     _finish(stream_payloads.stream_weather_decode(spark, landing, f"{base}/out", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/out").select(
         "response_id", "Date", "District", "provider", "weather_status", "temperature", "humidity", "rainfall"
@@ -547,7 +535,7 @@ def stream_weather_decode(spark: SparkSession, root: str) -> DataFrame:
 def stream_page_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Stored price pages classified and their quote texts extracted as a stream."""
     base = run_dir(spark, "stream_pages")
-    landing = _landed_table(spark, src.price_pages(spark, root), base)
+    landing = src.stream_path(root, "price_pages")
     _finish(stream_payloads.stream_page_quotes(spark, landing, f"{base}/out", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/out").select(
         "page_id", "Date", "District", "Commodity", "page_status", "modal_text", "arrival_text"

@@ -52,7 +52,8 @@ def ingest_new_quotes(
     and with ``require_rows`` the run fails with ``EmptyRunError``.
     """
     shared_dir(spark)
-    rows = select_new_quotes(raw, scope, _ledger_for_run(spark, ledger_path, new_batch_id))
+    logged = store.in_range_of(_ledger_for_run(spark, ledger_path, new_batch_id), "date_scraped", raw.select("Date"))
+    rows = select_new_quotes(raw, scope, logged)
     rows = rows.checkpoint(eager=True)
     if rows.isEmpty():
         if require_rows:

@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from mandiflow import schemas
 from mandiflow.operators.contract import select_contract
-from mandiflow.operators.joins import bounded_broadcast
 from mandiflow.session import shared_dir
 
 
@@ -36,6 +35,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return select_contract(spark.read.schema(schema).format(fmt).load(path), schema)
 
 
+def in_range_of(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``column`` lies between the least and greatest of ``values`` (one column).
+
+    The two bounds are fetched first and filtered for as literals, so the scan
+    of ``df`` skips partitions, files and row groups that cannot match.
+    """
+    low, high = values.agg(F.min(values.columns[0]), F.max(values.columns[0])).first()
+    return df.where(F.col(column).between(F.lit(low), F.lit(high)))
+
+
 # ----------------------------------------------------------- raw batch store
 
 
@@ -79,20 +88,8 @@ def latest_batch(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("batch_id") == F.lit(newest))
 
 
-def land_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append stored rows (responses, pages) to a landing folder a stream can follow."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 # ------------------------------------------------------------------ ledger
 
-# Most distinct days an append is expected to touch before its day list is
-# joined with a shuffle instead of a broadcast.
-DAY_LIST_MAX_ROWS = 100_000
-
 # The ledger store also records which run logged each key, so a retried run
 # can ignore its own earlier writes.
 LEDGER_STORE = T.StructType([*schemas.LEDGER.fields, T.StructField("logged_by", T.StringType(), True)])
@@ -104,11 +101,15 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 
 def create_ledger_if_absent(spark: SparkSession, path: str, initial: DataFrame | None = None) -> bool:
-    """Create the ledger store (from ``initial`` rows, if given) unless it exists."""
+    """Create the ledger store (from ``initial`` rows, if given) unless it exists.
+
+    Rows are stored in day order, so a reader of a few days skips the other files.
+    """
     if _has_data(spark, path):
         return False
     rows = initial if initial is not None else spark.createDataFrame([], schemas.LEDGER)
-    rows.select(*schemas.LEDGER_COLUMNS).distinct().withColumn("logged_by", F.lit(None).cast("string")).write.mode(
+    ordered = rows.select(*schemas.LEDGER_COLUMNS).repartitionByRange(*schemas.LEDGER_COLUMNS).distinct()
+    ordered.sortWithinPartitions("date_scraped").withColumn("logged_by", F.lit(None).cast("string")).write.mode(
         "ignore"
     ).parquet(path)
     return True
@@ -124,16 +125,9 @@ def append_ledger(spark: SparkSession, path: str, keys: DataFrame, logged_by: st
     shared_dir(spark)
     create_ledger_if_absent(spark, path)
     keys = keys.select(*schemas.LEDGER_COLUMNS).distinct().checkpoint(eager=True)
-    # Only ledger rows of the days being appended can match: a run touches a
-    # few dozen days, so the (size-checked, broadcast) day list cuts the
-    # ledger side of the anti-join before it is shuffled.
-    days = keys.select("date_scraped").distinct()
-    current = (
-        read_ledger(spark, path)
-        .select(*schemas.LEDGER_COLUMNS)
-        .join(bounded_broadcast(days, DAY_LIST_MAX_ROWS), "date_scraped", "left_semi")
-    )
-    new = keys.join(current, schemas.LEDGER_COLUMNS, "left_anti")
+    # Only ledger rows of the days being appended can match.
+    current = in_range_of(read_ledger(spark, path), "date_scraped", keys.select("date_scraped"))
+    new = keys.join(current.select(*schemas.LEDGER_COLUMNS), schemas.LEDGER_COLUMNS, "left_anti")
     new = new.withColumn("logged_by", F.lit(logged_by).cast("string")).checkpoint(eager=True)
     new.write.mode("append").parquet(path)
     return new.select(*schemas.LEDGER_COLUMNS)

@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mandiflow import schemas
 from mandiflow.operators import encoding
-from mandiflow.operators.joins import BROADCAST_MAX_ROWS, row_count_at_most
 from mandiflow.operators.dedup import first_per_key
 from mandiflow.operators.enrich import enrich_with_lookups
 from mandiflow.operators.ledger import landed_keys
 from mandiflow.plans.feature_table import add_features
+from mandiflow.session import shared_dir
 from mandiflow.sources import store
 
 KEY3 = ["Date", "District", "Commodity"]
@@ -61,9 +61,8 @@ def emit_new_keys(batch: DataFrame, epoch: int, out_path: str) -> None:
     """
     spark = batch.sparkSession
     first = first_per_key(batch, KEY3, FIRST).select(*schemas.RAW_COLUMNS[:12])
-    days = batch.agg(F.min("Date"), F.max("Date")).first()
     written = store.read_or_empty(spark, out_path, T.StructType([*ingest_once_stream_schema().fields, _EPOCH]))
-    earlier = written.where((F.col("epoch") < epoch) & F.col("Date").between(*map(F.lit, days)))
+    earlier = store.in_range_of(written.where(F.col("epoch") < epoch), "Date", batch.select("Date"))
     new = first.join(earlier.select(*KEY3), KEY3, "left_anti").withColumn("epoch", F.lit(epoch).cast("long"))
     new.write.partitionBy("epoch").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(out_path)
 
@@ -84,17 +83,6 @@ def stream_ingest_once(
     return start(writer, trigger)
 
 
-def load_index_once(spark: SparkSession, index: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Bring a saved dictionary into the plan as local rows, so micro-batches never re-read it.
-
-    Refuses dictionaries above ``max_rows`` rows.
-    """
-    if row_count_at_most(index, max_rows) is None:
-        raise ValueError(f"category dictionary holds more than {max_rows} rows")
-    rows = index.select("column", "label", "code", "n_rows", "n_labels").collect()
-    return spark.createDataFrame(rows, schemas.CATEGORY_INDEX)
-
-
 def feature_stream(stream: DataFrame, soil: DataFrame, crop: DataFrame, index: DataFrame) -> DataFrame:
     """Feature rows of streamed quotes: static lookup joins, formulas, fixed dictionary codes."""
     coded = encoding.apply_category_index(add_features(enrich_with_lookups(stream, soil, crop)), index)
@@ -114,7 +102,9 @@ def stream_feature_table(
 ) -> StreamingQuery:
     """Append feature rows to ``out_path`` as batches land; codes come from a saved dictionary."""
     stream = read_quote_stream(spark, batch_store, max_files_per_trigger)
-    fixed = load_index_once(spark, index)
+    # A copy of its own: a dictionary saved anew does not change the codes of a running stream.
+    shared_dir(spark)
+    fixed = index.checkpoint(eager=True)
     writer = (
         feature_stream(stream, soil, crop, fixed)
         .writeStream.format("parquet")
@@ -180,8 +170,8 @@ def stream_batch_summary(
             .partitionBy("batch_id", "epoch")
             .parquet(partials_path)
         )
-        touched = counts.select("batch_id").distinct()
-        partials = s.read.parquet(partials_path).join(touched, "batch_id", "left_semi")
+        touched = batch.select("batch_id").distinct()
+        partials = store.in_range_of(s.read.parquet(partials_path), "batch_id", touched).join(touched, "batch_id", "left_semi")
         summary = (
             partials.groupBy("batch_id", *KEY3)
             .agg(F.sum("n").alias("n"))
@@ -220,7 +210,7 @@ def stream_late_row_quarantine(
     one-row-per-epoch progress table (``<out_path>_watermark``), so the
     watermark is read from a tiny table and survives restarts.  Rows dated
     before the watermark go to ``quarantine_path``; the rest are deduplicated
-    against the output's keys inside the lateness window and appended.
+    against the output's keys of the same days and appended.
     Writes are partitioned by epoch and rewritten when an epoch is replayed.
     """
     stream = read_quote_stream(spark, batch_store, max_files_per_trigger)
@@ -245,10 +235,9 @@ def stream_late_row_quarantine(
         marked = batch.withColumn("__late", late_flag).checkpoint(eager=True)
         late = marked.where("__late").drop("__late").withColumn("epoch", F.lit(epoch_id))
         fresh = marked.where(~F.col("__late")).drop("__late")
-        # Only emitted keys inside the lateness window can collide with fresh rows.
-        recent = store.read_or_empty(s, out_path, out_schema).where(before).select(*KEY3)
-        if wm is not None:
-            recent = recent.where(day >= F.lit(wm))
+        # Only emitted keys of the same days can collide with fresh rows.
+        emitted = store.read_or_empty(s, out_path, out_schema).where(before)
+        recent = store.in_range_of(emitted, "Date", fresh.select("Date")).select(*KEY3)
         first = (
             fresh.join(recent, KEY3, "left_anti")
             .groupBy(*KEY3)
