@@ -16,7 +16,8 @@ lowest is sampled.  That keeps one suffix in about ``length / 4`` bytes.
 Names are 128-bit hashes, so equal names mean equal bytes.  Every string is
 judged on the input, overlaps and repeats within a document included; matches
 never cross documents.  A null text is empty.  Only ``doc_id`` and ``text`` are
-read, and repeated rows of a ``doc_id`` count as one document.
+read.  A repeated row of a ``doc_id`` is the same document again: it makes none of
+its strings a repeat and is cut like the first.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mandiflow.llm.rolling import SpanHashes, mix
@@ -84,21 +85,27 @@ def sampled(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sample, "doc_id long, low long, high long, core long, context long")
 
 
+def _elsewhere(start: str) -> Column:
+    """Whether the rows of a group lie at two places or more."""
+    place = F.xxhash64("doc_id", start)
+    return (F.min(place) != F.max(place)).alias("again")
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> tuple[DataFrame, DataFrame]:
     """The byte ranges ``doc_id, begin, end`` covered by repeated strings (they may
     overlap), and ``doc_id, text`` of all documents that may have one."""
     samples = written(sampled(docs, length), "suffix_samples")
-    cores = samples.groupBy("core").agg(F.count("*").alias("n"), (F.min("context") != F.max("context")).alias("varied"))
-    met = written(samples.join(written(cores.where("n > 1").drop("n"), "suffix_cores"), "core"), "suffix_matches")
+    cores = samples.groupBy("core").agg(_elsewhere("low"), (F.min("context") != F.max("context")).alias("varied"))
+    met = written(samples.join(written(cores.where("again").drop("again"), "suffix_cores"), "core"), "suffix_matches")
     texts = written(docs.select("doc_id", "text").join(met.select("doc_id").distinct(), "doc_id"), "suffix_texts")
 
     place = F.struct("doc_id", "low", "high")
-    contexts = written(met.groupBy("core", "context").agg(F.count("*").alias("n"), F.min(place).alias("one"), F.first("varied").alias("varied")), "suffix_contexts")
-    whole = met.join(contexts.where("n > 1").select("core", "context"), ["core", "context"])
+    contexts = written(met.groupBy("core", "context").agg(_elsewhere("low"), F.min(place).alias("one"), F.first("varied").alias("varied")), "suffix_contexts")
+    whole = met.join(contexts.where("again").select("core", "context"), ["core", "context"])
     spans = whole.select("doc_id", F.col("low").alias("begin"), (F.col("high") + length).alias("end"))
 
     ranges = contexts.where("varied").groupBy(F.col("one.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("one.low", "one.high", (F.col("n") == 1).alias("open"))).alias("ranges")
+        F.collect_list(F.struct("one.low", "one.high", (~F.col("again")).alias("open"))).alias("ranges")
     )
 
     def name_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +126,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> tuple[DataFrame, Da
         texts.join(ranges, "doc_id").select("doc_id", "text", "ranges").mapInArrow(name_strings, "doc_id long, begin long, open boolean, a long, b long"),
         "suffix_strings",
     )
-    twice = written(strings.groupBy("a", "b").agg(F.count("*").alias("n"), F.max("open").alias("open")).where("n > 1 AND open").select("a", "b"), "suffix_repeats")
+    twice = written(strings.groupBy("a", "b").agg(_elsewhere("begin"), F.max("open").alias("open")).where("again AND open").select("a", "b"), "suffix_repeats")
     edges = strings.where("open").join(twice, ["a", "b"]).select("doc_id", "begin", (F.col("begin") + length).alias("end"))
     return spans.unionByName(edges), texts
 
@@ -146,13 +153,13 @@ def _cut(texts: DataFrame, spans: DataFrame) -> DataFrame:
             names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes", "kept_text"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
-    searched = texts.dropDuplicates(["doc_id"]).join(per_doc, "doc_id", "left").select("doc_id", "text", "spans")
+    searched = texts.join(per_doc, "doc_id", "left").select("doc_id", "text", "spans")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_bytes binary, kept_text string"
     return searched.mapInArrow(cut, schema)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs)
+    """Per row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs)
     and ``kept_bytes`` (what remains)."""
     spans, texts = repeated_spans(docs, length)
     text = F.coalesce("text", F.lit(""))
@@ -166,6 +173,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The rows of ``docs`` with repeated strings cut out of their ``text``."""
     spans, texts = repeated_spans(docs, length)
-    changed = written(_cut(texts, spans).where("n_removed > 0").select("doc_id", F.struct("kept_text").alias("_cut")), "cut_texts")
+    cut = _cut(texts.dropDuplicates(["doc_id"]), spans).where("n_removed > 0")
+    changed = written(cut.select("doc_id", F.struct("kept_text").alias("_cut")), "cut_texts")
     joined = docs.join(changed, "doc_id", "left")
     return replace_text(joined, F.coalesce("_cut.kept_text", "text")).select(docs.columns)

@@ -216,6 +216,16 @@ def test_repeated_strings(docs, texts):
         assert bytes(r.kept_bytes) == bytes(b for k, b in enumerate(data) if k not in gone)
 
 
+def test_a_repeated_row_is_no_repeated_passage(spark):
+    words = random.Random(5)
+    one, two = (" ".join(str(words.random()) for _ in range(40)) for _ in range(2))
+    rows = [(1, one), (1, one), (2, two), (3, "x " + two[:300])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    cut = sorted((r.doc_id, r.n_removed) for r in repeated_spans.remove_repeats(docs, 200).collect())
+    assert cut == [(1, 0), (1, 0), (2, 300), (3, 300)]
+    assert sorted(len(r.text) for r in repeated_spans.without_repeats(docs, 200).collect()) == sorted([len(one)] * 2 + [len(two) - 300, 2])
+
+
 def test_near_duplicates(docs, texts):
     sets = {}
     for i, text in texts.items():
