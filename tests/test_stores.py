@@ -12,6 +12,7 @@ from mandiflow.operators import prices
 from mandiflow.plans import ingest
 from mandiflow.plans.feature_table import build_feature_table
 from mandiflow.sources import layouts, store
+from mandiflow.sources import tables as src
 
 LANDED = datetime.datetime(2024, 5, 2)
 
@@ -112,3 +113,17 @@ def test_distinct_keys_of_a_large_batch_are_close(spark):
     from mandiflow.operators.approx import approx_distinct_keys_per_batch
 
     assert abs(approx_distinct_keys_per_batch(keys.unionAll(keys)).first()["approx_keys"] / 60_000 - 1) < 0.05
+
+
+def test_range_of_values_reaches_the_scan(spark, small, tmp_root):
+    path = f"{tmp_root}/ledger_in_day_order"
+    store.create_ledger_if_absent(spark, path, src.ingest_log(spark, small))
+    days = spark.createDataFrame([("2024-01-02",), ("2024-01-01",), (None,)], "day string")
+    few = store.in_range_of(store.read_ledger(spark, path), "date_scraped", days)
+    shown = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    plan = few._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", shown)
+    assert "GreaterThanOrEqual(date_scraped,2024-01-01)" in plan and "LessThanOrEqual(date_scraped,2024-01-02)" in plan
+    assert few.count() == src.ingest_log(spark, small).where("date_scraped IN ('2024-01-01', '2024-01-02')").count()
+    assert store.in_range_of(few, "date_scraped", days.limit(0)).count() == 0
