@@ -2,7 +2,8 @@
 
 Each line is judged by itself and removed when it looks like page furniture:
 
-* navigation: three or more short entries set apart by ``|``, ``·``, ``»`` or the like,
+* navigation: three or more short entries set apart by ``|``, ``·``, ``»`` or the like
+  with spaces around them; quoted mail, rows of tables, markup and code are content,
 * boilerplate: a licence, copyright, cookie or sharing notice of few words,
 * punctuation: many words that end in a repeated mark, or many words and no mark at all.
 
@@ -27,8 +28,17 @@ REPEAT_WINDOW = 8
 MAX_LOST = 0.4
 
 # Marks that set menu entries apart, and the mean length up to which entries look like a menu.
-ENTRY_MARK = "[|·»›•>]"
 ENTRY_CHARS = 40
+_MARKS = "|·»›•>"
+# A mark counts between spaces, with a short entry on each side.  Entries lack some signs of
+# code, and > is a comparison more often than a menu mark unless a capital follows.
+_ENTRY = rf"[^{_MARKS}={{}};<]{{1,{ENTRY_CHARS + 2}}}"
+ENTRY_MARK = (
+    rf"(?:^|(?<=[{_MARKS}])){_ENTRY}(?<=[\x20\x09])(?:[|·»›•]|>(?=[\x20\x09]+[\p{{L}}&&[^\p{{Ll}}]]))"
+    rf"(?=[\x20\x09]{_ENTRY}(?:[{_MARKS}]|$))"
+)
+# Quoted mail, prompts and rows of tables begin with a mark; shell commands have options.
+NO_MENU = r"^[\x20\x09]*[>|]|\x20--?[a-z]"
 # Notices that sites and licences repeat, matched in short lines only.
 BOILERPLATE = (
     r"(?i)\b(all rights reserved|licensed under|released under|is licensed under|copyright \(c\)|©"
@@ -53,7 +63,7 @@ def line_fails(line: Column) -> Column:
     marked = F.regexp_count(line, F.lit(MARKED_WORD))
     entry_marks = F.regexp_count(line, F.lit(ENTRY_MARK))
     return (
-        ((entry_marks >= 2) & (F.length(line) <= ENTRY_CHARS * (entry_marks + 1)))
+        ((entry_marks >= 2) & (F.length(line) <= ENTRY_CHARS * (entry_marks + 1)) & ~line.rlike(NO_MENU))
         | ((n_words <= NOTICE_WORDS) & line.rlike(BOILERPLATE))
         | (marked > MAX_MARKED_WORDS * n_words)
         | ((n_words >= UNPUNCTUATED_WORDS) & ~line.rlike(r"\p{P}"))

@@ -140,6 +140,27 @@ def test_quality_removes_page_furniture(spark):
     assert row.text == text.split("\n")[1] and row.n_chars == len(row.text)
 
 
+def _failing(spark, lines):
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    return {r.line for r in rows.where(line_quality.line_fails(rows["line"])).collect()}
+
+
+def test_quality_keeps_code_quotes_and_tables(spark):
+    content = [
+        ">>> total = price * weight",
+        "std::vector<std::pair<int, int>> pairs;",
+        "<p>Hello, world</p>",
+        ">> I agree with the last point, let us do it.",
+        "| Name | Price | Town |",
+        "|------|-------|------|",
+        "if a > b and c > d:",
+        "cat access.log | sort | uniq -c",
+        "data Shape = Circle | Square | Line",
+    ]
+    menus = ["Home | News | About | Contact", "Home > Fruit > Figs", "Accueil · À propos · Contact", "घर | समाचार | संपर्क"]
+    assert _failing(spark, content + menus) == set(menus)
+
+
 def test_language_held_out(spark):
     rng = random.Random(3)
     vocabulary = {
