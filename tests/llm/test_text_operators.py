@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from mandiflow.llm import (
     byte_bpe,
@@ -222,6 +223,24 @@ def test_archive_audit_finds_the_damage(spark, tmp_root):
     assert warc_fixity.audit(spark, ours, ours).count() == 0
 
 
+def test_archive_audit_locates_damaged_headers_and_lost_records(spark, tmp_root):
+    place = f"{tmp_root}/{uuid.uuid4().hex}"
+    rows = [(i, f"http://example.com/{i}", f"<p>page {i:03}</p>") for i in range(300)]
+    pages = spark.createDataFrame(rows, "id long, url string, html string").coalesce(1)
+    record = warc_fixity.resource_record("url", "html")
+    # Corrupted on purpose: a length, an ID, a first line and a page; one record is lost and one is new.
+    damaged = F.expr(
+        """CASE id WHEN 20 THEN replace(record, 'Length: 1', 'Length: 9') WHEN 40 THEN replace(record, 'urn:sha256:', 'urn:sha256:x')
+        WHEN 60 THEN replace(record, 'WARC/1.1', 'WXRC/1.1') WHEN 80 THEN replace(record, 'page', 'pag')
+        WHEN 120 THEN concat(record, '\\r\\n\\r\\n', replace(record, 'urn:sha256:', 'urn:sha256:new')) ELSE record END"""
+    )
+    ours = warc_fixity.write_records(pages, record, f"{place}/a")
+    theirs = warc_fixity.write_records(pages.withColumn("record", record).where("id != 100"), damaged, f"{place}/b")
+    found = sorted((r.number, r.damage) for r in warc_fixity.audit(spark, ours, theirs).collect())
+    # The new record has its place in the copy, which lacks one record before it.
+    assert found == [(20, "changed"), (40, "changed"), (60, "changed"), (80, "changed"), (100, "missing"), (120, "added")]
+
+
 def test_repeated_strings(docs, texts):
     length = 60
     raw = {i: (t or "").encode() for i, t in texts.items()}
