@@ -44,7 +44,9 @@ IMPLIED_ENDS = {
 MAX_DEPTH = 200
 
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
-_UNSEEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_MAY_HIDE = re.compile(r"hidden|style", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S+)))?")
+_SHOWN_BY = re.compile(r"(?:^|;|\*/)\s*(display|visibility)\s*:\s*([a-z-]+)", re.I)
 _SPACE = re.compile(r"[ \t\n\f\r]+")
 
 
@@ -56,6 +58,18 @@ class Node:
         self.children: list[Node | str] = []
 
 
+def hides(attributes: str) -> bool:
+    """Whether an element with these ``attributes`` is hidden: by the attribute of that name or by its style."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        # Of attributes with the same name the first counts, of style properties the last.
+        values.setdefault(name.lower(), "".join(value))
+    style = {name.lower(): value.lower() for name, value in _SHOWN_BY.findall(html.unescape(values.get("style", "")))}
+    return "hidden" in values or style.get("display") == "none" or style.get("visibility") == "hidden"
+
+
 def parse(page: str) -> Node:
     root = Node("body")
     open_nodes = [root]
@@ -84,7 +98,7 @@ def parse(page: str) -> Node:
             close(*IMPLIED_ENDS[tag])
         elif tag in BLOCKS:
             close({"p"}, {"td", "th", "li", "div", "table"})
-        node = Node(tag, tag in HIDDEN or bool(found[3] and _UNSEEN.search(found[3])))
+        node = Node(tag, tag in HIDDEN or hides(found[3]))
         open_nodes[-1].children.append(node)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)

@@ -211,6 +211,21 @@ def test_page_text():
     assert html_text.page_text("") == "" and html_text.page_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_only_hidden_elements_are_left_out():
+    shown = [
+        'title="The hidden valley"',
+        'class="nav hidden md:block"',
+        "data-hidden=1",
+        'title="display: none"',
+        'style="backface-visibility: hidden"',
+    ]
+    hidden = ["hidden", 'class="a"hidden', 'HIDDEN=""', 'style="color: red; display : none"', "style=visibility:hidden"]
+    for attributes in shown:
+        assert html_text.page_text(f"<div {attributes}>text</div>") == "text", attributes
+    for attributes in hidden:
+        assert html_text.page_text(f"<div {attributes}>text</div>") == "", attributes
+
+
 def test_archive_audit_finds_the_damage(spark, tmp_root):
     rows = [(f"http://example.com/{i}", None if i == 4 else f"<p>page é {i}</p>\r\n\r\nWARC/1.1") for i in range(60)]
     place = f"{tmp_root}/{uuid.uuid4().hex}"
