@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from mandiflow.llm import exact_dedup, jobs, line_quality, near_dedup, packing, repeated_spans
 from mandiflow.llm.tables import documents, written
 
-# Bytes of the shortest repeated passage that is cut out: some 45 words of prose.
+# Bytes of the shortest repeated passage that is looked for.  It is cut out if it also has
+# as many characters, or the words of a few sentences: other scripts than Latin take up to
+# four bytes for a character, and a short quotation in them is no repeated passage.
 PASSAGE_BYTES = 240
+PASSAGE_WORDS = 45
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -30,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return repeated_spans.without_repeats(docs, PASSAGE_BYTES)
+    return repeated_spans.without_repeats(docs, PASSAGE_BYTES, PASSAGE_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -22,6 +22,7 @@ its strings a repeat and is cut like the first.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +34,11 @@ from mandiflow.llm.rolling import SpanHashes, mix
 from mandiflow.llm.tables import replace_text, written
 
 LENGTH = 400
+# A word: up to two characters of Chinese or Japanese, up to five of Thai, Lao, Burmese or
+# Khmer, which are written without spaces, or else whatever stands between spaces.
+_HAN = r"぀-ヿ㐀-䶿一-鿿豈-﫿\U00020000-\U0003fffd"
+_THAI = r"฀-໿က-႟ក-៿"
+_WORD = re.compile(rf"[{_HAN}]{{1,2}}|[{_THAI}]{{1,5}}|[^\s{_HAN}{_THAI}]+")
 _GRAM = 16
 _CHUNK = 1 << 20
 _LOW = np.uint64(0xFFFFFFFF)
@@ -131,7 +137,31 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> tuple[DataFrame, Da
     return spans.unionByName(edges), texts
 
 
-def _cut(texts: DataFrame, spans: DataFrame) -> DataFrame:
+def is_long(passage: bytes, length: int, words: int) -> bool:
+    """Whether ``passage`` has ``length`` characters or ``words`` words."""
+    text = passage.decode(errors="ignore")
+    return len(text) >= length or len(_WORD.findall(text)) >= words
+
+
+def _covered(raw: bytes, spans: list[dict[str, int]], length: int, words: int) -> np.ndarray:
+    """Which bytes of ``raw`` lie in ``spans``; with ``words``, only in passages that are long."""
+    change = np.zeros(len(raw) + 1, np.int64)
+    for span in spans:
+        change[span["begin"]] += 1
+        change[span["end"] - (length - 1 if words else 0)] -= 1
+    inside = np.cumsum(change)[:-1] > 0
+    if not words:
+        return inside
+    # Here ``inside`` tells where repeated strings start; a run of starts is one passage.
+    edges = np.flatnonzero(np.diff(np.r_[False, inside, False].astype(np.int8)))
+    gone = np.zeros(len(raw), bool)
+    for begin, last in zip(edges[::2], edges[1::2] + length - 1):
+        if is_long(raw[begin:last], length, words):
+            gone[begin:last] = True
+    return gone
+
+
+def _cut(texts: DataFrame, spans: DataFrame, length: int, words: int = 0) -> DataFrame:
     """``texts`` without ``spans``, as bytes and as text without broken characters."""
     per_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
@@ -140,11 +170,7 @@ def _cut(texts: DataFrame, spans: DataFrame) -> DataFrame:
             rows = []
             for doc_id, text, spans in zip(*(batch.column(i) for i in range(3))):
                 raw = text.as_py().encode()
-                change = np.zeros(len(raw) + 1, np.int64)
-                for span in spans.as_py() or []:
-                    change[span["begin"]] += 1
-                    change[span["end"]] -= 1
-                gone = np.cumsum(change)[:-1] > 0
+                gone = _covered(raw, spans.as_py() or [], length, words)
                 runs = int(np.count_nonzero(np.diff(np.r_[False, gone].astype(np.int8)) == 1))
                 kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
                 rows.append((doc_id.as_py(), len(raw), int(gone.sum()), runs, kept, kept.decode(errors="ignore")))
@@ -167,13 +193,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     others = docs.join(texts.select("doc_id"), "doc_id", "left_anti").select(
         "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"), text.cast("binary").alias("kept_bytes")
     )
-    return _cut(texts, spans).drop("kept_text").unionByName(others)
+    return _cut(texts, spans, length).drop("kept_text").unionByName(others)
+
 
+def without_repeats(docs: DataFrame, length: int = LENGTH, words: int = 0) -> DataFrame:
+    """The rows of ``docs`` with repeated strings cut out of their ``text``.
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """The rows of ``docs`` with repeated strings cut out of their ``text``."""
+    With ``words``, a repeated passage of fewer than ``length`` characters stays unless
+    it has so many words."""
     spans, texts = repeated_spans(docs, length)
-    cut = _cut(texts.dropDuplicates(["doc_id"]), spans).where("n_removed > 0")
+    cut = _cut(texts.dropDuplicates(["doc_id"]), spans, length, words).where("n_removed > 0")
     changed = written(cut.select("doc_id", F.struct("kept_text").alias("_cut")), "cut_texts")
     joined = docs.join(changed, "doc_id", "left")
     return replace_text(joined, F.coalesce("_cut.kept_text", "text")).select(docs.columns)

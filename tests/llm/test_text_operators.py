@@ -15,6 +15,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mandiflow.llm import (
     byte_bpe,
     chat_format,
@@ -281,6 +282,22 @@ def test_a_repeated_row_is_no_repeated_passage(spark):
     assert sorted(len(r.text) for r in repeated_spans.without_repeats(docs, 200).collect()) == sorted([len(one)] * 2 + [len(two) - 300, 2])
 
 
+def test_short_quotations_stay_in_every_script(spark):
+    rng = random.Random(6)
+
+    def words(letters, n):
+        return " ".join("".join(rng.choices(letters, k=6)) for _ in range(n))
+
+    latin, russian = "abcdefghijklmnop", "абвгдежзийклмноп"
+    # Made-up words; the quotations have 21 words, or 50.
+    quotes = {0: words(russian, 21), 2: words(russian, 50), 4: words(latin, 50)}
+    rows = [(i + k, f"{words(latin, 60)} {quote} {words(latin, 60)}") for i, quote in quotes.items() for k in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert {i for i, text in rows if kept[i] == text} == {0, 1}
+    assert all(quotes[i // 2 * 2] not in kept[i] for i in (2, 3, 4, 5))
+
+
 def test_near_duplicates(docs, texts):
     sets = {}
     for i, text in texts.items():
