@@ -9,7 +9,11 @@ fold into one of n-gram slots by languages, so a batch of texts is scored by one
 matrix product.
 
 The model is fitted on at most ``PER_LANGUAGE`` texts of each of the
-``MAX_LANGUAGES`` most frequent languages; everything is scored whole.  A text
+``MAX_LANGUAGES`` most frequent languages.
+
+A long text would fill all slots, whatever its language.  It is therefore scored in
+pieces of ``PIECE_CHARS`` that cover all of it, and their votes are averaged; for
+fitting, the piece with the most n-grams stands for the text.  A text
 that is null or has no letter is ``und`` with score 0, and so is every text when
 there was nothing to learn from.  Only the columns named are read.
 """
@@ -18,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +32,14 @@ from pyspark.sql import functions as F
 PER_LANGUAGE = 250
 LANDMARKS_PER_LANGUAGE = 50
 MAX_LANGUAGES = 100
+PIECE_CHARS = 4096
 LONGEST_GRAM = 4
 # N-grams are kept as hash slots; two that share a slot count as one.
 SLOTS = 1 << 15
 RIDGE = 1e-2
 UNKNOWN = "und"
 _BATCH = 128
+_ROWS = 1000
 
 
 class GramSets:
@@ -41,19 +48,24 @@ class GramSets:
     def __init__(self) -> None:
         self.is_letter = np.fromiter(map(str.isalpha, map(chr, range(0x110000))), bool, 0x110000)
 
-    def mark(self, text: str | None, row: np.ndarray) -> bool:
-        """Set the slots of ``text`` in ``row``; False if it has no letter."""
+    def pieces(self, text: str | None) -> Iterator[np.ndarray]:
+        """The characters of ``text`` in pieces of about equal length that have a letter.
+        They overlap, so that every n-gram is in one."""
         codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
         letters = self.is_letter[codes]
-        if not letters.any():
-            return False
         codes = np.where(letters, codes, np.uint32(32))
+        bounds = np.linspace(0, len(codes), -(-len(codes) // PIECE_CHARS) + 1).astype(int)
+        for start, end in zip(bounds, bounds[1:]):
+            if letters[start:end].any():
+                yield codes[start : end + LONGEST_GRAM - 1]
+
+    def mark(self, codes: np.ndarray, row: np.ndarray) -> None:
+        """Set the slots of a piece in ``row``."""
         grams = np.zeros(len(codes), np.uint32)
         for n in range(min(LONGEST_GRAM, len(codes))):
             # Multiply-and-add over one more character, then take well-mixed high bits.
             grams = (grams[: len(codes) - n] + codes[n:] + np.uint32(1)) * np.uint32(0x9E3779B1)
             row[grams >> np.uint32(17)] = 1
-        return True
 
 
 @dataclass
@@ -71,9 +83,14 @@ def _gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         packed, labels = [], []
         for label, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            row = np.zeros(SLOTS, np.uint8)
-            if grams.mark(text.as_py(), row):
-                packed.append(np.packbits(row).tobytes())
+            fullest, most = None, 0
+            for piece in grams.pieces(text.as_py()):
+                row = np.zeros(SLOTS, np.uint8)
+                grams.mark(piece, row)
+                if (size := int(row.sum())) > most:
+                    fullest, most = row, size
+            if fullest is not None:
+                packed.append(np.packbits(fullest).tobytes())
                 labels.append(label)
         yield pa.RecordBatch.from_arrays([pa.array(labels, pa.string()), pa.array(packed, pa.binary())], names=["lang", "grams"])
 
@@ -95,15 +112,20 @@ def fit(labelled: DataFrame) -> LanguageModel:
     if not rows:
         return LanguageModel([], np.zeros((SLOTS, 0), np.float32))
     languages = sorted({lang for lang, _ in rows})
-    target = np.array([[1.0 if lang == l else -1.0 for l in languages] for lang, _ in rows])
-    present = np.array([np.unpackbits(np.frombuffer(grams, np.uint8)) for _, grams in rows], np.float32)
-    unit = present / np.sqrt(present.sum(axis=1, keepdims=True))
-    taken = [i for l in languages for i in [j for j, (lang, _) in enumerate(rows) if lang == l][:LANDMARKS_PER_LANGUAGE]]
-    landmarks = unit[taken]
+    labels = np.searchsorted(languages, [lang for lang, _ in rows])
+    target = np.where(labels[:, None] == np.arange(len(languages)), 1.0, -1.0)
+
+    def unit(some: list[tuple[str, bytes]]) -> np.ndarray:
+        present = np.array([np.unpackbits(np.frombuffer(grams, np.uint8)) for _, grams in some], np.float32)
+        return present / np.sqrt(present.sum(axis=1, keepdims=True))
+
+    # The rows are in the order of their languages.
+    nth = np.arange(len(rows)) - np.searchsorted(labels, labels)
+    landmarks = unit([rows[i] for i in np.flatnonzero(nth < LANDMARKS_PER_LANGUAGE)])
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     good = values > 1e-6 * values.max()
     root = vectors[:, good] / np.sqrt(values[good])
-    mapped = unit @ landmarks.T @ root
+    mapped = np.concatenate([unit(rows[at : at + _ROWS]) @ landmarks.T for at in range(0, len(rows), _ROWS)]) @ root
     ridge = np.linalg.solve(mapped.T @ mapped + RIDGE * len(rows) * np.eye(mapped.shape[1]), mapped.T @ target)
     return LanguageModel(languages, (landmarks.T @ (root @ ridge)).astype(np.float32))
 
@@ -115,17 +137,20 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
         grams = GramSets()
         present = np.zeros((_BATCH, SLOTS), np.float32)
         for batch in batches:
-            names: list[str] = []
-            scores: list[float] = []
-            for at in range(0, batch.num_rows, _BATCH):
-                texts = batch.column(1)[at : at + _BATCH]
+            votes = np.zeros((batch.num_rows, max(len(model.languages), 1)))
+            n_pieces = np.zeros(batch.num_rows, int)
+            pieces = ((i, piece) for i, text in enumerate(batch.column(1)) for piece in grams.pieces(text.as_py()) if model.languages)
+            while some := list(islice(pieces, _BATCH)):
                 present[:] = 0
-                legible = [grams.mark(text.as_py(), row) and bool(model.languages) for text, row in zip(texts, present)]
-                votes = model.score(present[: len(texts)]) if model.languages else np.zeros((len(texts), 1))
-                best = votes.argmax(axis=1)
-                sure = np.clip((votes.max(axis=1) + 1) / 2, 0, 1)
-                names += [model.languages[b] if ok else UNKNOWN for ok, b in zip(legible, best)]
-                scores += [float(s) if ok else 0.0 for ok, s in zip(legible, sure)]
+                for (_, piece), row in zip(some, present):
+                    grams.mark(piece, row)
+                texts = [i for i, _ in some]
+                np.add.at(votes, texts, model.score(present[: len(some)]))
+                np.add.at(n_pieces, texts, 1)
+            votes /= np.maximum(n_pieces, 1)[:, None]
+            sure = np.clip((votes.max(axis=1) + 1) / 2, 0, 1)
+            names = [model.languages[b] if n else UNKNOWN for n, b in zip(n_pieces, votes.argmax(axis=1))]
+            scores = np.where(n_pieces > 0, sure, 0.0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                 names=["doc_id", "lang_pred", "score"],

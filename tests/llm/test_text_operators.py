@@ -179,6 +179,22 @@ def test_language_held_out(spark):
     assert found[900].lang_pred == found[901].lang_pred == "und"
 
 
+def test_long_text_of_many_characters_keeps_its_language(spark):
+    rng = random.Random(4)
+    # Made-up languages that share 3,000 signs and have 500 of their own.
+    signs = {lang: [*range(0x4E00, 0x4E00 + 3000), *range(own, own + 500)] for lang, own in (("a", 0x6000), ("b", 0x7000))}
+
+    def text(lang, n):
+        return "".join(map(chr, rng.choices(signs[lang], k=n)))
+
+    labelled = [(i, text(lang, 3000), lang) for i, lang in enumerate("ab" * 20)]
+    model = language_id.fit(spark.createDataFrame(labelled, "doc_id long, text string, lang string"))
+    long = [(i, text(lang, 150_000), lang) for i, lang in enumerate("abab")]
+    found = language_id.predict(spark.createDataFrame(long, "doc_id long, text string, lang string"), model).collect()
+    assert [r.lang_pred for r in sorted(found)] == list("abab")
+    assert all(r.score > 0.5 for r in found)
+
+
 def test_bpe_equals_library_and_round_trips(docs, texts):
     import tiktoken
 
