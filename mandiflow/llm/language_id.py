@@ -8,8 +8,8 @@ rest, is fitted in the space of a few landmark texts (Nyström).  All its matric
 fold into one of n-gram slots by languages, so a batch of texts is scored by one
 matrix product.
 
-The model is fitted on at most ``PER_LANGUAGE`` texts of each of the
-``MAX_LANGUAGES`` most frequent languages.
+The model is fitted on a sample of every language that has labelled rows: at most
+``PER_LANGUAGE`` texts each, and fewer where there are many languages.
 
 A long text would fill all slots, whatever its language.  It is therefore scored in
 pieces of ``PIECE_CHARS`` that cover all of it, and their votes are averaged; for
@@ -31,7 +31,9 @@ from pyspark.sql import functions as F
 
 PER_LANGUAGE = 250
 LANDMARKS_PER_LANGUAGE = 50
-MAX_LANGUAGES = 100
+# With more languages than these allow for, each gives fewer texts and landmarks, but at least one.
+SAMPLE_TEXTS = 25_000
+LANDMARKS = 5_000
 PIECE_CHARS = 4096
 LONGEST_GRAM = 4
 # N-grams are kept as hash slots; two that share a slot count as one.
@@ -98,13 +100,14 @@ def _gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(labelled: DataFrame) -> LanguageModel:
     """Fit on a bounded sample of ``doc_id, text, lang``; rows without a lang are left out."""
     known = labelled.where("lang IS NOT NULL")
-    top = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).select("lang")
+    n_languages = max(known.select("lang").distinct().count(), 1)
+    per_language = max(min(PER_LANGUAGE, SAMPLE_TEXTS // n_languages), 1)
+    landmarks_each = max(min(LANDMARKS_PER_LANGUAGE, LANDMARKS // n_languages), 1)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
         known.select("doc_id", "lang")
-        .join(F.broadcast(top), "lang", "left_semi")
         .withColumn("nth", F.row_number().over(order))
-        .where(F.col("nth") <= PER_LANGUAGE)
+        .where(F.col("nth") <= per_language)
         .select("doc_id")
     )
     texts = known.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")
@@ -121,7 +124,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
 
     # The rows are in the order of their languages.
     nth = np.arange(len(rows)) - np.searchsorted(labels, labels)
-    landmarks = unit([rows[i] for i in np.flatnonzero(nth < LANDMARKS_PER_LANGUAGE)])
+    landmarks = unit([rows[i] for i in np.flatnonzero(nth < landmarks_each)])
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     good = values > 1e-6 * values.max()
     root = vectors[:, good] / np.sqrt(values[good])

@@ -195,6 +195,14 @@ def test_long_text_of_many_characters_keeps_its_language(spark):
     assert all(r.score > 0.5 for r in found)
 
 
+def test_every_labelled_language_is_learned(spark):
+    # Made-up languages, each with letters of its own.
+    rows = [(i, chr(0x4E00 + i % 130) * 3 + " " + chr(0x5E00 + i % 130), f"l{i % 130:03}") for i in range(260)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language_id.predict(docs, language_id.fit(docs)).collect()}
+    assert found == {i: lang for i, _, lang in rows}
+
+
 def test_bpe_equals_library_and_round_trips(docs, texts):
     import tiktoken
 
