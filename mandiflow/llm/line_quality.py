@@ -41,7 +41,7 @@ ENTRY_MARK = (
 NO_MENU = r"^[\x20\x09]*[>|]|\x20--?[a-z]"
 # Notices that sites and licences repeat, matched in short lines only.
 BOILERPLATE = (
-    r"(?i)\b(all rights reserved|licensed under|released under|is licensed under|copyright \(c\)|©"
+    r"(?i)\b(all rights reserved|licensed under|released under|is licensed under|copyright \(c\)"
     r"|privacy policy|terms of (use|service)|cookie (policy|settings)|accept (all )?cookies"
     r"|subscribe to our newsletter|share this (page|article)|click here|javascript (is )?(required|disabled))"
 )
@@ -64,7 +64,7 @@ def line_fails(line: Column) -> Column:
     entry_marks = F.regexp_count(line, F.lit(ENTRY_MARK))
     return (
         ((entry_marks >= 2) & (F.length(line) <= ENTRY_CHARS * (entry_marks + 1)) & ~line.rlike(NO_MENU))
-        | ((n_words <= NOTICE_WORDS) & line.rlike(BOILERPLATE))
+        | ((n_words <= NOTICE_WORDS) & (line.contains("©") | line.rlike(BOILERPLATE)))
         | (marked > MAX_MARKED_WORDS * n_words)
         | ((n_words >= UNPUNCTUATED_WORDS) & ~line.rlike(r"\p{P}"))
     )

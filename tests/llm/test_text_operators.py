@@ -163,6 +163,11 @@ def test_quality_keeps_code_quotes_and_tables(spark):
     assert _failing(spark, content + menus) == set(menus)
 
 
+def test_quality_finds_the_copyright_sign(spark):
+    notices = ["© 2024 Acme Ltd", "Copyright © 2024 Acme"]
+    assert _failing(spark, [*notices, "Figs cost more in 2024."]) == set(notices)
+
+
 def test_language_held_out(spark):
     rng = random.Random(3)
     vocabulary = {
