@@ -1,17 +1,20 @@
-"""Passages that occur more than once, found by sorting suffixes from a difference cover.
+"""Passages that occur more than once, found by grouping hashes of sampled suffixes.
 
 Two equal strings of ``length`` bytes have to be sampled at a common offset, so
-that comparing sampled suffixes is enough.  The cover is chosen by content: of
+that comparing sampled suffixes is enough.  The sample is chosen by content: of
 the positions in the first half of each string, the one whose next 16 bytes hash
-lowest is sampled.  That keeps one suffix in about ``length / 4`` bytes.
+lowest is taken.  That keeps one suffix in about ``length / 4`` bytes.
+
+Nothing is sorted: only equality of ``length`` bytes matters, not the order of the
+suffixes, and groups of equal hashes give just that.
 
 1. Sampled suffixes are named by the bytes that every string around them shares
-   (their core) and sorted by name; neighbours with equal names go on.
+   (their core) and grouped by name; those with a name of their own are done.
 2. The names are refined once, by all bytes that the strings around a sample
    cover (its context).  Samples with equal contexts repeat in full.
-3. The remaining suffixes start near samples with equal cores and different
-   contexts.  One per context is merged in, and equal prefixes of ``length``
-   bytes that meet in the order are repeats.
+3. What remains are samples with equal cores and different contexts.  For one
+   sample per context, every string around it is hashed whole, and strings with
+   equal hashes are repeats.
 
 Names are 128-bit hashes, so equal names mean equal bytes.  Every string is
 judged on the input, overlaps and repeats within a document included; matches
