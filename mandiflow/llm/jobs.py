@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mandiflow.llm import byte_bpe, chat_format, exact_dedup, html_text, language_id, line_quality, near_dedup, packing, repeated_spans
+from mandiflow.llm import (
+    benchmark_overlap,
+    byte_bpe,
+    centroids,
+    chat_format,
+    exact_dedup,
+    html_text,
+    language_id,
+    line_quality,
+    near_dedup,
+    packing,
+    repeated_spans,
+)
 from mandiflow.llm.tables import documents
 from mandiflow.session import run_dir
 
@@ -78,3 +91,33 @@ def render_chats(spark: SparkSession, root: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, root: str) -> DataFrame:
     """The visible text of every stored web page, laid out as a reader sees it."""
     return html_text.extract(spark.read.parquet(f"{root}/pages.parquet"))
+
+
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest of 16 centroids to every embedding, and how tight the clusters are."""
+    rows, centres = centroids.cluster(spark.read.parquet(f"{root}/embeddings.parquet"))
+    texts = [",".join(map(str, c)).encode() for c in centres]
+    digests = spark.createDataFrame(
+        [(i, hashlib.sha256(t).hexdigest()) for i, t in enumerate(texts)], "cluster int, centroid_sha256 string"
+    )
+    sums = rows.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = rows.agg(F.sum("distance").alias("inertia"))
+    # One row per cluster.
+    summary = digests.join(sums, "cluster").crossJoin(total)
+    return rows.join(F.broadcast(summary), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What every document shares with the benchmark: words inside common ten-word windows, and items."""
+    found = benchmark_overlap.find(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+    names = F.array_sort(F.transform("items", lambda item: item.cast("string")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
