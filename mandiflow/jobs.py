@@ -13,9 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandiflow import schemas
-from mandiflow.operators import approx, dedup, encoding, enrich, ledger, legacy, pages, prices, quality, scope, weather
+from mandiflow.operators import (
+    approx,
+    dedup,
+    encoding,
+    enrich,
+    ledger,
+    legacy,
+    market_weeks,
+    pages,
+    prices,
+    quality,
+    scope,
+    weather,
+)
+from mandiflow.plans import cleansed_features as cleansed
 from mandiflow.plans import feature_table as ft
-from mandiflow.plans import history, ingest, publish
+from mandiflow.plans import history, ingest, price_model, publish
 from mandiflow.session import run_dir
 from mandiflow.sources import layouts, store
 from mandiflow.sources import tables as src
@@ -550,14 +564,16 @@ def modal_price_change(spark: SparkSession, root: str) -> DataFrame:
     return prices.modal_price_change(src.quotes_raw(spark, root))
 
 
-def price_outlier_quarantine(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+def price_outlier_quarantine(
+    spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS, window_days: int = prices.RECENT_DAYS
+) -> DataFrame:
     """Every quote with its market's recent median price, outliers set apart from clean quotes.
 
     One write splits the quotes into a clean and a quarantine table (the folders
     ``outlier=false`` and ``outlier=true``); features are built from clean rows only.
     """
     base = run_dir(spark, "price_outliers")
-    checked = prices.price_outliers(src.quotes_raw(spark, root))
+    checked = prices.price_outliers(src.quotes_raw(spark, root), window_days)
     checked.write.partitionBy("outlier").parquet(f"{base}/quotes")
     quotes = spark.read.schema(checked.schema).parquet(f"{base}/quotes")
     clean = quotes.where(~F.col("outlier")).select(*schemas.RAW_COLUMNS)
@@ -579,3 +595,30 @@ def weather_coverage(spark: SparkSession, root: str) -> DataFrame:
     return weather.weather_coverage(
         src.quotes_raw(spark, root), weather.weather_reading_per_key(src.weather_responses(spark, root))
     )
+
+
+# ------------------------------------------------------ cleansed feature table
+
+
+def cleansed_feature_table(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """The feature table of valid quotes, one per market, day and commodity, with labels and lookups settled."""
+    return cleansed.publish_cleansed_features(
+        spark,
+        src.quotes_raw(spark, root),
+        src.weather_responses(spark, root),
+        src.soil_lookup(spark, root),
+        src.crop_metadata(spark, root),
+        run_dir(spark, "cleansed"),
+        run_ts,
+    )
+
+
+def weekly_market_report(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly arrivals and arrival-weighted prices of cleansed quotes, with the ratio to the week before."""
+    return market_weeks.weekly_market_report(cleansed_feature_table(spark, root))
+
+
+def train_price_model(spark: SparkSession, root: str, split_date: str = price_model.DEFAULT_SPLIT_DATE) -> DataFrame:
+    """Prices predicted for quotes from ``split_date`` on, by a model of the quotes before."""
+    features = cleansed_feature_table(spark, root)
+    return price_model.train_price_model(spark, features, run_dir(spark, "price_model"), split_date)

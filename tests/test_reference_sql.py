@@ -5,8 +5,8 @@ import os
 import pytest
 
 from mandiflow import jobs
-from mandiflow.operators import dedup, ledger, legacy, prices, quality, scope, weather
-from mandiflow.plans import feature_table, ingest, publish
+from mandiflow.operators import dedup, ledger, legacy, market_weeks, prices, quality, scope, weather
+from mandiflow.plans import cleansed_features, feature_table, ingest, publish
 from mandiflow.sources import layouts, store
 from mandiflow.streaming import quotes as stream_quotes
 from tests.helpers import assert_same_rows
@@ -62,6 +62,8 @@ CASES = [
     ("price_outlier_quarantine", prices.PRICE_OUTLIERS_SQL),
     ("mixed_layout_store", layouts.ALL_LAYOUTS_SQL),
     ("weather_coverage", weather.WEATHER_COVERAGE_SQL),
+    ("cleansed_feature_table", cleansed_features.CLEANSED_FEATURES_SQL),
+    ("weekly_market_report", market_weeks.weekly_market_sql(cleansed_features.CLEANSED_QUOTES_SQL)),
 ]
 
 
