@@ -22,12 +22,14 @@ def parsed_body(body: Column | str = "body") -> Column:
     """The single JSON value that ``body`` holds, else null.
 
     The parser stops after the first value.  Inside brackets the whole body has
-    to be one list element, so text after the value rejects it.
+    to be one list element, so text after the value rejects it.  A body that closes
+    the bracket itself is caught by putting it in braces as well: no text closes both.
     """
     b = F.col(body) if isinstance(body, str) else body
     listed = F.call_function("try_parse_json", F.concat(F.lit("["), b, F.lit("]")))
     first, second = (F.call_function("variant_get", listed, F.lit(f"$[{i}]"), F.lit("variant")) for i in (0, 1))
-    return F.when(second.isNull(), first)
+    field = F.call_function("try_parse_json", F.concat(F.lit('{"v":'), b, F.lit("}")))
+    return F.when(second.isNull() & field.isNotNull(), first)
 
 
 # JSON paths each provider's reading comes from: temperature, humidity, rainfall.

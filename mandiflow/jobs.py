@@ -29,7 +29,7 @@ from mandiflow.operators import (
 )
 from mandiflow.plans import cleansed_features as cleansed
 from mandiflow.plans import feature_table as ft
-from mandiflow.plans import history, ingest, price_model, publish
+from mandiflow.plans import harvest, history, ingest, price_model, publish, run_history
 from mandiflow.session import run_dir
 from mandiflow.sources import layouts, store
 from mandiflow.sources import tables as src
@@ -622,3 +622,26 @@ def train_price_model(spark: SparkSession, root: str, split_date: str = price_mo
     """Prices predicted for quotes from ``split_date`` on, by a model of the quotes before."""
     features = cleansed_feature_table(spark, root)
     return price_model.train_price_model(spark, features, run_dir(spark, "price_model"), split_date)
+
+
+# ------------------------------------------------------------ runs and pages
+
+
+def weekly_run_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every batch run as a weekly run from an empty ledger; the history of all published rows."""
+    base = run_dir(spark, "weekly_history")
+    run_history.run_pending(
+        spark,
+        src.quotes_raw(spark, root),
+        src.scope_targets(spark, root),
+        src.soil_lookup(spark, root),
+        src.crop_metadata(spark, root),
+        base,
+    )
+    return history.read_history(spark, f"{base}/history", run_history.HISTORY)
+
+
+def harvest_page_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of the stored price pages as a raw record with weather, landed by run."""
+    batches = run_dir(spark, "harvest")
+    return harvest.harvest_page_tables(spark, src.price_pages(spark, root), src.weather_responses(spark, root), batches)

@@ -7,22 +7,26 @@ unseen labels get the column's label count.  It is kept as a plain table
 which keeps codes stable across batches.
 
 With ``by`` columns (for example ``batch_id``) one dictionary is fitted per
-group in the same pass, and codes are looked up within the row's group.
+group in the same pass.  All six columns depend on the district or the commodity
+alone, so their codes are put on the two lookups, and quotes are joined once with each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mandiflow import schemas
-from mandiflow.operators.joins import BROADCAST_MAX_ROWS
-from mandiflow.session import shared_dir
+from mandiflow.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 
 
-def fit_category_index(df: DataFrame, cols: list[str] | None = None, by: list[str] | None = None) -> DataFrame:
+def fit_category_index(
+    df: DataFrame, cols: list[str] | None = None, by: list[str] | None = None, weight: Column | None = None
+) -> DataFrame:
     """Rank each column's non-null labels by row count, most rows first.
 
+    ``weight`` is the number of rows that a row of ``df`` stands for, one by default.
+
     One pass over ``df``: rows are first aggregated on the combination of the
     categorical columns (map-side partial aggregation shrinks the shuffle to
     the number of distinct combinations whatever the input size), then
@@ -31,7 +35,7 @@ def fit_category_index(df: DataFrame, cols: list[str] | None = None, by: list[st
     """
     cols = list(cols or schemas.CATEGORICAL_COLUMNS)
     by = list(by or [])
-    combos = df.groupBy(*by, *cols).agg(F.count(F.lit(1)).alias("__n"))
+    combos = df.groupBy(*by, *cols).agg(F.sum(F.lit(1) if weight is None else weight).alias("__n"))
     labels = (
         combos.unpivot([*by, "__n"], cols, "column", "label")
         .where(F.col("label").isNotNull())
@@ -60,71 +64,53 @@ def apply_category_index(
     df: DataFrame,
     index: DataFrame,
     cols: list[str] | None = None,
-    by: list[str] | None = None,
     suffix: str = "_Encoded",
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Add ``<col>_Encoded`` (double) for each column from a fitted dictionary.
 
-    Each column's slice of the dictionary is joined on the exact label (and the
-    ``by`` keys).  A slice is broadcast when its row count, read from the
-    dictionary, is under the ceiling; otherwise the join shuffles.  A null or
-    unseen label gets the column's label count, so a column without labels
-    codes every row 0.0.
+    Each column's slice of the dictionary is joined on the exact label.  A slice is
+    broadcast when its row count, read from the dictionary, is under the ceiling;
+    otherwise the join shuffles.  A null or unseen label gets the column's label count,
+    so a column without labels codes every row 0.0.
     """
-    cols = list(cols or schemas.CATEGORICAL_COLUMNS)
-    by = list(by or [])
-    index = index.select(*by, "column", "label", "code", "n_labels")
     sizes = label_counts(index)
     out = df
-    if by:
-        # Label count of each column within each group, one row per group.
-        n_per_group = (
-            index.groupBy(*by)
-            .pivot("column", cols)
-            .agg(F.first("n_labels"))
-            .select(*by, *[F.col(c).alias(f"__n_{c}") for c in cols])
-        )
-        groups = n_per_group
-        if sizes and max(sizes.values()) <= max_broadcast_rows:
-            groups = F.broadcast(n_per_group)
-        out = out.join(groups, by, "left")
-    for c in cols:
-        lbl, code = f"__label_{c}", f"__code_{c}"
-        part = index.where(F.col("column") == F.lit(c)).select(
-            *[F.col(b).alias(f"__by_{b}_{c}") for b in by],
-            F.col("label").alias(lbl),
-            F.col("code").alias(code),
-        )
+    for c in cols or schemas.CATEGORICAL_COLUMNS:
+        label, code = f"__label_{c}", f"__code_{c}"
+        part = index.where(F.col("column") == c).select(F.col("label").alias(label), F.col("code").alias(code))
         if sizes.get(c, 0) <= max_broadcast_rows:
             part = F.broadcast(part)
-        cond = F.col(c) == F.col(lbl)
-        for b in by:
-            cond = cond & (F.col(b) == F.col(f"__by_{b}_{c}"))
-        default = F.coalesce(F.col(f"__n_{c}"), F.lit(0)) if by else F.lit(sizes.get(c, 0))
-        out = (
-            out.join(part, cond, "left")
-            .withColumn(c + suffix, F.coalesce(F.col(code), default.cast("double")))
-            .drop(lbl, code, *[f"__by_{b}_{c}" for b in by])
-        )
-    if by:
-        out = out.drop(*[f"__n_{c}" for c in cols])
+        coded = F.coalesce(F.col(code), F.lit(float(sizes.get(c, 0))))
+        out = out.join(part, F.col(c) == F.col(label), "left").withColumn(c + suffix, coded).drop(label, code)
     return out
 
 
-def encode_categories(
-    df: DataFrame,
-    index: DataFrame | None = None,
-    cols: list[str] | None = None,
-    by: list[str] | None = None,
-) -> DataFrame:
-    """Fit on ``df`` itself (per ``by`` group) unless a saved dictionary is given, then apply.
+def code_lookup(lookup: DataFrame, key: str, index: DataFrame, by: list[str]) -> DataFrame:
+    """The rows of ``lookup`` with the codes of their category columns, for each group of ``by``.
 
-    A freshly fitted dictionary is checkpointed to the shared folder once, so
-    the fit runs a single time although each column's lookup reads it.
+    ``index`` was fitted on the rows that will be joined, so every ``key`` among them has a
+    code.  Keys that the lookup lacks, and a missing key, get a row without attributes:
+    each row to be joined finds its codes here, and needs no second join for them.
     """
-    cols = list(cols or schemas.CATEGORICAL_COLUMNS)
-    if index is None:
-        shared_dir(df.sparkSession)
-        index = fit_category_index(df, cols, by).checkpoint(eager=True)
-    return apply_category_index(df, index, cols, by)
+    cols = [c for c in schemas.CATEGORICAL_COLUMNS if c in lookup.columns]
+    totals = index.groupBy(*by).pivot("column", cols).agg(F.first("n_labels"))
+    totals = totals.select(*by, *[F.coalesce(c, F.lit(0)).alias(f"__n_{c}") for c in cols])
+    keys = index.where(F.col("column") == key).select(*by, F.col("label").alias(key))
+    keys = keys.unionByName(totals.select(*by, F.lit(None).cast("string").alias(key)))
+    rows = keys.join(lookup, key, "left")
+    rows = rows.join(totals, by) if by else rows.crossJoin(totals)
+    for c in cols:
+        codes = index.where(F.col("column") == c).select(*by, F.col("label").alias(c), F.col("code").alias("__code"))
+        coded = F.coalesce("__code", F.col(f"__n_{c}").cast("double"))
+        rows = rows.join(codes, [*by, c], "left").withColumn(f"{c}_Encoded", coded).drop("__code")
+    return rows.drop(*[f"__n_{c}" for c in cols])
+
+
+def join_coded_lookup(df: DataFrame, coded: DataFrame, key: str, by: list[str]) -> DataFrame:
+    """Attach a coded lookup's attributes and codes to the rows of ``df``; a missing key has its own row there."""
+    names = {c: f"__of_{c}" for c in [*by, key]}
+    same = F.lit(True)
+    for c, name in names.items():
+        same = same & F.col(c).eqNullSafe(F.col(name))
+    return df.join(bounded_broadcast(coded.withColumnsRenamed(names)), same, "left").drop(*names.values())

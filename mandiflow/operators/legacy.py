@@ -31,7 +31,8 @@ def harmonize_legacy_layout(df: DataFrame) -> DataFrame:
     )
 
 
-def _parse_sql(col: str) -> str:
+def parse_sql(col: str) -> str:
+    """Reference SQL of ``parse_number_text``."""
     s = f"replace(regexp_replace({col}, '^\\s+|\\s+$', '', 'g'), ',', '')"
     return f"CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST({s} AS DOUBLE) END"
 
@@ -39,9 +40,9 @@ def _parse_sql(col: str) -> str:
 # Reference SQL (DuckDB dialect) of the harmonized legacy rows, for the tests.
 HARMONIZED_LEGACY_SQL = f"""
 SELECT batch_id, Date, District, APMC_Name, Commodity,
-       {_parse_sql('Arrival_Quantity_Qtl')} AS Arrival_Quantity_Qtl,
+       {parse_sql('Arrival_Quantity_Qtl')} AS Arrival_Quantity_Qtl,
        NULL::DOUBLE AS Min_Price_Rs_Qtl, NULL::DOUBLE AS Max_Price_Rs_Qtl,
-       {_parse_sql('Modal_Price_Rs_Qtl')} AS Modal_Price_Rs_Qtl,
+       {parse_sql('Modal_Price_Rs_Qtl')} AS Modal_Price_Rs_Qtl,
        Temperature_C AS temperature, Humidity_Pct AS humidity, Rainfall_Mm AS rainfall
 FROM quotes_legacy
 """

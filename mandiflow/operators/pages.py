@@ -32,6 +32,15 @@ def extract_table_rows(pages: DataFrame) -> DataFrame:
     ).select("page_id", "row_pos", F.size("cells").cast("int").alias("n_cells"), "cells")
 
 
+def table_rows_with_page(pages: DataFrame) -> DataFrame:
+    """The rows of ``extract_table_rows`` with their page's columns, without pages that say they hold no data."""
+    rows = _with_rows(pages).where(~hx.no_data_heading("html"))
+    page = [c for c in pages.columns if c != "html"]
+    cells = rows.select(*page, F.posexplode("__rows").alias("row_pos", "__row"))
+    cells = cells.select(*page, "row_pos", hx.row_cells(F.col("__row")).alias("cells"))
+    return cells.withColumn("n_cells", F.size("cells"))
+
+
 def _status(df: DataFrame) -> DataFrame:
     n_rows = F.coalesce(F.size("__rows"), F.lit(0))
     first_cells = hx.row_cells(F.get(F.col("__rows"), 0))

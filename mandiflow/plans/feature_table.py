@@ -1,10 +1,10 @@
 """Build the ML-ready feature table from raw quotes and the two lookups.
 
-Plan: two broadcast lookup joins (the lookups are size-checked), three fills,
-five formulas in one projection, a one-pass dictionary fit, six broadcast
-dictionary joins and a final typed projection.  The fact table is scanned
-twice (fit, then encode), reading only the columns each pass needs; nothing is
-collected but the per-column label counts.
+Plan: quotes are counted per district and commodity, which is all that the category
+dictionary needs; codes are put on the rows of the two lookups; then quotes are joined
+once with each (broadcast behind a size check), filled, and five formulas computed in
+one projection.  The fact table is scanned twice, reading only the columns each pass
+needs; nothing is collected.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 from mandiflow import schemas
 from mandiflow.functions import features as fx
 from mandiflow.operators.contract import pad_missing_columns
-from mandiflow.operators.encoding import encode_categories
-from mandiflow.operators.enrich import enrich_with_lookups
+from mandiflow.operators.encoding import code_lookup, fit_category_index, join_coded_lookup
+from mandiflow.operators.enrich import impute_constants, join_crop, join_soil
+from mandiflow.session import shared_dir
 
 
 def add_agronomic_features(df: DataFrame) -> DataFrame:
@@ -45,22 +46,28 @@ def build_feature_table(
     raw: DataFrame,
     soil: DataFrame,
     crop: DataFrame,
-    index: DataFrame | None = None,
     by: list[str] | None = None,
     schema: T.StructType = schemas.FEATURE_TABLE,
     keep: list[str] | None = None,
 ) -> DataFrame:
-    """Quotes in, the fixed feature table out.
+    """Quotes in, the fixed feature table out, with category codes ranked over this output.
 
-    ``index``: a saved category dictionary; by default the dictionary is
-    refitted on this output.  ``by``: fit and apply one dictionary per group
-    (e.g. per ``batch_id``).  ``keep``: extra columns placed before the
-    contract columns (e.g. ``batch_id``).
+    ``by``: rank the codes within each group (e.g. per ``batch_id``).  ``keep``: extra
+    columns placed before the contract columns (e.g. ``batch_id``).
     """
-    feats = add_features(enrich_with_lookups(raw, soil, crop))
-    encoded = encode_categories(feats, index, by=by)
+    by = by or []
+    shared_dir(raw.sparkSession)
+    counts = raw.groupBy(*by, "District", "Commodity").agg(F.count("*").alias("n_quotes"))
+    labels = join_crop(join_soil(counts, soil), crop)
+    # Each of these small tables is used several times.
+    index = fit_category_index(labels, by=by, weight=F.col("n_quotes")).checkpoint(eager=True)
+    rows = raw
+    for lookup, key, columns in [(soil, "District", schemas.SOIL_ATTRIBUTES), (crop, "Commodity", schemas.CROP_ATTRIBUTES)]:
+        coded = code_lookup(lookup.select(key, *columns), key, index, by).checkpoint(eager=True)
+        rows = join_coded_lookup(rows, coded, key, by)
+    feats = add_features(impute_constants(rows))
     typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    return pad_missing_columns(encoded, schema).select(*(keep or []), *typed)
+    return pad_missing_columns(feats, schema).select(*(keep or []), *typed)
 
 
 # Reference SQL (DuckDB dialect) for the feature table over quotes_raw,

@@ -84,26 +84,27 @@ PAYLOAD_COLUMNS = [
 ]
 
 
+RECORD_COLUMNS = PAYLOAD_COLUMNS[:8]
+
+
 class EmptyRunError(RuntimeError):
     """Raised when a run that must land rows finds none."""
 
 
-def assemble_market_records(quotes: DataFrame, run_ts) -> DataFrame:
-    """Shape scraped quotes into raw records of the active layout for a run.
+def assemble_market_records(quotes: DataFrame, run_ts=None, keep: list[str] | None = None) -> DataFrame:
+    """Shape scraped quotes into raw records: day, district, market, commodity, quantities.
 
-    ``quotes`` carries District, Commodity and the quantity columns it has
-    (missing ones come out null); the record date is the run day and the
-    market is the district's main yard.
+    ``quotes`` carries District, Commodity and what else was read: without a Date the
+    record is of the run day, without an APMC_Name it is of the district's main yard, and
+    missing quantities are null.  ``keep``: columns placed before the record.
     """
-    run = F.lit(run_ts).cast("timestamp")
-    cols = {c: (F.col(c) if c in quotes.columns else F.lit(None)).cast("double") for c in schemas.QUANTITY_COLUMNS}
-    return quotes.select(
-        row_date(run).alias("Date"),
-        "District",
-        market_name("District").alias("APMC_Name"),
-        "Commodity",
-        *[cols[c].alias(c) for c in schemas.QUANTITY_COLUMNS],
-    )
+    found = {
+        "Date": F.col("Date") if "Date" in quotes.columns else row_date(F.lit(run_ts).cast("timestamp")),
+        "APMC_Name": F.col("APMC_Name") if "APMC_Name" in quotes.columns else market_name("District"),
+    }
+    for c in schemas.QUANTITY_COLUMNS:
+        found[c] = (F.col(c) if c in quotes.columns else F.lit(None)).cast("double")
+    return quotes.select(*(keep or []), *[found.get(c, F.col(c)).alias(c) for c in RECORD_COLUMNS])
 
 
 def join_weather(df: DataFrame, readings: DataFrame) -> DataFrame:
@@ -128,21 +129,13 @@ def quotes_from_payloads(pending: DataFrame, price_pages: DataFrame, responses:
     per_key = weather_ops.weather_per_key(responses)
     df = placeholders.join(per_key, ["Date", "District"], "left")
     status = F.when(F.col("ok"), F.lit("ok")).otherwise(F.coalesce(F.col("latest_status"), F.lit("missing")))
-    return df.select(
-        "Date",
-        "District",
-        market_name("District").alias("APMC_Name"),
-        "Commodity",
-        parse_number_text("arrival_text").alias("Arrival_Quantity_Qtl"),
-        F.lit(None).cast("double").alias("Min_Price_Rs_Qtl"),
-        F.lit(None).cast("double").alias("Max_Price_Rs_Qtl"),
-        parse_number_text("modal_text").alias("Modal_Price_Rs_Qtl"),
-        "temperature",
-        "humidity",
-        "rainfall",
-        "page_status",
-        status.alias("weather_status"),
-    )
+    read = {
+        "Arrival_Quantity_Qtl": parse_number_text("arrival_text"),
+        "Modal_Price_Rs_Qtl": parse_number_text("modal_text"),
+        "weather_status": status,
+    }
+    extra = PAYLOAD_COLUMNS[len(RECORD_COLUMNS) :]
+    return assemble_market_records(df.withColumns(read), keep=extra).select(*PAYLOAD_COLUMNS)
 
 
 def ingest_from_payloads(

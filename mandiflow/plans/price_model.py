@@ -35,8 +35,8 @@ def fit_price_model(train: DataFrame) -> PipelineModel:
         SQLTransformer(statement=_SEASON),
         StringIndexer(inputCols=labels, outputCols=[f"{c}_index" for c in labels], handleInvalid="keep"),
         OneHotEncoder(inputCols=[f"{c}_index" for c in labels], outputCols=[f"{c}_vector" for c in labels], dropLast=False),
-        VectorAssembler(inputCols=["season_cos", "season_sin"], outputCol="season"),
-        Interaction(inputCols=["Commodity_vector", "season"], outputCol="Commodity_season"),
+        VectorAssembler(inputCols=["season_cos", "season_sin"], outputCol="time_of_year"),
+        Interaction(inputCols=["Commodity_vector", "time_of_year"], outputCol="Commodity_season"),
         VectorAssembler(inputCols=["Commodity_vector", "Commodity_season", "District_vector"], outputCol="features"),
         LinearRegression(labelCol="log_price", predictionCol="log_prediction", regParam=1e-4),
     ]

@@ -79,6 +79,24 @@ QUOTES_SCRAPED = _struct(
     ("weather_status", _S),
 )
 
+# Quotes read from every row of the stored pages.
+QUOTES_HARVESTED = _struct(
+    ("page_id", _L),
+    ("row_pos", _I),
+    ("batch_id", _S),
+    ("Date", _S),
+    ("District", _S),
+    ("APMC_Name", _S),
+    ("Commodity", _S),
+    ("Arrival_Quantity_Qtl", _D),
+    ("Min_Price_Rs_Qtl", _D),
+    ("Max_Price_Rs_Qtl", _D),
+    ("Modal_Price_Rs_Qtl", _D),
+    ("temperature", _D),
+    ("humidity", _D),
+    ("rainfall", _D),
+)
+
 LEDGER = _struct(("date_scraped", _S), ("district", _S), ("apmc", _S), ("commodity", _S))
 LEDGER_COLUMNS = LEDGER.fieldNames()
 

@@ -14,7 +14,12 @@ from mandiflow import schemas
 from mandiflow.operators.legacy import HARMONIZED_LEGACY_SQL, harmonize_legacy_layout, union_batches
 from mandiflow.sources.store import read_or_empty
 
-LAYOUTS = {"active": schemas.QUOTES_RAW, "legacy": schemas.QUOTES_LEGACY, "scraped": schemas.QUOTES_SCRAPED}
+LAYOUTS = {
+    "active": schemas.QUOTES_RAW,
+    "legacy": schemas.QUOTES_LEGACY,
+    "scraped": schemas.QUOTES_SCRAPED,
+    "harvested": schemas.QUOTES_HARVESTED,
+}
 
 
 def land_batches(df: DataFrame, store: str, layout: str) -> None:
@@ -29,9 +34,14 @@ def land_batches(df: DataFrame, store: str, layout: str) -> None:
     )
 
 
+def read_layout(spark: SparkSession, store: str, layout: str) -> DataFrame:
+    """The rows landed in one layout, as they were landed."""
+    return read_or_empty(spark, f"{store}/{layout}", LAYOUTS[layout])
+
+
 def read_batches(spark: SparkSession, store: str) -> DataFrame:
     """All landed rows in the active layout with their ``layout``; quantities are doubles."""
-    rows = {layout: read_or_empty(spark, f"{store}/{layout}", schema) for layout, schema in LAYOUTS.items()}
+    rows = {layout: read_layout(spark, store, layout) for layout in LAYOUTS}
     rows["active"] = rows["active"].withColumns({c: F.col(c).cast("double") for c in schemas.QUANTITY_COLUMNS})
     rows["legacy"] = harmonize_legacy_layout(rows["legacy"])
     tagged = [df.withColumn("layout", F.lit(layout)) for layout, df in rows.items()]

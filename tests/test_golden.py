@@ -5,7 +5,6 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from mandiflow import schemas
-from mandiflow.operators import encoding
 from mandiflow.plans.feature_table import build_feature_table
 
 # Lookups made up for this test.
@@ -74,9 +73,7 @@ def test_codes_equal_string_indexer(spark, small):
     from mandiflow import jobs
 
     enriched = jobs.enrich_with_lookups(spark, small)
-    ours = encoding.encode_categories(enriched).select(
-        "batch_id", "APMC_Name", "Date", *schemas.CATEGORICAL_COLUMNS, *[f"{c}_Encoded" for c in schemas.CATEGORICAL_COLUMNS]
-    )
+    ours = jobs.build_feature_table(spark, small)
     for c in schemas.CATEGORICAL_COLUMNS:
         model = StringIndexer(
             inputCol=c, outputCol="__ml", handleInvalid="keep", stringOrderType="frequencyDesc"
@@ -94,4 +91,5 @@ def test_lookup_joins_are_broadcast_and_no_python_udf(spark, small):
     plan = jobs.build_feature_table(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+    assert plan.count("BroadcastHashJoin") <= 4
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan

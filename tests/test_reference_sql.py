@@ -6,7 +6,7 @@ import pytest
 
 from mandiflow import jobs
 from mandiflow.operators import dedup, ledger, legacy, market_weeks, prices, quality, scope, weather
-from mandiflow.plans import cleansed_features, feature_table, ingest, publish
+from mandiflow.plans import cleansed_features, feature_table, ingest, publish, run_history
 from mandiflow.sources import layouts, store
 from mandiflow.streaming import quotes as stream_quotes
 from tests.helpers import assert_same_rows
@@ -63,6 +63,8 @@ CASES = [
     ("mixed_layout_store", layouts.ALL_LAYOUTS_SQL),
     ("weather_coverage", weather.WEATHER_COVERAGE_SQL),
     ("cleansed_feature_table", cleansed_features.CLEANSED_FEATURES_SQL),
+    ("weekly_run_history", run_history.WEEKLY_RUN_HISTORY_SQL),
+    ("upsert_feature_history", run_history.history_sql(feature_table.PER_BATCH_FEATURES_SQL)),
     ("weekly_market_report", market_weeks.weekly_market_sql(cleansed_features.CLEANSED_QUOTES_SQL)),
 ]
 
