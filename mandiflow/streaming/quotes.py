@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mandiflow import schemas
 from mandiflow.operators import encoding
-from mandiflow.operators.dedup import first_per_key
 from mandiflow.operators.enrich import enrich_with_lookups
 from mandiflow.operators.ledger import landed_keys
 from mandiflow.plans.feature_table import add_features
@@ -20,7 +19,6 @@ from mandiflow.sources import store
 
 KEY3 = ["Date", "District", "Commodity"]
 FIRST = ["landed_at", "APMC_Name", "batch_id"]
-_EPOCH = T.StructField("epoch", T.LongType())
 
 
 # Default trigger: process everything landed so far, then stop (a scheduled
@@ -48,23 +46,23 @@ def ingest_once_stream_schema() -> T.StructType:
 
 def read_ingested(spark: SparkSession, out_path: str) -> DataFrame:
     """The rows that the ingest-once stream has emitted so far."""
-    schema = ingest_once_stream_schema()
-    return store.read_or_empty(spark, out_path, T.StructType([*schema.fields, _EPOCH])).select(schema.names)
+    return store.read_or_empty(spark, out_path, ingest_once_stream_schema())
 
 
-def emit_new_keys(batch: DataFrame, epoch: int, out_path: str) -> None:
-    """Write the quotes of a micro-batch whose (Date, District, Commodity) is new.
+def new_quotes(stream: DataFrame, allowance: str | None = None) -> DataFrame:
+    """The first quote seen of each (Date, District, Commodity), across all micro-batches.
 
-    Earlier output is read for the days of the batch only.  Each epoch has its own
-    partition, which a repeated epoch replaces, so a restart emits nothing twice.
-    Rows may arrive in any order and none is dropped for being late.
+    Spark's state store holds the keys, one partition per task.  Without an allowance it
+    holds them for good, so rows may arrive in any order.  With one (e.g. "60 days"), keys
+    older than the latest Date by more than that are forgotten, which bounds the state, and
+    rows that late are dropped.
     """
-    spark = batch.sparkSession
-    first = first_per_key(batch, KEY3, FIRST).select(*schemas.RAW_COLUMNS[:12])
-    written = store.read_or_empty(spark, out_path, T.StructType([*ingest_once_stream_schema().fields, _EPOCH]))
-    earlier = store.in_range_of(written.where(F.col("epoch") < epoch), "Date", batch.select("Date"))
-    new = first.join(earlier.select(*KEY3), KEY3, "left_anti").withColumn("epoch", F.lit(epoch).cast("long"))
-    new.write.partitionBy("epoch").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(out_path)
+    columns = ingest_once_stream_schema().names
+    if allowance is None:
+        return stream.select(*columns).dropDuplicates(KEY3)
+    day = F.try_to_timestamp("Date", F.lit("yyyy-MM-dd"))
+    timed = stream.select(*columns, day.alias("market_day")).withWatermark("market_day", allowance)
+    return timed.dropDuplicates([*KEY3, "market_day"]).select(*columns)
 
 
 def stream_ingest_once(
@@ -74,13 +72,27 @@ def stream_ingest_once(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    allowance: str | None = None,
 ) -> StreamingQuery:
-    """Run the ingest-once stream over the files landed so far, appending to ``out_path``."""
-    stream = read_quote_stream(spark, batch_store, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda batch, epoch: emit_new_keys(batch, epoch, out_path)).option(
-        "checkpointLocation", checkpoint
+    """Run the ingest-once stream over the files landed so far, appending to ``out_path``.
+
+    Keys are kept on the executors' disks and saved with the checkpoint; the file sink
+    records which files belong to a completed micro-batch, so a restart emits nothing twice.
+    """
+    writer = (
+        new_quotes(read_quote_stream(spark, batch_store, max_files_per_trigger), allowance)
+        .writeStream.format("parquet")
+        .option("path", out_path)
+        .option("checkpointLocation", checkpoint)
     )
-    return start(writer, trigger)
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    # A query takes its settings over when it starts.
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return start(writer, trigger)
+    finally:
+        spark.conf.set(setting, before)
 
 
 def feature_stream(stream: DataFrame, soil: DataFrame, crop: DataFrame, index: DataFrame) -> DataFrame:

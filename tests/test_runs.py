@@ -1,5 +1,6 @@
 """Run properties: repeats add nothing, restarts lose and repeat nothing."""
 
+import datetime
 import os
 import uuid
 
@@ -147,7 +148,7 @@ def test_stream_ledger_and_counts_survive_restart(spark, small, tmp_root):
 
 def test_late_rows_are_quarantined(spark, tmp_root):
     base = _fresh(tmp_root, "late")
-    ts = __import__("datetime").datetime(2024, 6, 1)
+    ts = datetime.datetime(2024, 6, 1)
 
     def row(batch, date, district):
         return (batch, date, district, f"{district}-Market-Yard", "Onion", 1, 1, 2, 1, 1.0, 1.0, 0.0, ts)
@@ -222,3 +223,19 @@ def test_repair_keeps_the_run_that_landed_a_key(spark, small):
     repaired = ledger_ops.rebuild_ledger(raw, empty)
     assert repaired.count() == ledger_ops.landed_keys(raw).count()
     assert repaired.where("logged_by IS NULL").count() == 0
+
+
+def test_ingest_once_with_an_allowance_forgets_old_keys(spark, tmp_root):
+    """Made-up quotes: a repeated key within the allowance is held back, one far behind it is dropped."""
+    base = _fresh(tmp_root, "allowance")
+    landed = datetime.datetime(2024, 6, 1)
+
+    def land(batch, *days):
+        rows = [(batch, day, "A", "A-Market-Yard", "Onion", 1, 1, 2, 1, 1.0, 1.0, 0.0, landed) for day in days]
+        store.land_raw_batches(spark.createDataFrame(rows, schemas.QUOTES_RAW), f"{base}/batches")
+        args = (spark, f"{base}/batches", f"{base}/out", f"{base}/ck")
+        sq.stream_ingest_once(*args, allowance="60 days").awaitTermination()
+        return sorted(r.Date for r in sq.read_ingested(spark, f"{base}/out").collect())
+
+    assert land("20240601_000000", "2024-05-01", "2024-06-01") == ["2024-05-01", "2024-06-01"]
+    assert land("20240602_000000", "2024-05-01", "2024-05-02", "2024-01-01") == ["2024-05-01", "2024-05-02", "2024-06-01"]
