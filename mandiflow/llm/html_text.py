@@ -6,14 +6,16 @@ browser does not show are skipped.  Rendering keeps blocks on lines of their own
 marks list items, and lines up the cells of a table.
 
 A null page gives a null text, a page without visible text an empty one.  Only
-``page_id`` and ``html`` are read.
+``page_id`` and ``html`` are read.  Repeated rows are rendered one by one, and an
+empty table gives an empty table.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Set
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -40,12 +42,21 @@ IMPLIED_ENDS = {
     "thead": ({"caption"}, {"table"}),
     "tfoot": ({"td", "th", "tr", "thead", "tbody"}, {"table"}),
 }
-# Deeper elements become siblings, as in browsers; their text is kept.
+# What may stand in the head of a page; anything else begins its body.
+HEAD_CONTENT = frozenset("base basefont bgsound link meta noscript noframes script style template title".split())
+# Text of deeper elements goes to the element at this depth.
 MAX_DEPTH = 200
-
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
+# Columns are lined up to this width; longer cells stand out.
+ALIGNED_CHARS = 30
+
+_VALUE = r"\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>\"'][^\s>]*+))?+"
+_ATTRIBUTE = re.compile(rf"(=[^\s/>=]*+|[^\s/>=]++)(?:{_VALUE})?+")
+_ATTRIBUTES = rf"(?:[\s/]++|{_ATTRIBUTE.pattern})*+"
+# A comment or tag that never ends takes the rest of the page, as in browsers.
+_TAG = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<(?:[!?]|/[^a-zA-Z>])[^>]*+(?:>|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)", re.S
+)
 _MAY_HIDE = re.compile(r"hidden|style", re.I)
-_ATTRIBUTE = re.compile(r"([^\s/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S+)))?")
 _SHOWN_BY = re.compile(r"(?:^|;|\*/)\s*(display|visibility)\s*:\s*([a-z-]+)", re.I)
 _SPACE = re.compile(r"[ \t\n\f\r]+")
 
@@ -73,42 +84,79 @@ def hides(attributes: str) -> bool:
 def parse(page: str) -> Node:
     root = Node("body")
     open_nodes = [root]
+    n_open = Counter(["body"])
+    unclosed: set[str] = set()
+    in_body = False
     at = 0
 
-    def close(tags: set[str] | frozenset[str], until: set[str] | frozenset[str]) -> None:
+    def cut(depth: int) -> None:
+        n_open.subtract(n.tag for n in open_nodes[depth:])
+        del open_nodes[depth:]
+
+    def close(tags: Set[str], until: Set[str]) -> None:
+        if not any(n_open[t] for t in tags):
+            return
         for depth in range(len(open_nodes) - 1, 0, -1):
             if open_nodes[depth].tag in until:
                 break
             if open_nodes[depth].tag in tags:
-                del open_nodes[depth:]
+                cut(depth)
+
+    def add(node: Node, stays_open: bool) -> None:
+        parent = open_nodes[-1]
+        if len(open_nodes) < MAX_DEPTH:
+            parent.children.append(node)
+        elif not node.hidden:
+            # The element itself only breaks the line; what it holds goes to its parent.
+            parent.children.append(Node(node.tag))
+            node.children = parent.children
+        if stays_open:
+            open_nodes.append(node)
+            n_open[node.tag] += 1
+
+    def add_text(text: str) -> None:
+        if open_nodes[-1].tag == "head" and not text.isspace():
+            cut(len(open_nodes) - 1)
+        open_nodes[-1].children.append(html.unescape(text))
 
     while found := _TAG.search(page, at):
         if found.start() > at:
-            open_nodes[-1].children.append(html.unescape(page[at : found.start()]))
+            add_text(page[at : found.start()])
         at = found.end()
-        if not found[2]:
+        if not found["tag"]:
+            continue
+        tag = found["tag"].lower()
+        if found["end"]:
+            if n_open[tag] > (tag == "body"):
+                depth = next(i for i in range(len(open_nodes) - 1, -1, -1) if open_nodes[i].tag == tag)
+                if tag in BLOCKS or not any(n.tag in ("td", "th", "table") for n in open_nodes[depth + 1 :]):
+                    cut(depth)
             continue
-        tag = found[2].lower()
-        if found[1]:
-            depth = next((i for i in range(len(open_nodes) - 1, 0, -1) if open_nodes[i].tag == tag), 0)
-            if depth and not (tag not in BLOCKS and any(n.tag in ("td", "th", "table") for n in open_nodes[depth + 1 :])):
-                del open_nodes[depth:]
+        if tag == "head" and in_body:
             continue
+        if tag not in HEAD_CONTENT and tag != "html":
+            in_body = True
+            if open_nodes[-1].tag == "head":
+                cut(len(open_nodes) - 1)
         if tag in IMPLIED_ENDS:
             close(*IMPLIED_ENDS[tag])
         elif tag in BLOCKS:
             close({"p"}, {"td", "th", "li", "div", "table"})
-        node = Node(tag, tag in HIDDEN or hides(found[3]))
-        open_nodes[-1].children.append(node)
-        if tag in RAW:
+        if tag in ("td", "th") and open_nodes[-1].tag in ("table", "thead", "tbody", "tfoot"):
+            add(Node("tr"), True)
+        node = Node(tag, tag in HIDDEN or hides(found["attributes"]))
+        closed = tag in VOID or (tag in ("svg", "math") and found["attributes"].endswith("/"))
+        if tag in RAW and tag not in unclosed:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             if end or tag in ("script", "style"):
                 node.children.append(html.unescape(page[at : end.start()]) if end else "")
                 at = end.end() if end else len(page)
-        elif tag not in VOID and len(open_nodes) < MAX_DEPTH:
-            open_nodes.append(node)
+                closed = True
+            else:
+                unclosed.add(tag)
+        add(node, not closed and tag not in RAW)
     if at < len(page):
-        open_nodes[-1].children.append(html.unescape(page[at:]))
+        add_text(page[at:])
     return root
 
 
@@ -164,14 +212,25 @@ def _table(table: Node, out: Layout) -> None:
         for cell in row.children:
             inner = Layout()
             _render(cell, inner)
-            text = _SPACE.sub(" ", "".join(inner.parts)).strip()
+            text = "".join(inner.parts).strip()
             if text or isinstance(cell, Node):
                 cells.append(text)
         rows.append(cells)
-    widths = [max(len(r[i]) for r in rows if i < len(r)) for i in range(max(map(len, rows), default=0))]
+    # A row with a cell of several lines is no row of a grid: its cells follow each other.
+    grid = [row for row in rows if not any("\n" in cell for cell in row)]
+    widths = [0] * max(map(len, grid), default=0)
+    for row in grid:
+        for i, cell in enumerate(row):
+            if widths[i] < len(cell) <= ALIGNED_CHARS:
+                widths[i] = len(cell)
     for row in rows:
-        out.text("  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip(), exact=True)
-        out.line()
+        if any("\n" in cell for cell in row):
+            lines = [line for cell in row for line in [*cell.split("\n"), ""]]
+        else:
+            lines = ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip()]
+        for line in lines:
+            out.text(line, exact=True)
+            out.line(1 if line else 2)
 
 
 def _render(node: Node | str, out: Layout, exact: bool = False) -> None:
