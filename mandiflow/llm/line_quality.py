@@ -5,12 +5,14 @@ Each line is judged by itself and removed when it looks like page furniture:
 * navigation: three or more short entries set apart by ``|``, ``·``, ``»`` or the like
   with spaces around them; quoted mail, rows of tables, markup and code are content,
 * boilerplate: a licence, copyright, cookie or sharing notice of few words,
-* punctuation: many words that end in a repeated mark, or many words and no mark at all.
+* punctuation: many words that end in a repeated mark, or many words and no mark at all
+  (except in Thai and Lao, which have no sentence marks).
 
 A document is rejected when the removed lines held more than ``MAX_LOST`` of its
 characters, or when it is too short or repeats itself too much (``base_failed``).
 
-A null text has no words and is rejected.  Extra columns are not read.
+A null text has no words and is rejected.  Extra columns are not read.  Repeated rows are
+judged one by one, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -43,14 +45,20 @@ NO_MENU = r"^[\x20\x09]*[>|]|\x20--?[a-z]"
 BOILERPLATE = (
     r"(?i)\b(all rights reserved|licensed under|released under|is licensed under|copyright \(c\)"
     r"|privacy policy|terms of (use|service)|cookie (policy|settings)|accept (all )?cookies"
-    r"|subscribe to our newsletter|share this (page|article)|click here|javascript (is )?(required|disabled))"
+    r"|subscribe to our newsletter|share this (page|article)|javascript (is )?(required|disabled))"
 )
 NOTICE_WORDS = 25
-# A word that ends in two or more marks of the same kind, as in "word!!" or "word%%%".
-MARKED_WORD = r"([!?#*$%&])\1+(?=[\x20\x09-\x0D]|$)"
+# An invitation to click is a notice when little else is on the line.
+CLICK_HERE = r"(?i)\bclick here\b"
+CLICK_WORDS = 8
+# A word that begins with a letter or digit and ends in two or more marks of the same kind, as in
+# "word!!" or "word%%%".  One in a line may be emphasis or code.
+MARKED_WORD = r"([!?#*$%&])\1+(?=[\x20\x09-\x0D]|$)(?<=(?:^|[\x20\x09-\x0D])[\p{L}\p{N}][^\x20\x09-\x0D]{0,60})"
+MIN_MARKED_WORDS = 2
 MAX_MARKED_WORDS = 0.3
 # A line of so many words without a single punctuation mark is a word list, not prose.
 UNPUNCTUATED_WORDS = 40
+PUNCTUATED = r"[\p{P}\u0E00-\u0EFF]"
 
 
 def words_of(text: Column) -> Column:
@@ -65,8 +73,9 @@ def line_fails(line: Column) -> Column:
     return (
         ((entry_marks >= 2) & (F.length(line) <= ENTRY_CHARS * (entry_marks + 1)) & ~line.rlike(NO_MENU))
         | ((n_words <= NOTICE_WORDS) & (line.contains("©") | line.rlike(BOILERPLATE)))
-        | (marked > MAX_MARKED_WORDS * n_words)
-        | ((n_words >= UNPUNCTUATED_WORDS) & ~line.rlike(r"\p{P}"))
+        | ((n_words <= CLICK_WORDS) & line.rlike(CLICK_HERE))
+        | ((marked >= MIN_MARKED_WORDS) & (marked > MAX_MARKED_WORDS * n_words))
+        | ((n_words >= UNPUNCTUATED_WORDS) & ~line.rlike(PUNCTUATED))
     )
 
 

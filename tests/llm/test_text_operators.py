@@ -8,6 +8,7 @@ import os
 import random
 import re
 import struct
+import time
 import uuid
 import zlib
 from collections import Counter
@@ -163,6 +164,21 @@ def test_quality_keeps_code_quotes_and_tables(spark):
     assert _failing(spark, content + menus) == set(menus)
 
 
+def test_quality_keeps_markdown_formulas_and_thai(spark):
+    content = [
+        "## Introduction",
+        "**Note**",
+        "**Name:** Bob",
+        "$$",
+        "a && b",
+        "x ** 2",
+        "For a list of all farms that sell figs in winter, click here and choose your town from the map.",
+        "ตลาด " * 50,
+    ]
+    noise = ["Buy!! now!!", "word%%% other## more", "Click here to continue", "figs " * 50]
+    assert _failing(spark, content + noise) == set(noise)
+
+
 def test_quality_finds_the_copyright_sign(spark):
     notices = ["© 2024 Acme Ltd", "Copyright © 2024 Acme"]
     assert _failing(spark, [*notices, "Figs cost more in 2024."]) == set(notices)
@@ -256,6 +272,32 @@ def test_only_hidden_elements_are_left_out():
         assert html_text.page_text(f"<div {attributes}>text</div>") == "", attributes
 
 
+def test_pages_that_authors_wrote_loosely():
+    pages = {
+        "<html><head><title>T</title><body><p>Hello world": "Hello world",
+        "<head><meta charset=utf-8>Hello": "Hello",
+        '<div class="a"">Hello</div><p class="b">World</p>': "Hello\n\nWorld",
+        "<p title=it's>One</p><p>Two it's</p>": "One\n\nTwo it's",
+        "<svg/>after": "after",
+        "<svg><path d='M0'/><text>no</text></svg>after": "after",
+        "<table><td>a<td>b<tr><td>c</table>": "a  b\nc",
+        "<table><tr><td><h2>Figs</h2><p>Fresh</p><ul><li>one<li>two</ul><td>side</table>end": "Figs\n\nFresh\n\n- one\n- two\n\nside\n\nend",
+        "<div>" * 250 + "<p hidden>secret</p>shown": "shown",
+        "5 < 6 and <b>7</b> > 6<!-- no end": "5 < 6 and 7 > 6",
+    }
+    for page, text in pages.items():
+        assert html_text.page_text(page) == text, page
+
+
+def test_page_text_stays_small_and_quick():
+    wide = "<table><tr><td>" + "x" * 60_000 + "".join("<tr><td>a<td>b" for _ in range(5000)) + "</table>"
+    assert len(html_text.page_text(wide)) < 3 * len(wide)
+    begun = time.process_time()
+    for part in ('<a "', "<a b='", "<!", "<title>", "<b></i>", "</ "):
+        html_text.page_text(part * (400_000 // len(part)))
+    assert time.process_time() - begun < 10
+
+
 def test_archive_audit_finds_the_damage(spark, tmp_root):
     rows = [(f"http://example.com/{i}", None if i == 4 else f"<p>page é {i}</p>\r\n\r\nWARC/1.1") for i in range(60)]
     place = f"{tmp_root}/{uuid.uuid4().hex}"
@@ -286,6 +328,22 @@ def test_archive_audit_locates_damaged_headers_and_lost_records(spark, tmp_root)
     assert found == [(20, "changed"), (40, "changed"), (60, "changed"), (80, "changed"), (100, "missing"), (120, "added")]
 
 
+def test_archive_audit_reads_up_to_a_damaged_block(spark, tmp_root):
+    place = f"{tmp_root}/{uuid.uuid4().hex}"
+    rng = random.Random(8)
+    rows = [(f"http://example.com/{i}", "".join(rng.choices("abcdefgh", k=3000))) for i in range(200)]
+    pages = spark.createDataFrame(rows, "url string, html string").coalesce(1)
+    ours, theirs = (warc_fixity.write_archive(pages, "url", "html", f"{place}/{name}") for name in "ab")
+    (file,) = [f"{theirs}/{name}" for name in os.listdir(theirs) if name.startswith("part-")]
+    with open(file, "r+b") as f:
+        # Corrupted on purpose, past the middle of the file.
+        f.seek(os.path.getsize(file) * 3 // 4)
+        f.write(b"\xff" * 64)
+    os.remove(f"{theirs}/.{os.path.basename(file)}.crc")
+    found = sorted(r.number for r in warc_fixity.audit(spark, ours, theirs).collect())
+    assert found and found[0] > 100
+
+
 def test_repeated_strings(docs, texts):
     length = 60
     raw = {i: (t or "").encode() for i, t in texts.items()}
