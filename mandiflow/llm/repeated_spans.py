@@ -8,13 +8,15 @@ lowest is taken.  That keeps one suffix in about ``length / 4`` bytes.
 Nothing is sorted: only equality of ``length`` bytes matters, not the order of the
 suffixes, and groups of equal hashes give just that.
 
-1. Sampled suffixes are named by the bytes that every string around them shares
-   (their core) and grouped by name; those with a name of their own are done.
-2. The names are refined once, by all bytes that the strings around a sample
-   cover (its context).  Samples with equal contexts repeat in full.
-3. What remains are samples with equal cores and different contexts.  For one
-   sample per context, every string around it is hashed whole, and strings with
-   equal hashes are repeats.
+1. A sampled suffix stands for the strings that start in a short range before it.
+   It is named by the bytes that all of them share (its core), and suffixes with a
+   core of their own are done.
+2. The others get a second name, from all bytes that their strings cover (the
+   context).  Suffixes with equal contexts repeat in full.
+3. Where cores are equal and contexts differ, some of the strings may repeat.  One
+   range per context is cut into parts, at fixed distances from the sampled suffix,
+   and the parts are named and compared in the same way; what still differs is cut
+   into single strings.
 
 Names are 128-bit hashes, so equal names mean equal bytes.  Every string is
 judged on the input, overlaps and repeats within a document included; matches
@@ -25,6 +27,7 @@ its strings a repeat and is cut like the first.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -57,8 +60,8 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def sample_suffixes(data: np.ndarray, first: SpanHashes, second: SpanHashes, length: int) -> tuple[np.ndarray, ...]:
-    """``low, high, core, context`` of each sampled suffix of ``data``: the range of
-    string starts that it stands for, and its two names."""
+    """``low, more, ahead, core, context`` of each sampled suffix of ``data``: the first string
+    start that it stands for, how many follow, its distance from the first, and its two names."""
     width = length // 2
     sums = first.sums(data)
     starts = np.arange(len(data) - length + width)
@@ -69,13 +72,31 @@ def sample_suffixes(data: np.ndarray, first: SpanHashes, second: SpanHashes, len
     at = sample[low]
     core = first.spans(sums, at, at + length - width + 1)
     context = second.spans(second.sums(data), low, high + length) + mix((at - low).astype(np.uint64))
-    return low, high, core.view(np.int64), context.view(np.int64)
+    return low, high - low, at - low, core.view(np.int64), context.view(np.int64)
+
+
+def cut_range(
+    data: np.ndarray, more: int, ahead: int, step: int, first: SpanHashes, second: SpanHashes, length: int
+) -> tuple[np.ndarray, ...]:
+    """The range of string starts 0 to ``more`` of ``data`` in parts of up to ``step`` starts, with
+    the columns of ``sample_suffixes``.  Parts end at multiples of ``step`` before ``ahead``, so that
+    equal strings fall into parts that share the same bytes."""
+    part = (ahead - np.arange(more + 1)) // step
+    ends = np.flatnonzero(np.diff(part))
+    low, high = np.r_[0, ends + 1], np.r_[ends, more]
+    at = ahead - part[low] * step
+    core = first.spans(first.sums(data), at, at - step + 1 + length)
+    context = second.spans(second.sums(data), low, high + length) + mix((at - low).astype(np.uint64))
+    return low, high - low, ahead - low, core.view(np.int64), context.view(np.int64)
 
 
 def _hashes(length: int) -> tuple[SpanHashes, SpanHashes]:
     return SpanHashes(_CHUNK + length, 1), SpanHashes(_CHUNK + length, 2)
 
 
+_RANGES = "doc_id long, low long, more long, ahead long, core long, context long"
+
+
 def sampled(docs: DataFrame, length: int) -> DataFrame:
     """All sampled suffixes of ``docs``."""
 
@@ -86,58 +107,69 @@ def sampled(docs: DataFrame, length: int) -> DataFrame:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                 for at in range(0, len(data) - length + 1, _CHUNK):
-                    low, high, *names = sample_suffixes(data[at : at + _CHUNK + length - 1], first, second, length)
-                    parts.append((np.full(len(low), doc_id), low + at, high + at, *names))
-            columns = [np.concatenate(c) for c in zip(*parts)] or [np.zeros(0, np.int64)] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "low", "high", "core", "context"])
+                    low, *rest = sample_suffixes(data[at : at + _CHUNK + length - 1], first, second, length)
+                    parts.append((np.full(len(low), doc_id), low + at, *rest))
+            columns = [np.concatenate(c) for c in zip(*parts)] or [np.zeros(0, np.int64)] * 6
+            names = ["doc_id", "low", "more", "ahead", "core", "context"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
+
+    return docs.select("doc_id", "text").mapInArrow(sample, _RANGES)
+
+
+def _cut_ranges(texts: DataFrame, ranges: DataFrame, step: int, length: int) -> DataFrame:
+    """Each of ``ranges`` in parts of up to ``step`` string starts."""
+    place = F.struct("low", "more", "ahead", "open")
+    per_doc = ranges.groupBy("doc_id").agg(F.collect_list(place).alias("ranges"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, second = _hashes(length)
+        for batch in batches:
+            for doc_id, text, ranges in zip(*(batch.column(i) for i in range(3))):
+                data = np.frombuffer(text.as_py().encode(), np.uint8)
+                parts = []
+                for r in ranges.as_py():
+                    begin, more = r["low"], r["more"]
+                    low, *rest = cut_range(data[begin : begin + more + length], more, r["ahead"], step, first, second, length)
+                    parts.append((np.full(len(low), doc_id.as_py()), low + begin, *rest, np.full(len(low), r["open"])))
+                names = ["doc_id", "low", "more", "ahead", "core", "context", "open"]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], names=names)
 
-    return docs.select("doc_id", "text").mapInArrow(sample, "doc_id long, low long, high long, core long, context long")
+    return texts.join(per_doc, "doc_id").select("doc_id", "text", "ranges").mapInArrow(cut, f"{_RANGES}, open boolean")
 
 
-def _elsewhere(start: str) -> Column:
+def _elsewhere() -> Column:
     """Whether the rows of a group lie at two places or more."""
-    place = F.xxhash64("doc_id", start)
-    return (F.min(place) != F.max(place)).alias("again")
+    return ((F.min("doc_id") != F.max("doc_id")) | (F.min("low") != F.max("low"))).alias("again")
+
+
+def _compare(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Those of ``ranges`` whose core occurs again, and one range for each of their contexts.
+
+    Ranges that are not ``open`` are known to repeat; they are there for others to match."""
+    cores = ranges.groupBy("core").agg(_elsewhere(), F.max("open").alias("open")).where("again AND open")
+    met = written(ranges.join(written(cores.select("core"), "suffix_cores"), "core"), "suffix_matches")
+    one = F.min(F.struct("doc_id", "low", "more", "ahead", "open")).alias("one")
+    return met, written(met.groupBy("core", "context").agg(_elsewhere(), one), "suffix_contexts")
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> tuple[DataFrame, DataFrame]:
     """The byte ranges ``doc_id, begin, end`` covered by repeated strings (they may
     overlap), and ``doc_id, text`` of all documents that may have one."""
-    samples = written(sampled(docs, length), "suffix_samples")
-    cores = samples.groupBy("core").agg(_elsewhere("low"), (F.min("context") != F.max("context")).alias("varied"))
-    met = written(samples.join(written(cores.where("again").drop("again"), "suffix_cores"), "core"), "suffix_matches")
-    texts = written(docs.select("doc_id", "text").join(met.select("doc_id").distinct(), "doc_id"), "suffix_texts")
-
-    place = F.struct("doc_id", "low", "high")
-    contexts = written(met.groupBy("core", "context").agg(_elsewhere("low"), F.min(place).alias("one"), F.first("varied").alias("varied")), "suffix_contexts")
-    whole = met.join(contexts.where("again").select("core", "context"), ["core", "context"])
-    spans = whole.select("doc_id", F.col("low").alias("begin"), (F.col("high") + length).alias("end"))
-
-    ranges = contexts.where("varied").groupBy(F.col("one.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("one.low", "one.high", (~F.col("again")).alias("open"))).alias("ranges")
-    )
-
-    def name_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = _hashes(length)
-        for batch in batches:
-            for doc_id, text, ranges in zip(*(batch.column(i) for i in range(3))):
-                data = np.frombuffer(text.as_py().encode(), np.uint8)
-                names = []
-                # Neighbouring ranges share their running sums.
-                for low, high, is_open in sorted((r["low"], r["high"], r["open"]) for r in ranges.as_py()):
-                    part = data[low : high + length]
-                    starts = np.arange(high - low + 1)
-                    a, b = (h.spans(h.sums(part), starts, starts + length).view(np.int64) for h in (first, second))
-                    names.append((np.full(len(a), doc_id.as_py()), starts + low, np.full(len(a), is_open), a, b))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*names)], names=["doc_id", "begin", "open", "a", "b"])
-
-    strings = written(
-        texts.join(ranges, "doc_id").select("doc_id", "text", "ranges").mapInArrow(name_strings, "doc_id long, begin long, open boolean, a long, b long"),
-        "suffix_strings",
-    )
-    twice = written(strings.groupBy("a", "b").agg(_elsewhere("begin"), F.max("open").alias("open")).where("again AND open").select("a", "b"), "suffix_repeats")
-    edges = strings.where("open").join(twice, ["a", "b"]).select("doc_id", "begin", (F.col("begin") + length).alias("end"))
-    return spans.unionByName(edges), texts
+    ranges = written(sampled(docs, length), "suffix_samples").withColumn("open", F.lit(True))
+    spans = texts = None
+    # Parts of as many starts as there are parts in a range keep both steps short.
+    for step in (math.isqrt(length // 2), 1, 0):
+        met, contexts = _compare(ranges)
+        if texts is None:
+            texts = written(docs.select("doc_id", "text").join(met.select("doc_id").distinct(), "doc_id"), "suffix_texts")
+        whole = met.where("open").join(contexts.where("again").select("core", "context"), ["core", "context"])
+        found = whole.select("doc_id", F.col("low").alias("begin"), (F.col("low") + F.col("more") + length).alias("end"))
+        spans = spans.unionByName(found) if spans else found
+        if step:
+            varied = contexts.groupBy("core").agg(F.count("*").alias("n")).where("n > 1")
+            partly = contexts.join(varied, "core").select("one.*", "again").withColumn("open", F.expr("open AND NOT again"))
+            ranges = written(_cut_ranges(texts, partly, step, length), "suffix_parts")
+    return spans, texts
 
 
 def is_long(passage: bytes, length: int, words: int) -> bool:
