@@ -1,7 +1,8 @@
 """WARC archives in Spark, and a Merkle audit of two copies of one.
 
-An archive is a folder of WARC 1.1 files, written by Spark's text writer: a record
-is one string, and the blank lines that end it are the line separator.
+An archive is a folder of gzipped WARC 1.1 files, written by Spark's text writer: a
+record is one string, and the blank lines that end it are the line separator.  Offsets
+are those in the unpacked file.  Where a file can't be unpacked further, it ends.
 
 The audit hashes every record.  Records are matched by their WARC-Record-ID (equal
 IDs in a file by their order), and their places in the tree follow from the ID, so a
@@ -12,13 +13,15 @@ children compared, so the work after hashing follows the damage, not the archive
 A record ends where its length says, if its content then has the digest of its header
 or, without a digest, if another record follows.  Otherwise its header or content is
 damaged, and it ends where the next record begins.  Blank lines between records are
-not compared.  A null payload is an empty record.
+not compared.  A null payload is an empty record, equal rows are records of their own, and
+an empty table makes an archive without records.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -30,6 +33,7 @@ from mandiflow.llm.tables import written
 
 FANOUT = 16
 RECORDS_PER_FILE = 10_000
+_BLOCK = 1 << 16
 _CRLF = "\r\n"
 _LENGTH = re.compile(rb"^content-length:\s*(\d+)", re.I | re.M)
 _DIGEST = re.compile(rb"^warc-block-digest:\s*sha256:([0-9a-f]{64})\s", re.I | re.M)
@@ -57,7 +61,9 @@ def resource_record(uri: str, payload: str) -> Column:
 
 def write_records(rows: DataFrame, record: Column, path: str) -> str:
     """Write the ``record`` of every row."""
-    rows.select(record.alias("value")).write.option("lineSep", _CRLF * 2).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    rows.select(record.alias("value")).write.option("lineSep", _CRLF * 2).option("maxRecordsPerFile", RECORDS_PER_FILE).text(
+        path, compression="gzip"
+    )
     return path
 
 
@@ -66,6 +72,24 @@ def write_archive(payloads: DataFrame, uri: str, payload: str, path: str) -> str
     return write_records(payloads, resource_record(uri, payload), path)
 
 
+def _unpacked(content: bytes) -> bytes:
+    """``content`` without its gzip packing, as far as it is sound."""
+    if not content.startswith(b"\x1f\x8b"):
+        return content
+    parts = []
+    while content:
+        unpack = zlib.decompressobj(wbits=31)
+        try:
+            for at in range(0, len(content), _BLOCK):
+                parts.append(unpack.decompress(content[at : at + _BLOCK]))
+                if unpack.eof:
+                    break
+        except zlib.error:
+            break
+        content = unpack.unused_data + content[at + _BLOCK :]
+    return b"".join(parts)
+
+
 def _record_end(whole: bytes, at: int) -> tuple[int, int]:
     """Where the header and the whole of the record at ``at`` end."""
     body, sound_to = whole.find(b"\r\n\r\n", at) + 4, at + 1
@@ -97,7 +121,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column(0), batch.column(1)):
-                whole, rows, key = content.as_py(), [], ""
+                whole, rows, key = _unpacked(content.as_py()), [], ""
                 data, seen = memoryview(whole), Counter()
                 at = _BLANK.match(whole).end()
                 while at < len(whole):
