@@ -37,7 +37,8 @@ def new_digest_index(spark: SparkSession) -> str:
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document, tokenized and packed into sequences of at most 4096 tokens."""
-    return packing.pack(packing.cut_pieces(documents(spark, root), _tokenizer("word_bpe_49k.json")))
+    packed = packing.pack(packing.cut_pieces(documents(spark, root), _tokenizer("word_bpe_49k.json")))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def deduplicate_exactly(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +58,8 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     model = language_id.fit(docs.where(~held_out))
-    return language_id.predict(docs, model).withColumn("held_out", held_out)
+    found = language_id.predict(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,7 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,15 +36,32 @@ WINDOW = 4096
 END_ID = 1
 # Distinct words whose ids a worker remembers from task to task; past this it starts afresh.
 CACHED_WORDS = 600_000
+_EDGE = "\x01"
+_MARKS = '.,;:!?()[]{}"-*_/%'
+_TOGETHER = 1000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def parts_of(word: str) -> tuple[str, str, str]:
+    """``word`` as the marks before it, the word itself and the marks after it.
+
+    The tokenizer parts letters and digits from marks and lower-cases them, so the parts have
+    the ids of the whole, and "Word", "word," and "(word" are learned once."""
+    if word.isascii():
+        word = word.lower()
+    core = word.strip(_MARKS)
+    if core == word or not core or not (core[0].isalnum() and core[-1].isalnum()):
+        return "", word, ""
+    at = word.index(core)
+    return word[:at], core, word[at + len(core) :]
+
+
 @lru_cache(maxsize=1)
 def word_encoder(tokenizer_file: str):
     """A function from text to its ids as little-endian 32-bit integers.
 
-    For tokenizers that drop white space, so that words can be encoded alone.
+    For tokenizers that drop white space and case, so that words can be encoded alone.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -51,6 +69,17 @@ def word_encoder(tokenizer_file: str):
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
     known: dict[str, bytes] = {"": b""}
+    # Words are encoded many at a time, with a control character between them; its id tells them apart.
+    (edge,) = tokenizer.encode(_EDGE, add_special_tokens=False).ids
+
+    def learn(words: list[str]) -> None:
+        coded = tokenizer.encode_batch_fast([f" {_EDGE} ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(coded.ids, "<u4")
+        ends = np.flatnonzero(ids == edge)
+        raw, at = ids.tobytes(), 0
+        for word, end in zip(words, [*(4 * ends).tolist(), len(raw)], strict=True):
+            known[word] = raw[at:end]
+            at = end + 4
 
     def encode(text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
@@ -59,9 +88,17 @@ def word_encoder(tokenizer_file: str):
             if len(known) + len(unseen) > CACHED_WORDS:
                 known.clear()
                 unseen = list(set(words))
-            for word, coded in zip(unseen, tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-                ids = coded.ids
-                known[word] = struct.pack(f"<{len(ids)}I", *ids)
+            split = [(word, *parts_of(word)) for word in unseen]
+            parts = list({part for _, *parts in split for part in parts}.difference(known))
+            plain = [part for part in parts if _EDGE not in part]
+            for at in range(0, len(plain), _TOGETHER):
+                learn(plain[at : at + _TOGETHER])
+            for part in parts if len(plain) < len(parts) else []:
+                if _EDGE in part:
+                    ids = tokenizer.encode(part, add_special_tokens=False).ids
+                    known[part] = struct.pack(f"<{len(ids)}I", *ids)
+            for word, head, core, tail in split:
+                known[word] = known[head] + known[core] + known[tail]
         return b"".join(map(known.__getitem__, words))
 
     return encode

@@ -101,6 +101,15 @@ def test_packing_keeps_every_token_once(docs, texts):
     assert len(sequences) <= 1.1 * sum(r.length for r in rows) / 256 + 1
 
 
+def test_words_have_the_ids_of_the_whole_text():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    text = "ΟΔΟΣ, İx. (don't) ... \"\"a1,\"\" ½. e\u0301. e\u0338) x\u0301, -a-b- DON'T! 's) (\" a\x01b \x01 c \x01a, Figs figs, (FIGS)"
+    ids = Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids
+    assert packing.word_encoder(file)(text) == struct.pack(f"<{len(ids)}I", *ids)
+
+
 def test_exact_dedup_and_second_load(spark, docs, texts, tmp_root):
     index = _index(spark, tmp_root)
     groups = {}
