@@ -14,7 +14,7 @@ the result, so its turns meet in one task; copies of a conversation do not.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mandiflow.llm.tables import written
@@ -22,36 +22,34 @@ from mandiflow.llm.tables import written
 START, END = "<|im_start|>", "<|im_end|>"
 
 
-def _message(turn: Column) -> Column:
-    text = F.regexp_replace(turn["text"], r"<\|(im_start|im_end)\|>", "<| $1 |>")
-    return F.concat(F.lit(START), turn["role"], F.lit("\n"), text, F.lit(f"{END}\n"))
+def _message() -> Column:
+    text = F.regexp_replace("text", r"<\|(im_start|im_end)\|>", "<| $1 |>")
+    return F.concat(F.lit(START), "role", F.lit("\n"), text, F.lit(f"{END}\n"))
 
 
-def _prefix_hashes(turns: Column) -> Column:
-    """One hash per turn, each covering all turns up to it."""
-
-    def grow(hashes: Column, turn: Column) -> Column:
-        before = F.coalesce(F.get(hashes, F.size(hashes) - 1), F.lit(""))
-        # The role's length keeps role and text apart.
-        return F.concat(hashes, F.array(F.md5(F.concat(before, F.length(turn["role"]).cast("string"), F.lit(":"), turn["role"], turn["text"]))))
-
-    return F.aggregate(turns, F.array().cast("array<string>"), grow)
-
-
-def conversations(turns: DataFrame) -> DataFrame:
-    """``conv_id``, its ordered ``turns`` and their ``prefixes``."""
-    turn = F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    gathered = turns.groupBy("conv_id").agg(F.array_sort(F.collect_set(turn)).alias("turns"))
-    return gathered.withColumn("prefixes", _prefix_hashes(F.col("turns")))
+def with_prefixes(turns: DataFrame) -> DataFrame:
+    """Every distinct turn with its ``place``, a hash of the conversation up to it and whether it is the ``last``."""
+    role = F.coalesce("role", F.lit("unknown")).alias("role")
+    distinct = turns.select("conv_id", "turn", role, F.coalesce("text", F.lit("")).alias("text")).distinct()
+    ordered = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    placed = distinct.withColumn("place", F.row_number().over(ordered))
+    # A running xor of hashes that cover the place: one step a turn, however long the conversation.
+    # Two of them, begun differently, make 128 bits.
+    halves = [F.bit_xor(F.xxhash64(F.lit(start), "place", "role", "text")).over(ordered) for start in (1, 2)]
+    return placed.select("*", F.struct(*halves).alias("prefix"), F.lead("place").over(ordered).isNull().alias("last"))
 
 
 def render(turns: DataFrame) -> DataFrame:
     """Rows ``conv_id, turn, role, text`` to one row per conversation that is no
     snapshot of another: ``conv_id``, ``n_turns``, ``copies`` and ``chat``."""
-    logged = written(conversations(turns), "conversations")
-    whole = F.element_at("prefixes", -1).alias("whole")
-    distinct = logged.groupBy(whole).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
-    inner = F.explode(F.slice("prefixes", F.lit(1), F.size("prefixes") - 1)).alias("whole")
-    maximal = distinct.join(logged.select(inner).distinct(), "whole", "left_anti").drop("whole")
-    chat = F.array_join(F.transform("turns", _message), "").alias("chat")
-    return logged.join(maximal, "conv_id").select("conv_id", F.size("turns").alias("n_turns"), "copies", chat)
+    logged = written(with_prefixes(turns), "conversations")
+    whole = logged.where("last").groupBy("prefix").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
+    inner = logged.where("NOT last").select("prefix").distinct()
+    maximal = whole.join(inner, "prefix", "left_anti").select("conv_id", "copies")
+    messages = F.array_sort(F.collect_list(F.struct("place", _message().alias("message"))))
+    return (
+        logged.join(maximal, "conv_id")
+        .groupBy("conv_id", "copies")
+        .agg(F.count("*").cast("int").alias("n_turns"), F.array_join(messages["message"], "").alias("chat"))
+        .select("conv_id", "n_turns", "copies", "chat")
+    )

@@ -41,6 +41,7 @@ _MARKS = '.,;:!?()[]{}"-*_/%'
 _TOGETHER = 1000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
 
 
 def parts_of(word: str) -> tuple[str, str, str]:
@@ -104,8 +105,13 @@ def word_encoder(tokenizer_file: str):
     return encode
 
 
-def cut_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
-    """Tokenize ``doc_id, text`` and cut each document into pieces of at most ``window`` ids."""
+def cut_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = END_ID, keep_ids: bool = False) -> DataFrame:
+    """Tokenize ``doc_id, text`` and cut each document into pieces of at most ``window`` ids.
+
+    With ``keep_ids``, ``token_ids`` holds the ids of a piece as little-endian 32-bit integers.
+    """
+    schema = f"{_PIECES}, token_ids binary" if keep_ids else _PIECES
+    names = [field.split()[0] for field in schema.split(", ")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(tokenizer_file)
@@ -116,15 +122,11 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_i
                 ids = encode(text.as_py() or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * window)):
                     part = ids[at : at + 4 * window]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            columns = list(zip(*rows)) or [()] * 5
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"],
-            )
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part)[: len(names)])
+            columns = list(zip(*rows)) or [()] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES)], names=names)
 
-    return docs.select("doc_id", "text").mapInArrow(cut, _PIECES)
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def _sorted_by_size(items: DataFrame) -> DataFrame:
@@ -249,3 +251,13 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     ahead = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "doc_id", "piece").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum("size").over(ahead), F.lit(0)).cast("long").alias("offset")
     return packed.select(*extra, F.col("size").cast("long").alias("length"), "sequence_id", offset)
+
+
+def training_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW) -> DataFrame:
+    """Packed pieces with their ``token_ids``: in order of ``offset``, those of a sequence are its tokens.
+
+    The ids stay out of the rounds and are joined to the places at the end.
+    """
+    numbered = cut_pieces(docs, tokenizer_file, window, keep_ids=True).withColumn("row", F.monotonically_increasing_id())
+    pieces = written(numbered, "token_pieces")
+    return pack(pieces.drop("token_ids"), window).join(pieces.select("row", "token_ids"), "row").drop("row")

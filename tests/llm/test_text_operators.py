@@ -3,6 +3,7 @@
 All texts, pages and chat turns here are made up for the tests.
 """
 
+import bisect
 import hashlib
 import os
 import random
@@ -254,6 +255,23 @@ def test_chats_keep_the_longest_snapshot(spark):
     assert found[3].chat.count("<|im_end|>") == 3
 
 
+def test_chats_equal_brute_force(spark):
+    # Made-up turns of two words, so that many conversations begin alike; one is very long.
+    rng = random.Random(3)
+    logs = {i: [(rng.choice(["user", "tool"]), rng.choice(["a", "b"])) for _ in range(rng.randint(1, 6))] for i in range(120)}
+    logs |= {200: [("user", str(n)) for n in range(20_000)], 201: [("user", str(n)) for n in range(9_000)]}
+    rows = [(i, n, role, text, "x", 0) for i, turns in logs.items() for n, (role, text) in enumerate(turns)]
+    df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, prefix string, place int")
+    expected = {}
+    for i, turns in logs.items():
+        if not any(len(other) > len(turns) and other[: len(turns)] == turns for other in logs.values()):
+            same = [j for j, other in logs.items() if other == turns]
+            chat = "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
+            expected[min(same)] = (len(turns), len(same), chat)
+    assert {r.conv_id: (r.n_turns, r.copies, r.chat) for r in chat_format.render(df).collect()} == expected
+    assert chat_format.render(df.limit(0)).count() == 0
+
+
 def test_page_text():
     page = (
         "<html><head><title>T</title><style>p{}</style></head><body><h1>Fruit &amp; veg</h1><p>Fresh<b> today</b>"
@@ -429,6 +447,29 @@ def test_digest_is_sha256(docs):
     assert bytes(row.digest) == hashlib.sha256(b"one").digest()
 
 
+def test_training_pieces_carry_their_tokens(docs, texts):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = packing.training_pieces(docs.unionByName(docs.where("doc_id = 8")), file, window=256).collect()
+    encode = packing.word_encoder(file)
+    for i, text in texts.items():
+        pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
+        assert b"".join(bytes(r.token_ids) for r in pieces[:: 2 if i == 8 else 1]) == encode(text or "") + struct.pack("<I", 1)
+        assert all(4 * r.length == len(r.token_ids) for r in pieces)
+
+
+def test_packing_needs_hardly_more_sequences_than_serial_best_fit(spark):
+    rng = random.Random(5)
+    lengths = [min(4096, int(rng.lognormvariate(6, 1.2)) + 1) for _ in range(3000)]
+    gaps = []
+    for length in sorted(lengths, reverse=True):
+        at = bisect.bisect_left(gaps, length)
+        left = (gaps.pop(at) if at < len(gaps) else 4096) - length
+        bisect.insort(gaps, left)
+    rows = [(i, 0, length) for i, length in enumerate(lengths)]
+    placed = packing.pack(spark.createDataFrame(rows, "doc_id long, piece int, length long")).collect()
+    assert len(placed) == len(rows) and len({r.sequence_id for r in placed}) <= 1.01 * len(gaps) + 1
+
+
 def test_many_short_pieces_fill_a_gap_together(spark):
     # Made-up lengths: one long piece, and short ones that exactly fill what it leaves.
     rows = [(0, 0, 96)] + [(i, 0, 1) for i in range(1, 3001)] + [(i, 0, 10) for i in range(3001, 3101)]
