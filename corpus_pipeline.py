@@ -38,7 +38,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(packing.cut_pieces(docs, tokenizer))
+    return packing.training_pieces(docs, tokenizer)
 
 
 STAGES = [
