@@ -12,8 +12,10 @@ agree in a register about as often as their sets overlap.
    full sets, in blocks of documents, as matrix products inside the tasks.
 4. Connected documents form a group.
 
-Nothing is capped: a large family is cut into blocks of bounded size, and every
-pair of blocks is a task of its own.  Tasks return the groups they see, not pairs.
+Nothing is capped: a large family is cut into blocks of bounded size.  Its documents are
+compared with its first one; only those that are not linked with it, and those that could
+link them, meet again, each pair of blocks in a task of its own.  So many copies of one text
+with small changes need about one comparison each.  Tasks return the groups they see, not pairs.
 
 White space is ASCII white space, and only A-Z are lower-cased.  A text with
 fewer words than a shingle is one shingle; a null text or one without words has
@@ -28,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mandiflow.llm.links import components
@@ -189,6 +191,68 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return label
 
 
+def _blocks() -> Column:
+    """Blocks of bounded size that a group of documents needs."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+
+
+def _is_linked(percent: int) -> Column:
+    return 100 * F.col("common") >= percent * F.col("either")
+
+
+def distances_from_first(sets: DataFrame) -> DataFrame:
+    """Compare every document of a family with the family's first one, which visits all blocks.
+
+    Returns ``doc_id, family, n_shingles`` and how many shingles are ``common`` to both or in ``either``.
+    """
+
+    def measure(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.drop_duplicates("doc_id")
+        is_first = block["doc_id"] == block["family"]
+        first = np.frombuffer(block.loc[is_first, "shingles"].iloc[0], np.uint64)
+        rest = block[~is_first]
+        size = rest["shingles"].map(len).to_numpy(np.int64) // 8
+        held = np.frombuffer(b"".join(rest["shingles"]), np.uint64)
+        shared = first[np.minimum(np.searchsorted(first, held), len(first) - 1)] == held
+        common = np.diff(np.r_[0, np.cumsum(shared)][np.r_[0, np.cumsum(size)]])
+        either = len(first) + size - common
+        return pd.DataFrame({"doc_id": rest["doc_id"], "family": rest["family"], "n_shingles": size, "common": common, "either": either})
+
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    first = sets.where("doc_id = family").select("doc_id", "family", "shingles", every_block)
+    rows = sets.where("doc_id != family").select("doc_id", "family", "shingles", "block").unionByName(first)
+    return rows.groupBy("family", "block").applyInPandas(measure, "doc_id long, family long, n_shingles long, common long, either long")
+
+
+def open_meetings(measured: DataFrame, percent: int) -> DataFrame:
+    """The pairs of blocks, ``low`` and ``high``, in which documents of large families still have to meet.
+
+    Documents linked with the first one are in its group and need no comparison with each
+    other.  Those apart from it meet each other, and of the linked ones only those far enough
+    from the first: the Jaccard distance obeys the triangle inequality, so a document closer
+    to the first than the nearest one apart, less the distance of a link, has no link to any.
+    """
+    distance = 1 - F.col("common") / F.col("either")
+    rows = measured.select("doc_id", "family", "n_shingles", distance.alias("distance"), (~_is_linked(percent)).alias("apart"))
+    nearest = rows.where("apart").groupBy("family").agg(F.min("distance").alias("nearest"))
+    reach = 1 - percent / 100 + 1e-9
+    left = written(rows.join(nearest, "family").where(F.col("apart") | (F.col("distance") >= F.col("nearest") - reach)), "apart_from_first")
+    sides = left.groupBy("family", "apart").agg(_blocks().alias("blocks"))
+    counts = sides.groupBy("family").agg(
+        F.max(F.when(F.col("apart"), F.col("blocks"))).alias("n_apart"),
+        F.coalesce(F.max(F.when(~F.col("apart"), F.col("blocks"))), F.lit(0)).alias("n_linked"),
+    )
+    # Blocks of documents apart come first; blocks of linked ones follow and meet only those.
+    own = F.when(F.col("apart"), F.pmod(F.xxhash64("doc_id"), F.col("n_apart"))).otherwise(
+        F.col("n_apart") + F.pmod(F.xxhash64("doc_id"), F.greatest("n_linked", F.lit(1)))
+    )
+    last = F.when(F.col("apart"), F.col("n_apart") + F.col("n_linked")).otherwise(F.col("n_apart")) - 1
+    met = left.join(written(counts, "open_blocks"), "family").withColumn("own", own.cast("int"))
+    return met.select("doc_id", "family", "own", F.explode(F.sequence(F.lit(0), last)).alias("other")).select(
+        "doc_id", "family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    )
+
+
 def find_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (smallest
     ``doc_id`` reachable over similar pairs) and ``kept`` (it is that document)."""
@@ -202,10 +266,9 @@ def find_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMI
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     families = components(banded.join(written(shared, "shared_bands"), "band").select("doc_id", "first").where("doc_id != first"))
 
-    # Cut each family into blocks; a document meets every block of its family.
+    # Cut each family into blocks of bounded size.
     sized = written(families.join(distinct.select(F.col("doc_id").alias("id"), "n_shingles"), "id"), "families")
-    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    cut = sized.join(written(sized.groupBy("component_id").agg(blocks.alias("blocks")), "family_blocks"), "component_id")
+    cut = sized.join(written(sized.groupBy("component_id").agg(_blocks().alias("blocks")), "family_blocks"), "component_id")
     members = cut.select(F.col("id").alias("doc_id"), F.col("component_id").alias("family"), "blocks")
     placed = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
 
@@ -217,9 +280,6 @@ def find_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMI
 
     texts = placed.join(docs.select("doc_id", "text"), "doc_id").select("doc_id", "family", "blocks", "block", "text")
     full = written(texts.mapInArrow(read_sets, "doc_id long, family long, blocks int, block int, shingles binary"), "full_sets")
-    meetings = full.select(
-        "doc_id", "family", "block", "shingles", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    ).select("doc_id", "family", "shingles", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("doc_id").drop_duplicates("doc_id")
@@ -228,7 +288,13 @@ def find_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMI
         joined = label != ids
         return pd.DataFrame({"doc_id": ids[joined], "first": label[joined]})
 
-    links = meetings.groupBy("family", "low", "high").applyInPandas(compare, "doc_id long, first long")
+    large = full.where("blocks > 1")
+    measured = written(distances_from_first(large), "distances")
+    near_first = measured.where(_is_linked(percent)).select("doc_id", F.col("family").alias("first"))
+    small = full.where("blocks = 1").select("doc_id", "family", "shingles", F.lit(0).alias("low"), F.lit(0).alias("high"))
+    met = large.select("doc_id", "shingles").join(open_meetings(measured, percent), "doc_id")
+    meetings = small.unionByName(met.select(small.columns))
+    links = near_first.unionByName(meetings.groupBy("family", "low", "high").applyInPandas(compare, "doc_id long, first long"))
     groups = written(
         sets.join(components(links), "id", "left").select(
             "set_digest", "copies", F.coalesce("component_id", "id").alias("component_id")

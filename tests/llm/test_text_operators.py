@@ -428,6 +428,29 @@ def test_near_duplicates(docs, texts):
     assert sum(r.kept for r in rows) == len(set(group.values()))
 
 
+def test_large_families_keep_every_link(spark, monkeypatch):
+    # Made-up texts: copies of one text with more and more changed words, which chain far from it.
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 12)
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(200)]
+    texts = {}
+    for i in range(160):
+        words = list(base)
+        for at in range(rng.choice([0, 1, 3, 6, 9, 12, 15, 40])):
+            words[at * 13 % 200] = f"x{at}" if rng.random() < 0.9 else f"y{i}"
+        texts[i] = " ".join(words)
+    sets = {i: {tuple(t.split()[k : k + 3]) for k in range(198)} for i, t in texts.items()}
+    group = {i: i for i in sets}
+    pairs = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    for _ in range(20):
+        for a, b in pairs:
+            group[a] = group[b] = min(group[a], group[b])
+    rows = near_dedup.find_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), words=3, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in rows} == group
+    far = [i for i in sets if group[i] == 0 and 100 * len(sets[0] & sets[i]) < 85 * len(sets[0] | sets[i])]
+    assert far and len(set(group.values())) > 1
+
+
 def test_empty_tables(spark, docs, tmp_root):
     none = docs.limit(0)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
