@@ -436,7 +436,7 @@ def test_large_families_keep_every_link(spark, monkeypatch):
     texts = {}
     for i in range(160):
         words = list(base)
-        for at in range(rng.choice([0, 1, 3, 6, 9, 12, 15, 40])):
+        for at in range(rng.choice([1, 3, 6, 9, 12, 15, 40]) if i else 0):
             words[at * 13 % 200] = f"x{at}" if rng.random() < 0.9 else f"y{i}"
         texts[i] = " ".join(words)
     sets = {i: {tuple(t.split()[k : k + 3]) for k in range(198)} for i, t in texts.items()}
