@@ -26,10 +26,11 @@ from mandiflow.operators import (
     quality,
     scope,
     weather,
+    weather_gaps,
 )
 from mandiflow.plans import cleansed_features as cleansed
 from mandiflow.plans import feature_table as ft
-from mandiflow.plans import harvest, history, ingest, price_model, publish, run_history
+from mandiflow.plans import harvest, history, ingest, price_model, publish, revisions, run_history
 from mandiflow.session import run_dir
 from mandiflow.sources import layouts, store
 from mandiflow.sources import tables as src
@@ -644,3 +645,15 @@ def harvest_page_tables(spark: SparkSession, root: str) -> DataFrame:
     """Every row of the stored price pages as a raw record with weather, landed by run."""
     batches = run_dir(spark, "harvest")
     return harvest.harvest_page_tables(spark, src.price_pages(spark, root), src.weather_responses(spark, root), batches)
+
+
+def fill_weather_gaps(spark: SparkSession, root: str, max_gap_days: int = weather_gaps.MAX_GAP_DAYS) -> DataFrame:
+    """A weather reading for every quoted day and district, from the nearest days where none was fetched."""
+    return weather_gaps.fill_weather_gaps(src.quotes_raw(spark, root), src.weather_responses(spark, root), max_gap_days)
+
+
+def weekly_figure_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of the weekly arrivals and prices that was published, kept in a history table."""
+    history_path = run_dir(spark, "figure_revisions")
+    found = revisions.weekly_revisions(src.quotes_raw(spark, root), src.soil_lookup(spark, root), src.crop_metadata(spark, root))
+    return revisions.publish_revisions(spark, found, history_path)

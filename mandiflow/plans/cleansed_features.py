@@ -53,7 +53,7 @@ def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
 _CHECKED = quality.VALIDATED_QUOTES_SQL.replace("FROM quotes_raw", f"FROM ({PRICE_OUTLIERS_SQL}) checked")
 
 
-def _canonical(column: str, lookup: str) -> str:
+def canonical_sql(column: str, lookup: str) -> str:
     form = "lower(nfc_normalize(trim(regexp_replace({}, '\\s+', ' ', 'g'))))"
     return (
         f"CASE WHEN {column} IN (SELECT {column} FROM {lookup}) THEN {column} ELSE "
@@ -72,8 +72,8 @@ CLEANSED_QUOTES_SQL = f"""
 SELECT r.* REPLACE (coalesce(r.temperature, w.temperature) AS temperature, coalesce(r.humidity, w.humidity) AS humidity,
                     coalesce(r.rainfall, w.rainfall) AS rainfall)
 FROM (SELECT * EXCLUDE (valid, reasons, n_recent, recent_median, outlier)
-      FROM (SELECT q.* REPLACE ({_canonical('District', 'soil_lookup')} AS District,
-                                {_canonical('Commodity', 'crop_metadata')} AS Commodity)
+      FROM (SELECT q.* REPLACE ({canonical_sql('District', 'soil_lookup')} AS District,
+                                {canonical_sql('Commodity', 'crop_metadata')} AS Commodity)
             FROM ({_CHECKED}) q WHERE valid AND NOT outlier) c
       QUALIFY row_number() OVER (PARTITION BY Date, District, APMC_Name, Commodity ORDER BY {_LATEST}) = 1) r
 LEFT JOIN ({weather.WEATHER_READING_PER_KEY_SQL}) w ON w.Date = r.Date AND w.District = r.District

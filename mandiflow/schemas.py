@@ -218,5 +218,18 @@ CATEGORY_INDEX = _struct(
     ("column", _S), ("label", _S), ("code", _D), ("n_rows", _L), ("n_labels", _L)
 )
 
+WEEKLY_REVISIONS = _struct(
+    ("week_start", T.DateType()),
+    ("District", _S),
+    ("Commodity", _S),
+    ("revision", T.IntegerType()),
+    ("published_on", T.DateType()),
+    ("n_quotes", _L),
+    ("total_arrival_qtl", _L),
+    ("turnover_rs", _L),
+    ("mean_price", _D),
+    ("change_ratio", _D),
+)
+
 # Largest number of data rows one spreadsheet worksheet holds under its header.
 WORKSHEET_MAX_DATA_ROWS = 1_048_575

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mandiflow import jobs, schemas
 from mandiflow.operators import cleansing, market_weeks
-from mandiflow.plans import harvest, history, price_model, run_history
+from mandiflow.plans import harvest, history, price_model, revisions, run_history
 from mandiflow.sources import store
 from mandiflow.sources import tables as src
 from tests.helpers import duck
@@ -87,6 +87,29 @@ def test_price_model_beats_the_median_and_ignores_later_rows(spark, small, tmp_p
     assert PipelineModel.load(f"{tmp_path}/a/model").stages
 
 
+def test_late_quotes_add_revisions_and_change_none(spark, tmp_path):
+    def quote(landed, market, arrival, price):
+        at = datetime.datetime.fromisoformat(landed).replace(tzinfo=datetime.timezone.utc)
+        return (landed, "2024-01-03", "a ", market, "Onion", arrival, price, price, price, None, None, None, at)
+
+    soil = spark.createDataFrame([("A", *[None] * 6)], schemas.SOIL)
+    crop = spark.createDataFrame([("Onion",)], "Commodity string")
+    early = [quote("2024-01-03", "m", 2, 100), quote("2024-01-04", "m", 1, 100)]
+    # Landed on a Sunday, so it counts from the next one; then a repeat that changes nothing, and a correction.
+    late = [quote("2024-01-14", "n", 3, 200), quote("2024-01-25", "n", 3, 200), quote("2024-02-01", "m", 1, 275)]
+
+    def publish(rows):
+        found = revisions.weekly_revisions(spark.createDataFrame(rows, schemas.QUOTES_RAW), soil, crop)
+        table = revisions.publish_revisions(spark, found, f"{tmp_path}/history").orderBy("revision").collect()
+        return [(r.District, r.revision, str(r.published_on), r.n_quotes, r.turnover_rs, r.mean_price, r.change_ratio) for r in table]
+
+    first = ("A", 0, "2024-01-14", 1, 100, 100.0, None)
+    assert publish(early) == [first]
+    both = [first, ("A", 1, "2024-01-21", 2, 700, 175.0, 1.75), ("A", 2, "2024-02-04", 2, 875, 218.75, 1.25)]
+    assert publish(early + late) == both
+    assert publish(early + late) == both
+
+
 class Stopped(Exception):
     pass
 

@@ -5,8 +5,8 @@ import os
 import pytest
 
 from mandiflow import jobs
-from mandiflow.operators import dedup, ledger, legacy, market_weeks, prices, quality, scope, weather
-from mandiflow.plans import cleansed_features, feature_table, ingest, publish, run_history
+from mandiflow.operators import dedup, ledger, legacy, market_weeks, prices, quality, scope, weather, weather_gaps
+from mandiflow.plans import cleansed_features, feature_table, ingest, publish, revisions, run_history
 from mandiflow.sources import layouts, store
 from mandiflow.streaming import quotes as stream_quotes
 from tests.helpers import assert_same_rows
@@ -66,6 +66,8 @@ CASES = [
     ("weekly_run_history", run_history.WEEKLY_RUN_HISTORY_SQL),
     ("upsert_feature_history", run_history.history_sql(feature_table.PER_BATCH_FEATURES_SQL)),
     ("weekly_market_report", market_weeks.weekly_market_sql(cleansed_features.CLEANSED_QUOTES_SQL)),
+    ("fill_weather_gaps", weather_gaps.FILLED_WEATHER_SQL),
+    ("weekly_figure_revisions", revisions.WEEKLY_REVISIONS_SQL),
 ]
 
 
