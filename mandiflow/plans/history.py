@@ -9,7 +9,6 @@ from mandiflow import schemas
 from mandiflow.operators import encoding
 from mandiflow.operators.enrich import enrich_with_lookups
 from mandiflow.plans.feature_table import build_feature_table
-from mandiflow.session import shared_dir
 from mandiflow.sources import store
 
 HISTORY_KEY = ["Date", "District", "APMC_Name", "Commodity"]
@@ -58,14 +57,19 @@ def merge_into_history(spark: SparkSession, history_path: str, rows: DataFrame)
     other days' files.  Merging the same rows again rewrites identical
     partitions: a no-op.  Several batches merged at once give the same history
     as merging them one by one in ascending order.
+
+    The rows are shuffled once: ranges of the key bring the rows of a key together and
+    leave each day in few files, while a day with very many rows is spread over several
+    tasks.  Replaced days are deleted only after all new files are written, so the merge
+    may read the history that it writes.  ``rows`` is read several times and has to stay
+    the same meanwhile.
     """
-    shared_dir(spark)
-    rows = rows.select(*HISTORY_COLUMNS).checkpoint(eager=True)
+    rows = rows.select(*HISTORY_COLUMNS)
     days = [r[0] for r in rows.select("Date").distinct().collect()]
     old = store.read_or_empty(spark, history_path, rows.schema).where(F.col("Date").isin(days))
-    merged = _latest_per_key(old.unionByName(rows)).checkpoint(eager=True)
+    together = old.unionByName(rows).repartitionByRange(*HISTORY_KEY)
     (
-        merged.hint("rebalance", "Date")
+        _latest_per_key(together)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("Date")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mandiflow import jobs, schemas
 from mandiflow.operators import prices
-from mandiflow.plans import ingest
+from mandiflow.plans import history, ingest
 from mandiflow.plans.feature_table import build_feature_table
 from mandiflow.sources import layouts, store
 from mandiflow.sources import tables as src
@@ -127,3 +127,17 @@ def test_range_of_values_reaches_the_scan(spark, small, tmp_root):
     assert "GreaterThanOrEqual(date_scraped,2024-01-01)" in plan and "LessThanOrEqual(date_scraped,2024-01-02)" in plan
     assert few.count() == src.ingest_log(spark, small).where("date_scraped IN ('2024-01-01', '2024-01-02')").count()
     assert store.in_range_of(few, "date_scraped", days.limit(0)).count() == 0
+
+
+def test_merging_into_the_history_writes_the_history_alone(spark, tmp_path):
+    """The merge reads the days that it replaces, without a copy of all rows beside them."""
+    raw = spark.createDataFrame([_quote(), _quote("20240503_000000", price=1600), _quote(date="2024-04-30")], schemas.QUOTES_RAW)
+    soil, crop = spark.createDataFrame([], schemas.SOIL), spark.createDataFrame([], schemas.CROP)
+    rows = store.staged(history.backfill_all_batches(raw, soil, crop), str(tmp_path / "rows"))
+    path, kept = str(tmp_path / "history"), f"{spark.sparkContext.getCheckpointDir().removeprefix('file:')}/rdd-*"
+    before = set(glob.glob(kept))
+    for part in (rows.where("batch_id < '20240503'"), rows, rows):
+        history.merge_into_history(spark, path, part)
+    assert set(glob.glob(kept)) <= before
+    got = history.read_history(spark, path, rows.schema).select("Date", "batch_id", "Modal_Price_Rs_Qtl").collect()
+    assert sorted(map(tuple, got)) == [("2024-04-30", "20240502_000000", 1500), ("2024-05-01", "20240503_000000", 1600)]
