@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mandiflow.operators.joins import bounded_broadcast
+from mandiflow.session import shared_dir
+
 KEY3 = ["Date", "District", "Commodity"]
 FIRST_LANDED = ["landed_at", "APMC_Name", "batch_id"]
 
@@ -30,9 +33,20 @@ def dedup_first_per_key(df: DataFrame, keys: list[str] | None = None, order_by:
 
 
 def exact_duplicate_rows(df: DataFrame) -> DataFrame:
-    """Whole rows occurring two or more times (nulls equal), with ``n_copies``."""
+    """Whole rows occurring two or more times (nulls equal), with ``n_copies``.
+
+    Equal rows have equal hashes, so hashes are counted first and only rows whose hash
+    occurs again are compared in full.  A task then holds one number per row, not the
+    row.  ``df`` is read twice.
+    """
+    shared_dir(df.sparkSession)
+    row_hash = F.xxhash64(*df.columns).alias("__hash")
+    again = df.groupBy(row_hash).agg(F.count(F.lit(1)).alias("__n")).where("__n >= 2").select("__hash")
+    again = bounded_broadcast(again.checkpoint(eager=True))
     return (
-        df.groupBy(*df.columns)
+        df.withColumn("__hash", row_hash)
+        .join(again, "__hash", "left_semi")
+        .groupBy(*df.columns)
         .agg(F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") >= 2)
     )

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mandiflow import jobs, schemas
-from mandiflow.operators import prices
+from mandiflow.operators import dedup, prices
 from mandiflow.plans import history, ingest
 from mandiflow.plans.feature_table import build_feature_table
 from mandiflow.sources import layouts, store
@@ -141,3 +141,11 @@ def test_merging_into_the_history_writes_the_history_alone(spark, tmp_path):
     assert set(glob.glob(kept)) <= before
     got = history.read_history(spark, path, rows.schema).select("Date", "batch_id", "Modal_Price_Rs_Qtl").collect()
     assert sorted(map(tuple, got)) == [("2024-04-30", "20240502_000000", 1500), ("2024-05-01", "20240503_000000", 1600)]
+
+
+def test_repeated_rows_are_found_by_their_hashes_first(spark):
+    """Whole rows are grouped only after a join has left those whose hash occurs again."""
+    rows = [_quote(), _quote(), _quote(price=None), _quote(price=None), _quote(price=None), _quote(district="Birchford")]
+    found = dedup.exact_duplicate_rows(spark.createDataFrame(rows, schemas.QUOTES_RAW))
+    assert sorted((r["n_copies"], r["Modal_Price_Rs_Qtl"]) for r in found.collect()) == [(2, 1500), (3, None)]
+    assert "LeftSemi" in found._jdf.queryExecution().executedPlan().toString()
