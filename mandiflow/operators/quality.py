@@ -38,9 +38,9 @@ def quote_rule_checks(df: DataFrame) -> dict[str, object]:
 def validate_raw_quotes(df: DataFrame) -> DataFrame:
     """Add ``valid`` and ``reasons`` (sorted rule names that hold); rows are not repaired."""
     checks = quote_rule_checks(df)
-    reasons = F.filter(
-        F.array(*[F.when(checks[r], F.lit(r)) for r in RULES]), lambda x: x.isNotNull()
-    )
+    # Short arrays put together are compiled; a filter with a lambda would run each rule interpreted.
+    none = F.array().cast("array<string>")
+    reasons = F.concat(*[F.when(checks[r], F.array(F.lit(r))).otherwise(none) for r in RULES])
     return df.withColumn("reasons", reasons).select(
         *df.columns, (F.size("reasons") == 0).alias("valid"), "reasons"
     )

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mandiflow import jobs, schemas
-from mandiflow.operators import dedup, prices
+from mandiflow.operators import cleansing, dedup, prices
 from mandiflow.plans import history, ingest
 from mandiflow.plans.feature_table import build_feature_table
 from mandiflow.sources import layouts, store
@@ -149,3 +149,12 @@ def test_repeated_rows_are_found_by_their_hashes_first(spark):
     found = dedup.exact_duplicate_rows(spark.createDataFrame(rows, schemas.QUOTES_RAW))
     assert sorted((r["n_copies"], r["Modal_Price_Rs_Qtl"]) for r in found.collect()) == [(2, 1500), (3, None)]
     assert "LeftSemi" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rules_and_medians_run_compiled(spark):
+    """No rule runs inside a lambda, and no window counts every price in a map."""
+    checked = cleansing.check_quotes(spark.createDataFrame([_quote(date=f"2024-05-0{d}", price=p) for d, p in enumerate([1100, 1200, 1500, 1900, 9000], 1)], schemas.QUOTES_RAW))
+    got = [(r["n_recent"], r["recent_median"], r["reasons"]) for r in checked.orderBy("Date").collect()]
+    assert got == [(0, None, []), (1, 1100.0, []), (2, 1150.0, []), (3, 1200.0, []), (4, 1350.0, ["modal_outside_range"])]
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    assert "lambda" not in plan and "percentile" not in plan
