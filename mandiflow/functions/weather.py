@@ -70,6 +70,17 @@ def _num_or_null(tp: Column) -> Column:
     return tp.isNotNull() & (tp.rlike(NUMBER_TYPES) | (tp == F.lit("VOID")))
 
 
+def _reading(ok: Column, values: list[Column]) -> Column:
+    """Struct of the three values and ``decoded``; without ``ok`` the values are null.
+
+    One condition chooses the whole struct, so its patterns are matched once a response.
+    """
+    names = ["temperature", "humidity", "rainfall"]
+    found = F.struct(*[v.alias(n) for v, n in zip(values, names)], F.lit(True).alias("decoded"))
+    none = F.struct(*[F.lit(None).cast("double").alias(n) for n in names], F.lit(False).alias("decoded"))
+    return F.when(ok, found).otherwise(none)
+
+
 def decode_primary(status: Column, f: Column) -> Column:
     """Struct (temperature, humidity, rainfall, decoded) of a primary-provider response.
 
@@ -89,12 +100,7 @@ def decode_primary(status: Column, f: Column) -> Column:
     )
     ok = F.coalesce(ok, F.lit(False))
     rain = F.when(t2.isNull(), F.lit(0.0)).otherwise(f["d2"])
-    return F.struct(
-        F.when(ok, f["d0"]).alias("temperature"),
-        F.when(ok, f["d1"]).alias("humidity"),
-        F.when(ok, rain).alias("rainfall"),
-        ok.alias("decoded"),
-    )
+    return _reading(ok, [f["d0"], f["d1"], rain])
 
 
 def decode_legacy(status: Column, f: Column) -> Column:
@@ -118,12 +124,7 @@ def decode_legacy(status: Column, f: Column) -> Column:
             .when(is_text_num, F.trim(text).try_cast("double"))
         )
     ok = F.coalesce(ok, F.lit(False))
-    return F.struct(
-        F.when(ok, values[0]).alias("temperature"),
-        F.when(ok, values[1]).alias("humidity"),
-        F.when(ok, values[2]).alias("rainfall"),
-        ok.alias("decoded"),
-    )
+    return _reading(ok, values)
 
 
 def weather_status(status: Column, decoded: Column) -> Column:

@@ -41,10 +41,17 @@ def latest_quote(df: DataFrame) -> DataFrame:
 
 
 def fill_weather(df: DataFrame, readings: DataFrame) -> DataFrame:
-    """Fill each missing weather value from the reading of the row's day and district, if there is one."""
+    """Fill each missing weather value from the reading of the row's day and district, if there is one.
+
+    Only rows that lack a value are joined.  ``df`` and ``readings`` are read twice, so pass written tables.
+    """
+    lacking = F.lit(False)
+    for c in READING:
+        lacking = lacking | F.col(c).isNull()
     known = readings.select("Date", "District", *[F.col(c).alias(f"read_{c}") for c in READING])
-    joined = df.join(known, ["Date", "District"], "left")
-    return joined.withColumns({c: F.coalesce(c, f"read_{c}") for c in READING}).select(*df.columns)
+    joined = df.where(lacking).join(known, ["Date", "District"], "left")
+    filled = joined.withColumns({c: F.coalesce(c, f"read_{c}") for c in READING}).select(*df.columns)
+    return df.where(~lacking).unionByName(filled)
 
 
 def settle_lookup(lookup: DataFrame, key: str) -> DataFrame:

@@ -35,10 +35,10 @@ def publish_cleansed_features(
     clean = spark.read.schema(checked.schema).parquet(f"{out_root}/checked").where("clean").select(*schemas.RAW_COLUMNS)
     # One row per wrong spelling: computed once, joined twice.
     variants = quality.label_variant_report(raw, soil, crop).checkpoint(eager=True)
-    quotes = cleansing.latest_quote(cleansing.repair_labels(clean, variants))
-    quotes = cleansing.fill_weather(quotes, weather.weather_reading_per_key(responses))
-    # The dictionary is fitted on these rows before they are coded, so they are read twice.
-    quotes = quotes.checkpoint(eager=True)
+    # The dictionary is fitted on the quotes before they are coded, so they and the readings are read twice.
+    quotes = store.staged(cleansing.latest_quote(cleansing.repair_labels(clean, variants)), f"{out_root}/latest")
+    readings = store.staged(weather.weather_reading_per_key(responses), f"{out_root}/readings")
+    quotes = cleansing.fill_weather(quotes, readings)
     features = build_feature_table(quotes, cleansing.settle_lookup(soil, "District"), cleansing.settle_lookup(crop, "Commodity"))
     path = store.write_feature_parquet(features, out_root, run_ts)
     return spark.read.schema(schemas.FEATURE_TABLE).parquet(path)

@@ -151,6 +151,17 @@ def test_repeated_rows_are_found_by_their_hashes_first(spark):
     assert "LeftSemi" in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_only_quotes_without_weather_are_joined_with_readings(spark):
+    """A complete quote passes by the join, so two readings of its day do not double it."""
+    lacking = (*_quote(district="Birchford")[:9], None, 50.0, None, LANDED)
+    quotes = spark.createDataFrame([_quote(), lacking], schemas.QUOTES_RAW)
+    columns = "Date string, District string, temperature double, humidity double, rainfall double"
+    readings = [("2024-05-01", "Amberley", 1.0, 1.0, 1.0)] * 2 + [("2024-05-01", "Birchford", 30.0, 60.0, 2.0)]
+    filled = cleansing.fill_weather(quotes, spark.createDataFrame(readings, columns))
+    got = sorted((r["District"], r["temperature"], r["humidity"], r["rainfall"]) for r in filled.collect())
+    assert got == [("Amberley", 20.0, 50.0, 1.0), ("Birchford", 30.0, 50.0, 2.0)]
+
+
 def test_rules_and_medians_run_compiled(spark):
     """No rule runs inside a lambda, and no window counts every price in a map."""
     checked = cleansing.check_quotes(spark.createDataFrame([_quote(date=f"2024-05-0{d}", price=p) for d, p in enumerate([1100, 1200, 1500, 1900, 9000], 1)], schemas.QUOTES_RAW))
